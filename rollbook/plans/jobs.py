@@ -207,7 +207,8 @@ def build_card_url(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strip_text(spark: SparkSession, folder: str) -> DataFrame:
-    c = _councils(spark, folder)
+    """Council names stripped of surrounding Unicode white space, one row per stored row."""
+    c = L.read_ledger(spark, table(folder, "council_list"), S.COUNCIL_SCHEMA, header=False)
     return c.select("panchayat_code", py_strip("panchayat_name").alias("name"))
 
 
