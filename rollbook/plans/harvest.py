@@ -37,13 +37,22 @@ def parsed_pages(pages: DataFrame, kind: str, latest: bool = True) -> DataFrame:
     return parse_page_tree(p)
 
 
+def parse(pages: DataFrame) -> DataFrame:
+    """Parse pages as they are (the caller has already chosen which fetches)."""
+    return parse_page_tree(pages.select(*PAGE_COLUMNS))
+
+
 # --------------------------------------------------------------------------
 # phase 1a: directory pages -> card frontier
 
 def directory_outcome(pages: DataFrame, latest: bool = True) -> DataFrame:
     """Per directory page: council code, table count and listed card rows."""
-    parsed = parsed_pages(pages, "directory", latest)
-    return parsed.select(
+    return directory_outcome_of(parsed_pages(pages, "directory", latest), parsed=True)
+
+
+def directory_outcome_of(pages: DataFrame, parsed: bool = False) -> DataFrame:
+    parsed_df = pages if parsed else parse(pages)
+    return parsed_df.select(
         "page_id", "url", "fetched_at",
         url_param(normalize_url("url"), "panchayat_code").alias("panchayat_code"),
         C.table_count().alias("n_tables"), C.directory_card_array().alias("cards"),
