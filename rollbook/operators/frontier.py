@@ -16,12 +16,67 @@ from rollbook.functions.text import format_pct
 from rollbook.functions.urls import url_param_split
 
 
-def _nullsafe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
+def _key_columns(keys: list[str], null_safe: bool) -> list[Column]:
+    """Join-key columns for ``keys``; null-safe keys become (value or '', is-null) pairs.
+
+    As plain columns, a null-safe match is an ordinary equi-join, so the
+    distinct on the ledger side and the join hash-partition on the same
+    columns and share one shuffle.
+    """
+    if not null_safe:
+        return [F.col(k).alias(f"_k_{k}") for k in keys]
+    out = []
     for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+        out += [F.coalesce(F.col(k), F.lit("")).alias(f"_k_{k}"), F.isnull(k).alias(f"_n_{k}")]
+    return out
+
+
+def _key_names(keys: list[str], null_safe: bool) -> list[str]:
+    return [n for k in keys for n in ([f"_k_{k}", f"_n_{k}"] if null_safe else [f"_k_{k}"])]
+
+
+def key_set(ledger: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
+    """Distinct join keys of a ledger.
+
+    The distinct is a partial aggregate: every map task reduces its rows to
+    distinct keys before the shuffle, so a hot key (one work holding a tenth
+    of the roll ledger, a card with many person rows) reaches the join as one
+    row instead of all of its ledger rows.  Without ``null_safe`` a null key
+    never matches and is dropped here.
+    """
+    ks = ledger.select(*_key_columns(keys, null_safe))
+    if not null_safe:
+        ks = ks.where(" and ".join(f"`_k_{k}` is not null" for k in keys))
+    return ks.distinct()
+
+
+def _keyed(left: DataFrame, keys: list[str], null_safe: bool) -> DataFrame:
+    return left.select("*", *_key_columns(keys, null_safe))
+
+
+def anti_join(left: DataFrame, ledger: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
+    """Rows of ``left`` whose keys are not among the ledger's (repeats of ``left`` kept)."""
+    names = _key_names(keys, null_safe)
+    out = _keyed(left, keys, null_safe).join(key_set(ledger, keys, null_safe), names, "left_anti")
+    return out.select(*left.columns)
+
+
+def semi_join(left: DataFrame, ledger: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
+    """Rows of ``left`` whose keys are among the ledger's (repeats of ``left`` kept)."""
+    names = _key_names(keys, null_safe)
+    out = _keyed(left, keys, null_safe).join(key_set(ledger, keys, null_safe), names, "left_semi")
+    return out.select(*left.columns)
+
+
+def flag_join(left: DataFrame, ledger: DataFrame, keys: list[str], null_safe: bool = False,
+              flag: str = "hit") -> DataFrame:
+    """``left`` with a boolean ``flag``: true when its keys are in the ledger, else null.
+
+    A left outer join against the distinct key set never fans ``left`` out.
+    """
+    names = _key_names(keys, null_safe)
+    ks = key_set(ledger, keys, null_safe).withColumn(flag, F.lit(True))
+    return _keyed(left, keys, null_safe).join(ks, names, "left").select(*left.columns, flag)
 
 
 def pending_cards(frontier: DataFrame, households: DataFrame) -> DataFrame:
@@ -31,13 +86,13 @@ def pending_cards(frontier: DataFrame, households: DataFrame) -> DataFrame:
     so it is always pending.  Exact text comparison.
     """
     done = households.select(F.col("job_card_number").alias("job_card"))
-    return frontier.join(done, "job_card", "left_anti")
+    return anti_join(frontier, done, ["job_card"])
 
 
 def scraped_cards(frontier: DataFrame, households: DataFrame) -> DataFrame:
     """Frontier rows whose card is already in the ledger (complement of pending)."""
     done = households.select(F.col("job_card_number").alias("job_card"))
-    return frontier.join(done, "job_card", "left_semi")
+    return semi_join(frontier, done, ["job_card"])
 
 
 ROLL_KEYS = ["msr_no", "work_code"]
@@ -46,16 +101,14 @@ ROLL_KEYS = ["msr_no", "work_code"]
 def pending_rolls(links: DataFrame, rolls: DataFrame) -> DataFrame:
     """Roll links whose (msr_no, work_code) pair has no ledger row; null equals null.
 
-    The null-safe condition still plans as an equi-join (hash or sort-merge on
-    coalesced keys), never a nested loop.
+    The null-safe match is an equi-join on (value or '', is-null) key pairs,
+    hash or sort-merge, never a nested loop.
     """
-    done = rolls.select(*ROLL_KEYS)
-    return links.join(done, _nullsafe_on(links, done, ROLL_KEYS), "left_anti")
+    return anti_join(links, rolls, ROLL_KEYS, null_safe=True)
 
 
 def scraped_rolls(links: DataFrame, rolls: DataFrame) -> DataFrame:
-    done = rolls.select(*ROLL_KEYS)
-    return links.join(done, _nullsafe_on(links, done, ROLL_KEYS), "left_semi")
+    return semi_join(links, rolls, ROLL_KEYS, null_safe=True)
 
 
 def frontier_codes(frontier: DataFrame) -> DataFrame:
@@ -117,17 +170,15 @@ def card_progress(frontier: DataFrame, households: DataFrame) -> DataFrame:
     One pass over the frontier: a left join to the distinct ledger card
     numbers flags each row, and one aggregate counts both.
     """
-    done = households.select(F.col("job_card_number").alias("job_card")).distinct().withColumn("hit", F.lit(True))
-    flagged = frontier.select("job_card").join(done, "job_card", "left")
+    done = households.select(F.col("job_card_number").alias("job_card"))
+    flagged = flag_join(frontier.select("job_card"), done, ["job_card"])
     agg = flagged.agg(F.count(F.lit(1)).alias("t"), F.count_if(F.col("hit").isNull()).alias("p"))
     return agg.select(*_progress(F.col("t"), F.col("p"), CARD_DONE, CARD_TODO))
 
 
 def roll_progress(links: DataFrame, rolls: DataFrame) -> DataFrame:
     """One row for phase two, on null-safe (msr_no, work_code) pairs."""
-    done = rolls.select(*ROLL_KEYS).distinct().withColumn("hit", F.lit(True))
-    lk = links.select(*ROLL_KEYS)
-    flagged = lk.join(done, _nullsafe_on(lk, done, ROLL_KEYS), "left").select(done["hit"])
+    flagged = flag_join(links.select(*ROLL_KEYS), rolls, ROLL_KEYS, null_safe=True)
     agg = flagged.agg(F.count(F.lit(1)).alias("t"), F.count_if(F.col("hit").isNull()).alias("p"))
     return agg.select(*_progress(F.col("t"), F.col("p"), ROLL_DONE, ROLL_TODO))
 
@@ -155,9 +206,9 @@ def council_progress(councils: DataFrame, frontier: DataFrame) -> DataFrame:
 
 def council_pct_text(frontier: DataFrame, households: DataFrame) -> DataFrame:
     """Per council code: frontier rows, rows already scraped, and the percent as printed."""
-    done = households.select(F.col("job_card_number").alias("job_card")).distinct().withColumn("hit", F.lit(True))
+    done = households.select(F.col("job_card_number").alias("job_card"))
     coded = frontier_codes(frontier).where(F.col("panchayat_code").isNotNull())
-    flagged = coded.join(done, "job_card", "left")
+    flagged = flag_join(coded, done, ["job_card"])
     agg = flagged.groupBy("panchayat_code").agg(
         F.count(F.lit(1)).alias("total"), F.count_if(F.col("hit")).alias("scraped")
     )

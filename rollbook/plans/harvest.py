@@ -17,7 +17,7 @@ from rollbook import schemas as S
 from rollbook.functions.urls import normalize_url, resolve_url, url_param
 from rollbook.operators import cards as C
 from rollbook.operators import rolls as R
-from rollbook.operators.frontier import ROLL_KEYS, first_wins
+from rollbook.operators.frontier import ROLL_KEYS, anti_join, first_wins
 from rollbook.operators.pages import distinct_fetches, latest_fetch, pages_of_kind
 from rollbook.operators.sinks import append_run, new_run_id, stage
 from rollbook.operators.tree import parse_page_tree
@@ -136,8 +136,8 @@ def append_new_households(
     """
     outcome = stage(spark, card_outcome(parsed_pages(as_pages(spark, pages), "card")), f"{run_dir}/card_outcome")
     rows = household_rows_of(outcome).select(*S.HOUSEHOLD_COLUMNS)
-    held = read_household_ledger(spark, ledger_paths + [ledger_dir]).select("job_card_number")
-    new = rows.join(held, "job_card_number", "left_anti").select(*S.HOUSEHOLD_COLUMNS)
+    held = read_household_ledger(spark, ledger_paths + [ledger_dir])
+    new = anti_join(rows, held, ["job_card_number"])
     return append_run(spark, new, ledger_dir)
 
 
@@ -184,9 +184,7 @@ def roll_links_found(pages: DataFrame) -> DataFrame:
 
 def new_roll_links(found: DataFrame, held: DataFrame) -> DataFrame:
     """First-wins: pairs not already held, each once, the first in card fetch order."""
-    hk = held.select(*ROLL_KEYS)
-    cond = found["msr_no"].eqNullSafe(hk["msr_no"]) & found["work_code"].eqNullSafe(hk["work_code"])
-    fresh = found.join(hk, cond, "left_anti")
+    fresh = anti_join(found, held, ROLL_KEYS, null_safe=True)
     first = first_wins(fresh, ROLL_KEYS, order=["fetched_at", "page_id", "pos"])
     return first.select(*S.ROLL_LINK_COLUMNS)
 
@@ -246,9 +244,8 @@ def append_new_rolls(
     parsed = parsed_pages(as_pages(spark, pages), "roll")
     outcome = stage(spark, roll_outcome(parsed), f"{run_dir}/roll_outcome")
     rows = roll_rows_of(outcome).select(*S.ROLL_COLUMNS)
-    held = read_roll_ledger(spark, ledger_paths + [ledger_dir]).select(*ROLL_KEYS)
-    cond = rows["msr_no"].eqNullSafe(held["msr_no"]) & rows["work_code"].eqNullSafe(held["work_code"])
-    return append_run(spark, rows.join(held, cond, "left_anti").select(*S.ROLL_COLUMNS), ledger_dir)
+    held = read_roll_ledger(spark, ledger_paths + [ledger_dir])
+    return append_run(spark, anti_join(rows, held, ROLL_KEYS, null_safe=True), ledger_dir)
 
 
 # --------------------------------------------------------------------------
