@@ -26,14 +26,16 @@ def retry_triage(attempts: DataFrame, retry_times: int = RETRY_TIMES) -> DataFra
     """One row per URL: attempts, failures, last failure reason, decision.
 
     Counting distinct attempt numbers makes twice-logged rows count once and
-    out-of-order arrival irrelevant.  One aggregate keyed on the URL; a URL
+    out-of-order arrival irrelevant.  ``last_reason`` is the reason of the
+    highest failed attempt; an attempt logged twice with different reasons
+    gives the later-logged one (then the greater text), so reruns agree.  One aggregate keyed on the URL; a URL
     has a bounded number of attempts, so no key can skew.
     """
     failed = attempt_failed()
     agg = attempts.groupBy("url").agg(
         F.count_distinct("attempt").alias("attempts"),
         F.count_distinct(F.when(failed, F.col("attempt"))).alias("failures"),
-        F.max_by("reason", F.when(failed, F.col("attempt"))).alias("last_reason"),
+        F.max(F.when(failed, F.struct("attempt", "ts", "reason")))["reason"].alias("last_reason"),
         F.max(F.coalesce(F.col("status") == 200, F.lit(False))).alias("ok"),
         F.max(F.coalesce(F.col("dont_retry"), F.lit(False))).alias("exempt"),
     )

@@ -4,7 +4,7 @@ WITH a AS (
 SELECT url,
        count(DISTINCT attempt) AS attempts,
        count(DISTINCT attempt) FILTER (WHERE failed) AS failures,
-       arg_max(reason, attempt) FILTER (WHERE failed) AS last_reason,
+       (max({'attempt': attempt, 'ts': ts, 'reason': reason}) FILTER (WHERE failed)).reason AS last_reason,
        CASE WHEN bool_or(coalesce(status = 200, false)) THEN 'ok'
             WHEN bool_or(coalesce(dont_retry, false))
                  OR count(DISTINCT attempt) FILTER (WHERE failed) > 20 THEN 'gave_up'

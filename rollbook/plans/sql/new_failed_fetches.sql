@@ -3,7 +3,7 @@ WITH a AS (
   FROM fetch_attempts),
 t AS (
   SELECT url,
-         arg_max(reason, attempt) FILTER (WHERE failed) AS last_reason,
+         (max({'attempt': attempt, 'ts': ts, 'reason': reason}) FILTER (WHERE failed)).reason AS last_reason,
          bool_or(coalesce(status = 200, false)) AS ok,
          bool_or(coalesce(dont_retry, false)) AS exempt,
          count(DISTINCT attempt) FILTER (WHERE failed) AS failures
