@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.urls import url_param
@@ -32,18 +32,45 @@ def pages_of_kind(pages: DataFrame, kind: str) -> DataFrame:
     return pages.where(F.col("url").contains(KIND_MARK[kind]))
 
 
-def distinct_fetches(pages: DataFrame) -> DataFrame:
-    """One row per ``page_id``: rows equal in page_id are copies of one fetch."""
+def parse_parallelism(spark: SparkSession) -> int:
+    """Number of tasks for steps that parse pages: the session's shuffle partitions.
+
+    Parsing costs CPU per page, not bytes.  Left to AQE, the shuffle in
+    front of it is coalesced by bytes and a run of small pages can land in one
+    task; an explicit partition count keeps every core busy, and on a cluster
+    it follows the shuffle partitions the cluster is configured with.
+    """
+    conf = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(int(conf), 1)
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
+
+
+def distinct_fetches(pages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One row per ``page_id``: rows equal in page_id are copies of one fetch.
+
+    With ``partitions`` the pages are hash-partitioned on page_id into that
+    many tasks first; the dedupe reuses that partitioning, so there is still
+    one shuffle.
+    """
+    if partitions:
+        pages = pages.repartition(partitions, "page_id")
     return pages.dropDuplicates(["page_id"])
 
 
-def latest_fetch(pages: DataFrame) -> DataFrame:
+def latest_fetch(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per URL, the latest fetch (greatest fetched_at, then page_id).
 
-    A max over a struct keyed by (fetched_at, page_id) is a partial
-    aggregate, so each map task ships at most one fetch per URL to the
-    shuffle, and a URL fetched many times cannot skew a reducer.
+    Without ``partitions``, a max over a struct keyed by (fetched_at,
+    page_id) is a partial aggregate, so each map task ships at most one fetch
+    per URL to the shuffle.  With ``partitions`` the pages are hash-partitioned
+    on the URL into that many tasks and the aggregate reuses that
+    partitioning (one shuffle, every fetch shipped; refetches are a few
+    percent).  A URL is fetched a bounded number of times, so no key skews.
     """
+    if partitions:
+        pages = pages.repartition(partitions, "url")
     others = [c for c in pages.columns if c not in ("url", "fetched_at", "page_id")]
     best = F.max(F.struct("fetched_at", "page_id", *others)).alias("b")
     return pages.groupBy("url").agg(best).select("url", "b.*").select(*pages.columns)
