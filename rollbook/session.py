@@ -29,3 +29,20 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make RDD ``checkpoint()`` use the same shared folder as the SQL conf."""
     spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
+
+
+# Session settings the harvest jobs are designed for.  They are applied by
+# whoever builds the session (``SparkSession.builder.config(...)``); the jobs
+# never change session settings themselves.
+RECOMMENDED_CONF = {
+    # re-plan joins and aggregates from measured sizes; split skewed join partitions
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # ledgers and pages are Parquet; text stays text
+    "spark.sql.parquet.filterPushdown": "true",
+    # dates in the crawl log are read and written in UTC
+    "spark.sql.session.timeZone": "UTC",
+    # streaming dedupe state grows with every key ever seen: keep it in RocksDB
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
