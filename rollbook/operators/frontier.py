@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import format_pct
-from rollbook.functions.urls import url_param_split
+from rollbook.functions.urls import url_param, url_param_split
 
 
 def _key_columns(keys: list[str], null_safe: bool) -> list[Column]:
@@ -253,3 +253,22 @@ def roll_link_provenance(links: DataFrame) -> DataFrame:
 def distinct_with_copies(df: DataFrame, count_as: str = "n_copies") -> DataFrame:
     """Distinct whole rows with the number of input rows equal to each (nulls equal)."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_as))
+
+
+def council_roll_progress(links: DataFrame, rolls: DataFrame) -> DataFrame:
+    """Phase-two progress per council named in the roll URL (``panchayat_name``, decoded).
+
+    Per council: encountered roll-link rows, rows whose (msr_no, work_code)
+    pair the roll ledger holds (null equals null), pending rows and the
+    percent as the report prints it.  Links whose URL names no council form a
+    group of their own (null).  The aggregate is partial, so a council with a
+    large share of the links is combined map-side.
+    """
+    named = links.select(url_param("muster_url", "panchayat_name").alias("panchayat_name"), *ROLL_KEYS)
+    flagged = flag_join(named, rolls, ROLL_KEYS, null_safe=True)
+    agg = flagged.groupBy("panchayat_name").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(F.col("hit")).alias("scraped"))
+    return agg.select(
+        "panchayat_name", "total", "scraped", (F.col("total") - F.col("scraped")).alias("pending"),
+        format_pct(F.lit(100.0) * F.col("scraped") / F.col("total")).alias("pct_text"),
+    )

@@ -151,6 +151,17 @@ def format_percent(spark: SparkSession, folder: str) -> DataFrame:
     return FR.council_pct_text(_frontier(spark, folder), _households(spark, folder))
 
 
+def council_roll_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Roll links per council with how many are scraped, to rerun phase two council by council."""
+    return FR.council_roll_progress(_links(spark, folder), _rolls(spark, folder))
+
+
+def roll_ledger_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct whole roll-ledger rows with their number of copies (re-scraped rolls repeat rows)."""
+    d = FR.distinct_with_copies(_rolls(spark, folder))
+    return d.select("msr_no", "work_code", "panchayat_name", "job_card_number", "worker_name", "present", "n_copies")
+
+
 def first_wins_roll_links(spark: SparkSession, folder: str) -> DataFrame:
     fw = FR.first_wins(_links(spark, folder), FR.ROLL_KEYS, count_as="n_seen")
     return fw.select("msr_no", "work_code", "muster_url", "job_card", "n_seen")

@@ -42,6 +42,8 @@ JOB_SQL = {
     "strip_text": "stripped_council_names",
     "latest_page_per_url": "latest_fetch_per_url",
     "page_tag_counts": "start_tags_per_page",
+    "council_roll_progress": "roll_progress_per_council",
+    "roll_ledger_distinct": "roll_distinct_rows",
 }
 
 
