@@ -44,6 +44,8 @@ JOB_SQL = {
     "page_tag_counts": "start_tags_per_page",
     "council_roll_progress": "roll_progress_per_council",
     "roll_ledger_distinct": "roll_distinct_rows",
+    "url_param_first": "first_url_parameter_values",
+    "read_or_empty": "quarantine_and_failure_rows",
 }
 
 
