@@ -50,30 +50,40 @@ def parse_parallelism(spark: SparkSession) -> int:
 def distinct_fetches(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per ``page_id``: rows equal in page_id are copies of one fetch.
 
-    With ``partitions`` the pages are hash-partitioned on page_id into that
-    many tasks first; the dedupe reuses that partitioning, so there is still
-    one shuffle.
+    The dedupe is a partial aggregate: each map task keeps one copy per
+    page_id before the shuffle, so even a fetch logged a huge number of times
+    reaches the shuffle once per task.  With ``partitions`` the deduplicated
+    pages are then hash-spread over that many tasks for a CPU-heavy next step.
     """
-    if partitions:
-        pages = pages.repartition(partitions, "page_id")
-    return pages.dropDuplicates(["page_id"])
+    out = pages.dropDuplicates(["page_id"])
+    return spread(out, "page_id", partitions) if partitions else out
 
 
 def latest_fetch(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per URL, the latest fetch (greatest fetched_at, then page_id).
 
-    Without ``partitions``, a max over a struct keyed by (fetched_at,
-    page_id) is a partial aggregate, so each map task ships at most one fetch
-    per URL to the shuffle.  With ``partitions`` the pages are hash-partitioned
-    on the URL into that many tasks and the aggregate reuses that
-    partitioning (one shuffle, every fetch shipped; refetches are a few
-    percent).  A URL is fetched a bounded number of times, so no key skews.
+    A max over a struct keyed by (fetched_at, page_id) is a partial
+    aggregate, so each map task ships at most one fetch per URL to the
+    shuffle: a URL fetched many times cannot skew a reducer.  With
+    ``partitions`` the one-per-URL result is then hash-spread over that many
+    tasks, a second shuffle of deduplicated pages only, so a CPU-heavy next
+    step (the parse) gets even, bounded tasks however AQE sized the first one.
     """
-    if partitions:
-        pages = pages.repartition(partitions, "url")
     others = [c for c in pages.columns if c not in ("url", "fetched_at", "page_id")]
     best = F.max(F.struct("fetched_at", "page_id", *others)).alias("b")
-    return pages.groupBy("url").agg(best).select("url", "b.*").select(*pages.columns)
+    out = pages.groupBy("url").agg(best).select("url", "b.*").select(*pages.columns)
+    return spread(out, "url", partitions) if partitions else out
+
+
+def spread(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Hash-spread rows that are unique in ``key`` over exactly ``partitions`` tasks.
+
+    Partitioning on a hash of the key rather than the key itself keeps this
+    exchange distinct from the dedupe's own, so Spark neither folds the two
+    together nor lets AQE coalesce this one by bytes.  Rows are unique in the
+    key here, so the spread is even.
+    """
+    return df.repartition(partitions, F.xxhash64(key).alias("_spread"))
 
 
 def latest_page_per_url(pages: DataFrame) -> DataFrame:

@@ -51,3 +51,14 @@ def test_ledger_scans_read_only_used_columns(spark, small):
     p = jobs.pending_rolls(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<msr_no:string,work_code:string>" in p
     assert "Not(EqualNullSafe(work_code,work_code))" in p  # header rows filtered in the scan
+
+
+@pytest.mark.parametrize("latest", [True, False])
+def test_parse_follows_a_combined_dedupe_and_an_explicit_spread(spark, small, latest):
+    p = plan(H.parsed_pages(jobs._pages(spark, small), "roll", latest=latest))
+    lines = p.split("\n")
+    spread_at = next(i for i, line in enumerate(lines) if "REPARTITION_BY_NUM" in line)
+    dedupe_at = next(i for i, line in enumerate(lines) if "ENSURE_REQUIREMENTS" in line)
+    # top-down: the parse reads the spread, which reads the dedupe's final aggregate
+    assert "MapInArrow" in "".join(lines[:spread_at]) and spread_at < dedupe_at
+    assert "partial_" in "".join(lines[dedupe_at:])  # one copy per key per map task before the shuffle
