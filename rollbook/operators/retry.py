@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.frontier import anti_join
+
 # retries per page before giving up
 RETRY_TIMES = 20
 # HTTP statuses that are retried
@@ -50,5 +52,5 @@ def retry_triage(attempts: DataFrame, retry_times: int = RETRY_TIMES) -> DataFra
 def new_failures(triage: DataFrame, failed_ledger: DataFrame) -> DataFrame:
     """Given-up URLs not yet in the failed-fetch ledger, as ``(url, reason)`` rows."""
     gave_up = triage.where(F.col("decision") == "gave_up")
-    out = gave_up.join(failed_ledger.select("url"), "url", "left_anti")
+    out = anti_join(gave_up, failed_ledger, ["url"])
     return out.select("url", F.coalesce("last_reason", F.lit("")).alias("reason"))

@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.urls import normalize_url
-from rollbook.operators.frontier import pending_cards, pending_rolls
+from rollbook.operators.frontier import anti_join, pending_cards, pending_rolls
 from rollbook.operators.retry import retry_triage
 
 
 def cards_to_refetch(frontier: DataFrame, households: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Distinct normalised URLs of pending cards, minus given-up and already-succeeded URLs."""
+    """Distinct normalised URLs of pending cards, minus given-up and already-succeeded URLs.
+
+    The fetch-log sides are reduced to distinct URLs before they are joined, so
+    a URL logged many times reaches the join once per map task.
+    """
     pend = pending_cards(frontier, households).select(normalize_url("url").alias("url")).where(F.col("url").isNotNull())
     triage = retry_triage(attempts.withColumn("url", normalize_url("url")))
     gave_up = triage.where(F.col("decision") == "gave_up").select("url")
     succeeded = attempts.where(F.col("status") == 200).select(normalize_url("url").alias("url"))
-    return pend.join(gave_up, "url", "left_anti").join(succeeded, "url", "left_anti").distinct()
+    return anti_join(anti_join(pend, gave_up, ["url"]), succeeded, ["url"]).distinct()
 
 
 def rolls_to_refetch(links: DataFrame, rolls: DataFrame, bad_links: DataFrame, failed: DataFrame) -> DataFrame:
@@ -25,4 +29,4 @@ def rolls_to_refetch(links: DataFrame, rolls: DataFrame, bad_links: DataFrame, f
     pend = pend.select("muster_url", normalize_url("muster_url").alias("norm"))
     blocked = bad_links.select(normalize_url("url").alias("norm")).unionByName(
         failed.select(normalize_url("url").alias("norm")))
-    return pend.join(blocked, "norm", "left_anti").select("muster_url").distinct()
+    return anti_join(pend, blocked, ["norm"]).select("muster_url").distinct()
