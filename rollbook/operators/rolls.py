@@ -216,6 +216,28 @@ def roll_header_drift(tabled: DataFrame) -> DataFrame:
     return src.select("page_id", "url", F.inline(header_issues(F.col("headers"), F.col("days"))))
 
 
+def roll_quality_summary(tabled: DataFrame) -> DataFrame:
+    """Quality issues of valid roll pages with a worker table, counted per kind.
+
+    Kinds are the header-drift kinds (``count``, ``header``, ``extra``) and
+    ``trailing`` for a worker row whose trailing cell count is not 13.  Per
+    kind: pages with at least one such issue and the number of issues.  Both
+    come from one pass over the parsed pages; the counts are partial
+    aggregates, so the few kinds never gather rows in one task.
+    """
+    n_trailing = len(TRAILING_HEADERS)
+
+    def body(n: Column) -> Column:
+        rows = F.filter(worker_rows(F.col("rows")), lambda w: F.size(w["cells"]) - LEADING_CELLS - n != n_trailing)
+        return F.transform(rows, lambda w: F.lit("trailing"))
+
+    drift = F.transform(header_issues(F.col("headers"), F.col("days")), lambda i: i["kind"])
+    kinds = F.concat(drift, D.let(F.size("days"), body))
+    issues = tabled.where(F.col("valid") & F.col("has_table")).select("page_id", F.explode(kinds).alias("kind"))
+    return issues.groupBy("kind").agg(
+        F.count_distinct("page_id").alias("n_pages"), F.count(F.lit(1)).alias("n_issues"))
+
+
 def roll_row_array(clean=clean_text) -> Column:
     """Roll-ledger rows of one page (needs the columns of ``with_roll_table``).
 

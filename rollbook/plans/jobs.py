@@ -339,6 +339,11 @@ def roll_header_drift(spark: SparkSession, folder: str) -> DataFrame:
     return R.roll_header_drift(_tabled(spark, folder))
 
 
+def roll_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Header drift and worker rows of the wrong width, per issue kind: pages affected and issues."""
+    return R.roll_quality_summary(_tabled(spark, folder))
+
+
 def roll_placeholder_rows(spark: SparkSession, folder: str) -> DataFrame:
     t = _tabled(spark, folder).where(F.col("valid") & ~F.col("has_table"))
     rows = R.roll_rows(t)

@@ -112,3 +112,29 @@ def test_copies_of_a_fetch_parse_once_and_latest_fetch_wins(spark):
     assert got == [(2, "New", "")]
     every = H.roll_outcome(H.parsed_pages(page_df(spark, rows), "roll", latest=False))
     assert sorted(r.page_id for r in H.roll_rows_of(every).collect()) == [1, 2]
+
+
+def test_quality_summary_counts_drift_and_row_widths(spark):
+    hdrs = R.LEADING_HEADERS + ["1"] + R.TRAILING_HEADERS
+    renamed = list(hdrs)
+    renamed[5] = "Days"
+    ok = worker("ZX-1", "Asha", ["P"])
+    short = worker("ZX-2", "Ravi", ["P"], P.trail()[:12])
+    t = tabled(spark, [(1, roll_url(1), P.roll(["1"], [ok, short, short]), T0),
+                       (2, roll_url(2), P.roll(["1"], [ok], headers=renamed), T0),
+                       (3, roll_url(3), P.roll(["1"], [short], bad=True), T0),
+                       (4, roll_url(4), P.roll(["1"], [ok]), T0)])
+    got = sorted(tuple(r) for r in R.roll_quality_summary(t).collect())
+    assert got == [("header", 1, 1), ("trailing", 1, 2)]
+
+
+def test_quality_summary_agrees_with_the_detailed_issues(spark, data_root):
+    import os
+
+    from rollbook.plans import jobs
+
+    folder = os.path.join(data_root, "odd")
+    summary = {r.kind: r.n_issues for r in jobs.roll_quality_summary(spark, folder).collect()}
+    drift = jobs.roll_header_drift(spark, folder).groupBy("kind").count().collect()
+    assert {k: v for k, v in summary.items() if k != "trailing"} == {r.kind: r["count"] for r in drift}
+    assert summary.get("trailing", 0) == jobs.roll_row_arity_issues(spark, folder).count()
