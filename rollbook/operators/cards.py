@@ -17,9 +17,11 @@ from rollbook.functions import dom as D
 from rollbook.functions.text import clean_text, py_strip
 from rollbook.functions.urls import card_digest, card_url, normalize_url, site_link, url_param
 
+
 def _N() -> Column:
     return D.nodes_col()
 
+
 # Font colours of listed cards on a directory page: active and inactive states.
 ACTIVE_COLOURS = ["#00CC33", "#D39027"]
 INACTIVE_COLOURS = ["Red", "Gray"]
@@ -159,19 +161,6 @@ def card_persons(parsed: DataFrame) -> DataFrame:
     return parsed.select(*keep, F.inline_outer(person_rows()))
 
 
-def household_rows(parsed_cards: DataFrame) -> DataFrame:
-    """Household-by-person ledger rows of card pages, every text folded and stripped.
-
-    The council code comes from the card URL; ``village_name`` is always ''.
-    """
-    code = url_param(normalize_url("url"), "panchayat_code")
-    hh = household_fields(parsed_cards, clean=clean_text).withColumn("panchayat_code", code)
-    hh = hh.withColumn("village_name", F.lit(""))
-    keep = [c for c in parsed_cards.columns if c != "nodes"]
-    out = hh.select(*keep, *S.HOUSEHOLD_FIELDS, F.inline_outer(person_rows(clean=clean_text)))
-    return out.drop("pos")
-
-
 def card_page_issue() -> Column:
     """Why a card page cannot be read: a missing table or URL parameter (null when fine)."""
     u = normalize_url("url")

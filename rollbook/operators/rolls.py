@@ -18,9 +18,11 @@ from rollbook.functions import dom as D
 from rollbook.functions.text import clean_text, is_integer_text, py_strip
 from rollbook.functions.urls import normalize_url, url_param
 
+
 def _N() -> Column:
     return D.nodes_col()
 
+
 # Notice the site shows instead of a roll when the request is wrong.
 WRONG_VALUES = "The Values specified are wrong, Please enter Proper values"
 ROLL_TABLE_ID = "ContentPlaceHolder1_grdShowRecords"

@@ -30,10 +30,6 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path).select(*names)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
-
-
 def append_run(spark: SparkSession, df: DataFrame, ledger_dir: str, run_id: str | None = None) -> DataFrame:
     """Append ``df`` to a ledger folder as one run; return the rows as written."""
     rid = run_id or new_run_id()

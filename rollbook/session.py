@@ -26,11 +26,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make RDD ``checkpoint()`` use the same shared folder as the SQL conf."""
-    spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
-
-
 # Session settings the harvest jobs are designed for.  They are applied by
 # whoever builds the session (``SparkSession.builder.config(...)``); the jobs
 # never change session settings themselves.

@@ -111,10 +111,6 @@ def drop_repeated_headers(df: DataFrame, column: str, literal: str | None = None
     return df.where(~F.col(column).eqNullSafe(F.lit(lit)))
 
 
-def not_header(column: str) -> Column:
-    return ~F.col(column).eqNullSafe(F.lit(column))
-
-
 def read_council_list(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Councils in scope.  A header line stored as a row is dropped.
 

@@ -106,3 +106,22 @@ def test_route_items_saves_only_household_and_roll_items(spark, tmp_path):
     assert out == {"jobcard": 2, "muster": 1}
     assert sorted(os.listdir(tmp_path / "sinks")) == ["jobcard", "muster"]
     assert K.sink_name("BadMusterLinkItem") == "badmusterlink"
+
+
+def test_csv_edge_round_trip_keeps_quotes_commas_and_leading_zeros(spark, tmp_path):
+    path = str(tmp_path / "job_card_urls")
+    rows = [('ZX-07-001-001-001/1', 'http://x/jcr.aspx?reg_no=1&panchayat_code=0700000001'),
+            ('ZX "a", b', 'http://x/jcr.aspx?reg_no=2&panchayat_code=0700000002'), (None, 'http://y')]
+    df = spark.createDataFrame(rows, S.FRONTIER_SCHEMA)
+    K.append_csv(df, path, header=False)
+    K.append_csv(df.limit(1), path, header=False)
+    back = L.read_card_frontier(spark, path, fmt="csv").collect()
+    assert sorted((r.job_card or "", r.url) for r in back) == sorted(
+        [(a or "", b) for a, b in rows] + [rows[0]])
+
+
+def test_split_valid_sends_null_flags_to_bad(spark):
+    df = spark.createDataFrame([("a", True), ("b", False), ("c", None)], "url string, valid boolean")
+    good, bad = K.split_valid(df)
+    assert [r.url for r in good.collect()] == ["a"]
+    assert sorted(r.url for r in bad.collect()) == ["b", "c"]
