@@ -32,14 +32,16 @@ def pages_of_kind(pages: DataFrame, kind: str) -> DataFrame:
     return pages.where(F.col("url").contains(KIND_MARK[kind]))
 
 
-def parse_parallelism(spark: SparkSession) -> int:
-    """Number of tasks for steps that parse pages: the session's shuffle partitions.
+# Stored input per parse task.  The parse runs Python over every page at a
+# few MB of HTML per second per core; 32 MiB of compressed Parquet is roughly
+# 100-150 MB of HTML, about a minute of work, so a lost task is cheap to redo.
+PARSE_TASK_BYTES = 32 * 1024 * 1024
+# Upper bound on parse tasks, to keep the shuffle in front of the parse sane.
+MAX_PARSE_TASKS = 200_000
 
-    Parsing costs CPU per page, not bytes.  Left to AQE, the shuffle in
-    front of it is coalesced by bytes and a run of small pages can land in one
-    task; an explicit partition count keeps every core busy, and on a cluster
-    it follows the shuffle partitions the cluster is configured with.
-    """
+
+def session_parallelism(spark: SparkSession) -> int:
+    """The session's shuffle partitions (the cluster's own sizing), else its default parallelism."""
     conf = spark.conf.get("spark.sql.shuffle.partitions", None)
     try:
         return max(int(conf), 1)
@@ -47,6 +49,40 @@ def parse_parallelism(spark: SparkSession) -> int:
         return spark.sparkContext.defaultParallelism
 
 
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Spark's size estimate for ``df`` (stored file sizes for a scan; an upper bound after filters).
+
+    None when Spark has no basis for one (rows built in memory report the
+    configured default size, which means "unknown").
+    """
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except Exception:
+        return None
+    size = int(size if isinstance(size, int) else str(size))
+    try:
+        unknown = int(df.sparkSession.conf.get("spark.sql.defaultSizeInBytes", str(2 ** 63 - 1)).rstrip("bB"))
+    except ValueError:
+        unknown = 2 ** 63 - 1
+    return None if size >= unknown else size
+
+
+def parse_partitions(pages: DataFrame) -> int:
+    """Number of tasks to parse ``pages`` in, from the size of their input.
+
+    Parsing costs CPU per page, not shuffle bytes.  Left to AQE, a shuffle in
+    front of it is sized by compressed bytes: a small run lands in one or two
+    tasks, and on a cluster whose shuffle partitions are set low a large run
+    gets a few huge tasks.  So the count follows the input: one task per
+    ``PARSE_TASK_BYTES`` of stored pages, at least the session's parallelism,
+    at most ``MAX_PARSE_TASKS``.
+    """
+    floor = session_parallelism(pages.sparkSession)
+    size = estimated_bytes(pages)
+    wanted = -(-size // PARSE_TASK_BYTES) if size else floor
+    return int(min(max(wanted, floor), MAX_PARSE_TASKS))
+
+
 def distinct_fetches(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per ``page_id``: rows equal in page_id are copies of one fetch.
 

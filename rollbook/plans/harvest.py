@@ -18,7 +18,7 @@ from rollbook.functions.urls import normalize_url, resolve_url, url_param
 from rollbook.operators import cards as C
 from rollbook.operators import rolls as R
 from rollbook.operators.frontier import ROLL_KEYS, anti_join, first_wins
-from rollbook.operators.pages import distinct_fetches, latest_fetch, pages_of_kind, parse_parallelism
+from rollbook.operators.pages import distinct_fetches, latest_fetch, pages_of_kind, parse_partitions
 from rollbook.operators.sinks import append_run, new_run_id, stage
 from rollbook.operators.tree import parse_page_tree
 from rollbook.sources.ledgers import read_household_ledger, read_pages, read_roll_ledger, read_roll_links
@@ -33,7 +33,7 @@ def as_pages(spark: SparkSession, pages: DataFrame | str) -> DataFrame:
 def parsed_pages(pages: DataFrame, kind: str, latest: bool = True) -> DataFrame:
     """Pages of one kind, one fetch per URL (or per page_id), parsed into nodes."""
     p = pages_of_kind(pages.select(*PAGE_COLUMNS), kind)
-    n = parse_parallelism(pages.sparkSession)
+    n = parse_partitions(p)
     p = latest_fetch(p, n) if latest else distinct_fetches(p, n)
     return parse_page_tree(p)
 

@@ -252,7 +252,8 @@ def url_param_first(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_page_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct fetch parsed: page_id, url, node count and the node array."""
-    one = P.distinct_fetches(_pages(spark, folder).select("page_id", "url", "html"), P.parse_parallelism(spark))
+    pages = _pages(spark, folder).select("page_id", "url", "html")
+    one = P.distinct_fetches(pages, P.parse_partitions(pages))
     parsed = parse_tree(one)
     return parsed.select("page_id", "url", F.size("nodes").alias("n_nodes"), "nodes")
 
@@ -304,7 +305,7 @@ def quarantine_unparsable_pages(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_roll_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every roll fetch row with its validity; invalid URLs are appended to a bad-link ledger."""
     pages = P.pages_of_kind(_pages(spark, folder).select("page_id", "url", "html"), "roll")
-    flags = R.with_validity(parse_tree(P.distinct_fetches(pages, P.parse_parallelism(spark)))).select("page_id", "valid")
+    flags = R.with_validity(parse_tree(P.distinct_fetches(pages, P.parse_partitions(pages)))).select("page_id", "valid")
     out = pages.select("page_id", "url").join(flags, "page_id", "inner")
     bad_dir = new_run_dir(spark, "bad_roll_links")
     append_run(spark, out.where(~F.col("valid")).select(normalize_url("url").alias("url")).distinct(), bad_dir)
@@ -355,7 +356,8 @@ def page_kind_counts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _pages(spark, folder).select("page_id", "url", "html")
     kinds = pages.select("page_id", "url", P.page_kind("url").alias("kind"))
     counts = kinds.groupBy("kind").agg(F.count_distinct("page_id").alias("n_pages"), F.count_distinct("url").alias("n_urls"))
-    rolls = P.distinct_fetches(P.pages_of_kind(pages, "roll"), P.parse_parallelism(spark))
+    rolls = P.pages_of_kind(pages, "roll")
+    rolls = P.distinct_fetches(rolls, P.parse_partitions(rolls))
     valid = R.with_validity(parse_tree(rolls)).where("valid").agg(F.count_distinct("page_id").alias("v"))
     valid = valid.select(F.lit("roll").alias("kind"), F.col("v").alias("n_valid"))
     return counts.join(valid, "kind", "left").select("kind", "n_pages", "n_urls", "n_valid")

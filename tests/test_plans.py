@@ -62,3 +62,15 @@ def test_parse_follows_a_combined_dedupe_and_an_explicit_spread(spark, small, la
     # top-down: the parse reads the spread, which reads the dedupe's final aggregate
     assert "MapInArrow" in "".join(lines[:spread_at]) and spread_at < dedupe_at
     assert "partial_" in "".join(lines[dedupe_at:])  # one copy per key per map task before the shuffle
+
+
+def test_parse_task_count_follows_input_size(spark, monkeypatch):
+    from rollbook.operators import pages as P
+
+    df = spark.createDataFrame([(1, "u", "<p>x</p>")], "page_id long, url string, html string")
+    floor = P.session_parallelism(spark)
+    assert P.parse_partitions(df) == floor  # a tiny input still uses every core
+    monkeypatch.setattr(P, "estimated_bytes", lambda _: 10 * 1024 ** 3)
+    assert P.parse_partitions(df) == max(floor, 320)  # 10 GiB at 32 MiB per task
+    monkeypatch.setattr(P, "estimated_bytes", lambda _: 100 * 1024 ** 4)
+    assert P.parse_partitions(df) == P.MAX_PARSE_TASKS
