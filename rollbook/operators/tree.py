@@ -92,7 +92,6 @@ PRIORITY = {
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.ix: list[int] = []
         self.end: list[int] = []
         self.parent: list[int] = []
         self.sib: list[int] = []
@@ -100,20 +99,24 @@ class _TreeBuilder(HTMLParser):
         self.attrs: list = []
         self.text: list = []
         self.stack: list[int] = []
-        self.children: dict[int, int] = {}
+        self.n_children: list[int] = []
         self.root_children = 0
 
+    def updatepos(self, i: int, j: int) -> int:
+        # Source line and column positions are never used; skip counting newlines.
+        return j
+
     # -- node creation -------------------------------------------------
     def _add(self, tag: str, attrs, text) -> int:
         n = len(self.tag)
         p = self.stack[-1] if self.stack else -1
         if p >= 0:
-            s = self.children.get(p, 0)
-            self.children[p] = s + 1
+            s = self.n_children[p]
+            self.n_children[p] = s + 1
         else:
             s = self.root_children
             self.root_children += 1
-        self.ix.append(n)
+        self.n_children.append(0)
         self.end.append(n + 1)
         self.parent.append(p)
         self.sib.append(s)
@@ -131,7 +134,8 @@ class _TreeBuilder(HTMLParser):
 
     # -- parser callbacks ----------------------------------------------
     def handle_starttag(self, tag, attrs):
-        while self.stack and tag in CLOSED_BY.get(self._current(), ()):
+        stack = self.stack
+        while stack and tag in CLOSED_BY.get(self.tag[stack[-1]], ()):
             self._pop()
         amap: dict[str, str] = {}
         for k, v in attrs:
@@ -194,7 +198,7 @@ def parse_nodes(html: str | None) -> list[dict]:
     """Nodes of one page as dicts (for inspection and tests)."""
     b = parse_html(html)
     return [
-        {"ix": b.ix[i], "end": b.end[i], "parent": b.parent[i], "sib": b.sib[i], "tag": b.tag[i],
+        {"ix": i, "end": b.end[i], "parent": b.parent[i], "sib": b.sib[i], "tag": b.tag[i],
          "attrs": None if b.attrs[i] is None else dict(b.attrs[i]), "text": b.text[i]}
         for i in range(len(b.tag))
     ]
@@ -207,7 +211,7 @@ def _nodes_array(htmls: list) -> pa.Array:
     offsets = [0]
     for h in htmls:
         b = parse_html(h)
-        ix += b.ix
+        ix.extend(range(len(b.tag)))
         end += b.end
         parent += b.parent
         sib += b.sib
