@@ -58,6 +58,11 @@ _ARROW_NODE = pa.struct([
     pa.field("text", pa.string()),
 ])
 
+# Pages parsed per output batch.  A page becomes hundreds of node structs in
+# Python, so incoming Arrow batches (up to the session's records per batch)
+# are worked through in slices of this many pages to bound worker memory.
+PAGES_PER_CHUNK = 256
+
 VOID = frozenset(
     "area base basefont br col embed frame hr img input isindex keygen link meta param source track wbr".split()
 )
@@ -251,8 +256,10 @@ def parse_page_tree(pages: DataFrame, html_col: str = "html", keep_html: bool =
 
     def run(batches):
         for batch in batches:
-            htmls = batch.column(html_col).to_pylist()
-            cols = [batch.column(n) for n in keep]
-            yield pa.RecordBatch.from_arrays(cols + [_nodes_array(htmls)], names=keep + ["nodes"])
+            for start in range(0, batch.num_rows, PAGES_PER_CHUNK):
+                part = batch.slice(start, PAGES_PER_CHUNK)
+                htmls = part.column(html_col).to_pylist()
+                cols = [part.column(n) for n in keep]
+                yield pa.RecordBatch.from_arrays(cols + [_nodes_array(htmls)], names=keep + ["nodes"])
 
     return pages.mapInArrow(run, out_schema)

@@ -70,3 +70,14 @@ def test_siblings_include_text_nodes():
     a = next(n for n in nodes if n["tag"] == "a")
     before = [n for n in nodes if n["parent"] == a["parent"] and n["sib"] == a["sib"] - 2]
     assert before[0]["text"] == "ZX-1"
+
+
+def test_parse_works_through_large_batches_in_slices(spark):
+    from rollbook.operators import tree as T
+
+    n = T.PAGES_PER_CHUNK * 2 + 3
+    pages = spark.createDataFrame([(i, f"<p>{i}<b>x</b></p>") for i in range(n)], "page_id long, html string")
+    out = T.parse_page_tree(pages.coalesce(1)).select("page_id", "nodes").collect()
+    assert len(out) == n
+    assert all([x.tag for x in r.nodes] == ["p", "#text", "b", "#text"] and r.nodes[1].text == str(r.page_id)
+               for r in out)
