@@ -203,3 +203,37 @@ def test_roll_presence_and_row_widths(spark, folder, parsed):
                 widths.append((pid, k + 1, len(cells) - 4 - n))
     assert bag(jobs.roll_presence(spark, folder).collect()) == bag(presence)
     assert bag(jobs.roll_row_arity_issues(spark, folder).collect()) == bag(widths)
+
+
+def test_spell_link_lookup(spark, folder, parsed):
+    from urllib.parse import parse_qs, urlsplit
+
+    t = pq.read_table(os.path.join(folder, "fetched_pages.parquet"), columns=["page_id", "url", "fetched_at"])
+    latest = {}
+    for pid, url, at in zip(*(t.column(c).to_pylist() for c in ("page_id", "url", "fetched_at"))):
+        if "link.aspx" in url and (url not in latest or (at, pid) > latest[url]):
+            latest[url] = (at, pid)
+    nodes_of = {pid: nodes for pid, _, nodes in parsed}
+    want = []
+    for pid, url, nodes in parsed:
+        table = by_id(nodes, "table", "GridView3")
+        if "jcr.aspx" not in url or table is None:
+            continue
+        for i, r in enumerate(find(below(nodes, table), "tr")):
+            cells = find(below(nodes, r), "td")
+            if len(cells) != 8:
+                continue
+            msr = strip(text(nodes, cells[5]))
+            a = get(find(below(nodes, cells[5]), "a"), 0)
+            href = (a["attrs"] or {}).get("href") if a else None
+            if not msr or href is None or ROOT + href[3:] not in latest:
+                continue
+            target = nodes_of[latest[ROOT + href[3:]][1]]
+            hit = next((x for x in find(target, "a") if msr in text(target, x)), None)
+            if hit is not None:
+                found = (hit["attrs"] or {}).get("href")
+                if found is None:
+                    continue
+                code = parse_qs(urlsplit(found).query).get("workcode", [None])[0]
+                want.append((pid, i + 1, msr, found, code))
+    assert bag(jobs.spell_link_lookup(spark, folder).collect()) == bag(want)
