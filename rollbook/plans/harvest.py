@@ -6,6 +6,12 @@ once), parses the pages once, and computes one compact row per page holding
 everything its sinks need.  That compact result is staged to the run folder
 (a lineage cut on the shared file system) and every sink reads from it, so
 the Python parse runs once per page even when a job feeds three sinks.
+
+Staging also keeps each page's extraction expressions evaluated once.
+Without it the optimizer inlines them into the sinks' filters and row
+generators: household rows straight from the card outcome plan about
+eighteen times the lambda functions of the outcome itself, and run two to
+four times slower.
 """
 
 from __future__ import annotations
@@ -19,7 +25,7 @@ from rollbook.operators import cards as C
 from rollbook.operators import rolls as R
 from rollbook.operators.frontier import ROLL_KEYS, anti_join, first_wins
 from rollbook.operators.pages import distinct_fetches, latest_fetch, pages_of_kind, parse_partitions
-from rollbook.operators.sinks import append_run, new_run_id, stage
+from rollbook.operators.sinks import append_run, new_run_id, sink_name, stage
 from rollbook.operators.tree import parse_page_tree
 from rollbook.sources.ledgers import read_household_ledger, read_pages, read_roll_ledger, read_roll_links
 
@@ -252,14 +258,36 @@ def append_new_rolls(
 # --------------------------------------------------------------------------
 # every page kind at once
 
-def all_items(spark: SparkSession, pages: DataFrame, run_dir: str, latest: bool = False) -> dict[str, DataFrame]:
-    """Items of every fetched page by item type (one parse per page kind)."""
-    cards = stage(spark, card_outcome(parsed_pages(pages, "card", latest)), f"{run_dir}/card_outcome")
-    rolls = stage(spark, roll_outcome(parsed_pages(pages, "roll", latest)), f"{run_dir}/roll_outcome")
-    dirs = stage(spark, directory_outcome(pages, latest), f"{run_dir}/directory_outcome")
-    return {
-        "JobcardItem": household_rows_of(cards).select(*S.HOUSEHOLD_COLUMNS),
-        "MusterItem": roll_rows_of(rolls).select(*S.ROLL_COLUMNS),
-        "BadMusterLinkItem": bad_links_of(rolls).select("url"),
-        "JobCardUrlItem": frontier_from_outcome(dirs).select(*S.FRONTIER_COLUMNS),
-    }
+def all_items(
+    spark: SparkSession, pages: DataFrame, run_dir: str, latest: bool = False,
+    save: tuple[str, ...] | None = None,
+) -> dict[str, DataFrame]:
+    """Items of fetched pages by item type, one parse per page kind.
+
+    Only item types whose sink is in ``save`` (every type when None) are
+    built, so pages whose items are not kept are never parsed.  Each
+    page-kind outcome in use is staged in ``run_dir``: the parse runs once
+    per kind even for a streaming micro-batch feeding several sinks, and the
+    item frames read compact rows, so the optimizer never inlines the
+    extraction expressions into their filters and row generators.
+    """
+    def keep(type_name: str) -> bool:
+        return save is None or sink_name(type_name) in save
+
+    def outcome(df: DataFrame, name: str) -> DataFrame:
+        return stage(spark, df, f"{run_dir}/{name}")
+
+    items: dict[str, DataFrame] = {}
+    if keep("JobcardItem"):
+        cards = outcome(card_outcome(parsed_pages(pages, "card", latest)), "card_outcome")
+        items["JobcardItem"] = household_rows_of(cards).select(*S.HOUSEHOLD_COLUMNS)
+    if keep("MusterItem") or keep("BadMusterLinkItem"):
+        rolls = outcome(roll_outcome(parsed_pages(pages, "roll", latest)), "roll_outcome")
+        if keep("MusterItem"):
+            items["MusterItem"] = roll_rows_of(rolls).select(*S.ROLL_COLUMNS)
+        if keep("BadMusterLinkItem"):
+            items["BadMusterLinkItem"] = bad_links_of(rolls).select("url")
+    if keep("JobCardUrlItem"):
+        dirs = outcome(directory_outcome(pages, latest), "directory_outcome")
+        items["JobCardUrlItem"] = frontier_from_outcome(dirs).select(*S.FRONTIER_COLUMNS)
+    return items

@@ -22,7 +22,7 @@ from rollbook.operators import frontier as FR
 from rollbook.operators import pages as P
 from rollbook.operators import rolls as R
 from rollbook.operators.retry import new_failures, retry_triage as triage_op
-from rollbook.operators.sinks import append_run, route_items as route_op
+from rollbook.operators.sinks import SAVED_SINKS, append_run, route_items as route_op
 from rollbook.operators.tree import parse_page_tree as parse_tree
 from rollbook.plans import harvest as H
 from rollbook.plans import worklists as W
@@ -402,5 +402,5 @@ def append_new_rolls(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_items(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "route_items")
-    items = H.all_items(spark, _pages(spark, folder), run)
+    items = H.all_items(spark, _pages(spark, folder), run, save=SAVED_SINKS)
     return route_op(spark, items, f"{run}/sinks")
