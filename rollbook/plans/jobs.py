@@ -32,6 +32,7 @@ from rollbook.sources import ledgers as L
 
 
 def table(folder: str, name: str) -> str:
+    """Path of ledger ``name`` in a harvest folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -63,22 +64,27 @@ def _councils(spark, folder):
 # readers
 
 def read_card_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    """The card frontier as stored: repeats and null card numbers kept."""
     return _frontier(spark, folder)
 
 
 def read_roll_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The roll-link ledger bound by position to its five columns."""
     return _links(spark, folder)
 
 
 def read_council_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Councils in scope, header line dropped; fails when the list is missing or empty."""
     return _councils(spark, folder)
 
 
 def read_household_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Household ledger keys and names, read by column name, restart header rows dropped."""
     return _households(spark, folder).select("panchayat_code", "job_card_number", "person_id", "applicant_name")
 
 
 def read_roll_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Roll ledger keys and presence, read by column name, restart header rows dropped."""
     return _rolls(spark, folder).select("msr_no", "work_code", "panchayat_name", "present")
 
 
@@ -98,11 +104,13 @@ def read_or_empty(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_repeated_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Household rows left after dropping header lines written at restarts (nulls kept)."""
     raw = L.read_ledger(spark, table(folder, "household_ledger"), S.HOUSEHOLD_SCHEMA, header=True)
     return L.drop_repeated_headers(raw, "job_card_number").select("panchayat_code", "job_card_number")
 
 
 def household_ledger_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct household rows with their number of copies (cards scraped more than once)."""
     d = FR.distinct_with_copies(_households(spark, folder))
     return d.select("panchayat_code", "job_card_number", "person_id", "applicant_name", "n_copies")
 
@@ -111,43 +119,53 @@ def household_ledger_distinct(spark: SparkSession, folder: str) -> DataFrame:
 # frontier algebra and progress
 
 def pending_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Phase-one work list: frontier rows whose card the household ledger does not hold."""
     return FR.pending_cards(_frontier(spark, folder), _households(spark, folder)).select("job_card", "url")
 
 
 def scraped_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Frontier rows whose card the household ledger already holds."""
     return FR.scraped_cards(_frontier(spark, folder), _households(spark, folder)).select("job_card", "url")
 
 
 def pending_rolls(spark: SparkSession, folder: str) -> DataFrame:
+    """Phase-two work list: roll links whose (msr_no, work_code) has no ledger row, null equal to null."""
     return FR.pending_rolls(_links(spark, folder), _rolls(spark, folder)).select("msr_no", "muster_url", "work_code")
 
 
 def council_card_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct card numbers per council code of the frontier."""
     return FR.council_card_counts(_frontier(spark, folder))
 
 
 def council_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every council in scope with its distinct frontier cards, 0 when phase one missed it."""
     return FR.council_coverage(_councils(spark, folder), _frontier(spark, folder)).select("panchayat_code", "n_cards")
 
 
 def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Councils in scope without a single frontier card: phase one must be rerun for them."""
     return FR.coverage_gaps(_councils(spark, folder), _frontier(spark, folder))
 
 
 def card_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row phase-one summary: frontier rows, scraped, pending, percent and message."""
     return FR.card_progress(_frontier(spark, folder), _households(spark, folder))
 
 
 def roll_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row phase-two summary: roll links, scraped, pending, percent and message."""
     return FR.roll_progress(_links(spark, folder), _rolls(spark, folder))
 
 
 def progress_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The three-block progress report (councils, cards, rolls) in fixed order."""
     return report_op(_councils(spark, folder), _frontier(spark, folder), _households(spark, folder),
                      _links(spark, folder), _rolls(spark, folder))
 
 
 def format_percent(spark: SparkSession, folder: str) -> DataFrame:
+    """Per council code: frontier rows, scraped rows and the percent as the report prints it."""
     return FR.council_pct_text(_frontier(spark, folder), _households(spark, folder))
 
 
@@ -163,30 +181,36 @@ def roll_ledger_distinct(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_wins_roll_links(spark: SparkSession, folder: str) -> DataFrame:
+    """One whole roll-link row per (msr_no, work_code) with the number of rows seen."""
     fw = FR.first_wins(_links(spark, folder), FR.ROLL_KEYS, count_as="n_seen")
     return fw.select("msr_no", "work_code", "muster_url", "job_card", "n_seen")
 
 
 def distinct_roll_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (msr_no, work_code) pairs already in the roll ledger."""
     return FR.distinct_roll_pairs(_rolls(spark, folder))
 
 
 def roll_link_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per roll and card: one card page URL that led to the roll and the link count."""
     return FR.roll_link_provenance(_links(spark, folder))
 
 
 def cards_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Next phase-one fetch list: pending card URLs neither given up nor already fetched."""
     attempts = L.read_attempts(spark, table(folder, "fetch_attempts"))
     return W.cards_to_refetch(_frontier(spark, folder), _households(spark, folder), attempts)
 
 
 def rolls_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Next phase-two fetch list: pending roll URLs neither quarantined nor given up."""
     bad = L.read_bad_roll_links(spark, table(folder, "bad_roll_links"))
     failed = L.read_failed_fetches(spark, table(folder, "failed_fetches"))
     return W.rolls_to_refetch(_links(spark, folder), _rolls(spark, folder), bad, failed)
 
 
 def retry_triage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fetched URL: attempts, failures, last failure reason and ok / retry / gave_up."""
     return triage_op(L.read_attempts(spark, table(folder, "fetch_attempts")))
 
 
@@ -202,16 +226,19 @@ def failure_ledger(spark: SparkSession, folder: str) -> DataFrame:
 # scalar functions over ledgers
 
 def url_param_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Council code of each frontier URL by plain text splitting, as the coverage check reads it."""
     f = _frontier(spark, folder)
     return f.select("job_card", "url", split_param("url", "panchayat_code").alias("panchayat_code"))
 
 
 def normalize_url_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Frontier URLs with encoded spaces made spaces and surrounding white space removed."""
     f = _frontier(spark, folder)
     return f.select("url", normalize_url("url").alias("norm_url"))
 
 
 def build_card_url(spark: SparkSession, folder: str) -> DataFrame:
+    """Card page URL for each frontier card with a council code, for the fixed financial year."""
     f = _frontier(spark, folder).withColumn("pc", split_param("url", "panchayat_code"))
     f = f.where(F.col("job_card").isNotNull() & F.col("pc").isNotNull())
     return f.select("job_card", card_url(F.col("job_card"), F.col("pc")).alias("card_url"))
@@ -239,14 +266,17 @@ def ascii_fold_text(spark: SparkSession, folder: str) -> DataFrame:
 # pages
 
 def latest_page_per_url(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fetched URL: the latest fetch and how many distinct fetches it had."""
     return P.latest_page_per_url(_pages(spark, folder))
 
 
 def page_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Start tags per fetch and tag name, counted in the raw HTML (a parse-independent check)."""
     return P.page_tag_counts(_pages(spark, folder))
 
 
 def url_param_first(spark: SparkSession, folder: str) -> DataFrame:
+    """First non-blank decoded value of each harvest URL parameter, per fetch."""
     return P.url_params_long(_pages(spark, folder))
 
 
@@ -264,28 +294,34 @@ def _parsed(spark, folder, kind, latest=False):
 
 
 def directory_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Card rows of every directory page: position, card number and font colour."""
     return C.directory_cards(_parsed(spark, folder, "directory")).select("page_id", "pos", "job_card", "color")
 
 
 def card_state_by_colour(spark: SparkSession, folder: str) -> DataFrame:
+    """Directory card rows whose colour marks an active or inactive card, with the state."""
     cards = C.directory_cards(_parsed(spark, folder, "directory"))
     return C.card_state_by_colour(cards).select("page_id", "pos", "job_card", "card_state")
 
 
 def card_household_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Household-level fields of every card page by their fixed row and cell positions."""
     hh = C.household_fields(_parsed(spark, folder, "card"))
     return hh.select("page_id", *[n for _, n in C.HOUSEHOLD_ROW_FIELDS], "family_id", "sc_st_category")
 
 
 def card_persons(spark: SparkSession, folder: str) -> DataFrame:
+    """Person rows of every card page; a household without persons gives one null row."""
     return C.card_persons(_parsed(spark, folder, "card")).select("page_id", "pos", *S.PERSON_FIELDS)
 
 
 def work_spell_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Roll numbers and resolved links of every card page's work-spell table."""
     return C.work_spell_links(_parsed(spark, folder, "card")).select("page_id", "pos", "msr_no", "link")
 
 
 def spell_link_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per work spell: the first anchor of its fetched target page that holds the roll number."""
     pages = _pages(spark, folder)
     spells = H.spell_rows(H.parsed_pages(pages, "card", latest=False))
     hits = H.spell_lookup(spells, H.target_anchors(pages))
@@ -313,6 +349,7 @@ def quarantine_roll_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def roll_page_header(spark: SparkSession, folder: str) -> DataFrame:
+    """The six roll-level values of every roll page, from their named spans."""
     return R.roll_page_header(_parsed(spark, folder, "roll")).select("page_id", *S.ROLL_PAGE_FIELDS)
 
 
@@ -321,22 +358,27 @@ def _tabled(spark, folder):
 
 
 def roll_day_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Day columns of every roll table: header cells whose text is an integer."""
     return R.roll_day_headers(_tabled(spark, folder)).select("page_id", "pos", "label")
 
 
 def integer_header_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Every header cell of every roll table with its integer test."""
     return R.table_th_texts(_parsed(spark, folder, "roll"))
 
 
 def roll_presence(spark: SparkSession, folder: str) -> DataFrame:
+    """Present day positions of every worker row, ';'-joined."""
     return R.roll_presence(_tabled(spark, folder))
 
 
 def roll_row_arity_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Worker rows of valid roll pages whose trailing cell count is not 13."""
     return R.roll_row_arity(_tabled(spark, folder).where("valid"))
 
 
 def roll_header_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Header drift of valid roll pages against the expected headers, one row per issue."""
     return R.roll_header_drift(_tabled(spark, folder))
 
 
@@ -346,6 +388,7 @@ def roll_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def roll_placeholder_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Placeholder ledger rows of valid roll pages that have no worker table."""
     t = _tabled(spark, folder).where(F.col("valid") & ~F.col("has_table"))
     rows = R.roll_rows(t)
     return rows.select("page_id", "panchayat_name", "job_card_number", "msr_no", "work_code")
@@ -355,7 +398,8 @@ def page_kind_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Fetches, URLs and valid roll fetches per page kind."""
     pages = _pages(spark, folder).select("page_id", "url", "html")
     kinds = pages.select("page_id", "url", P.page_kind("url").alias("kind"))
-    counts = kinds.groupBy("kind").agg(F.count_distinct("page_id").alias("n_pages"), F.count_distinct("url").alias("n_urls"))
+    counts = kinds.groupBy("kind").agg(
+        F.count_distinct("page_id").alias("n_pages"), F.count_distinct("url").alias("n_urls"))
     rolls = P.pages_of_kind(pages, "roll")
     rolls = P.distinct_fetches(rolls, P.parse_partitions(rolls))
     valid = R.with_validity(parse_tree(rolls)).where("valid").agg(F.count_distinct("page_id").alias("v"))
@@ -367,16 +411,19 @@ def page_kind_counts(spark: SparkSession, folder: str) -> DataFrame:
 # extraction jobs with sinks
 
 def build_card_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the cards listed on directory pages to a new frontier run; return the rows."""
     run = new_run_dir(spark, "build_card_frontier")
     return H.build_card_frontier(spark, _pages(spark, folder), f"{run}/card_frontier", f"{run}/quarantine", run)
 
 
 def extract_households(spark: SparkSession, folder: str) -> DataFrame:
+    """Append household-by-person rows of card pages to a new ledger run; return the rows."""
     run = new_run_dir(spark, "extract_households")
     return H.extract_households(spark, _pages(spark, folder), f"{run}/household_ledger", f"{run}/quarantine", run)
 
 
 def append_new_households(spark: SparkSession, folder: str) -> DataFrame:
+    """Append household rows only for cards the ledger lacks (a rerun appends nothing)."""
     run = new_run_dir(spark, "append_new_households")
     rows = H.append_new_households(spark, _pages(spark, folder), [table(folder, "household_ledger")],
                                    f"{run}/household_ledger", run)
@@ -384,23 +431,27 @@ def append_new_households(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_roll_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Append roll links for pairs not yet in the roll-link ledger, first wins; return them."""
     run = new_run_dir(spark, "extract_roll_links")
     return H.extract_roll_links(spark, _pages(spark, folder), [table(folder, "roll_links")], f"{run}/roll_links", run)
 
 
 def extract_roll_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Append worker rows of valid roll pages; bad URLs and header drift to their own sinks."""
     run = new_run_dir(spark, "extract_roll_rows")
     return H.extract_roll_rows(spark, _pages(spark, folder), f"{run}/roll_ledger", f"{run}/bad_roll_links",
                                f"{run}/quality_issues", run)
 
 
 def append_new_rolls(spark: SparkSession, folder: str) -> DataFrame:
+    """Append roll rows only for (msr_no, work_code) pairs the ledger lacks."""
     run = new_run_dir(spark, "append_new_rolls")
     rows = H.append_new_rolls(spark, _pages(spark, folder), [table(folder, "roll_ledger")], f"{run}/roll_ledger", run)
     return rows.select("msr_no", "work_code", "panchayat_name", "present")
 
 
 def route_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Write household and roll items to one folder per type; return rows held per folder."""
     run = new_run_dir(spark, "route_items")
     items = H.all_items(spark, _pages(spark, folder), run, save=SAVED_SINKS)
     return route_op(spark, items, f"{run}/sinks")
