@@ -46,7 +46,8 @@ def key_set(ledger: DataFrame, keys: list[str], null_safe: bool = False) -> Data
     """
     ks = ledger.select(*_key_columns(keys, null_safe))
     if not null_safe:
-        ks = ks.where(" and ".join(f"`_k_{k}` is not null" for k in keys))
+        for k in keys:
+            ks = ks.where(F.col(f"_k_{k}").isNotNull())
     return ks.distinct()
 
 
