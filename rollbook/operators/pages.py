@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,6 +96,31 @@ def distinct_fetches(pages: DataFrame, partitions: int | None = None) -> DataFra
     return spread(out, "page_id", partitions) if partitions else out
 
 
+def drop_copies_within_partitions(pages: DataFrame, key: str = "page_id") -> DataFrame:
+    """Keep the first row per ``key`` within each partition, with no shuffle.
+
+    A map-side combine for plans where Spark has none, such as the streaming
+    dedupe of fetch copies: behind this step at most one copy per input split
+    reaches the state shuffle, so a fetch logged a huge number of times
+    cannot pile into one task.  Rows only pass through Arrow; nothing is
+    parsed.  The set of keys seen is per task, so memory follows the split.
+    """
+    def run(batches):
+        seen: set = set()
+        for batch in batches:
+            keep = []
+            for i, k in enumerate(batch.column(key).to_pylist()):
+                if k not in seen:
+                    seen.add(k)
+                    keep.append(i)
+            if len(keep) == batch.num_rows:
+                yield batch
+            elif keep:
+                yield batch.take(pa.array(keep, pa.int64()))
+
+    return pages.mapInArrow(run, pages.schema)
+
+
 def latest_fetch(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per URL, the latest fetch (greatest fetched_at, then page_id).
 

@@ -106,3 +106,16 @@ def test_pending_rolls_stream_equals_batch_anti_join(spark, tmp_path):
         SJ.run_pending_rolls(spark, inbox, ledger, sink, ckpt, max_files=1)
     out = SJ.read_stream_output(spark, sink, S.text_schema(["msr_no", "muster_url", "work_code"])).collect()
     assert sorted(tuple(r) for r in out) == [("2", "m3", "W"), ("2", "m3", "W")]
+
+
+def test_copies_combine_within_each_partition(spark):
+    from rollbook.operators.pages import drop_copies_within_partitions
+
+    rows = [(1, "u", "a", T0)] * 5 + [(2, "v", "b", T0), (1, "u", "a", T0)]
+    one = drop_copies_within_partitions(pages_df(spark, rows).coalesce(1))
+    assert sorted(r.page_id for r in one.collect()) == [1, 2]
+    # each partition keeps its own first copy; the later dedupe drops the rest
+    two = drop_copies_within_partitions(pages_df(spark, rows).repartition(2, "url"))
+    assert sorted(r.page_id for r in two.collect()) == [1, 2]
+    spread = drop_copies_within_partitions(pages_df(spark, rows[:5]).repartition(3))
+    assert 1 <= spread.count() <= 3
