@@ -395,16 +395,17 @@ def roll_placeholder_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_kind_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetches, URLs and valid roll fetches per page kind."""
+    """Fetches, URLs and valid roll fetches per page kind (valid is null for other kinds)."""
     pages = _pages(spark, folder).select("page_id", "url", "html")
     kinds = pages.select("page_id", "url", P.page_kind("url").alias("kind"))
-    counts = kinds.groupBy("kind").agg(
-        F.count_distinct("page_id").alias("n_pages"), F.count_distinct("url").alias("n_urls"))
     rolls = P.pages_of_kind(pages, "roll")
-    rolls = P.distinct_fetches(rolls, P.parse_partitions(rolls))
-    valid = R.with_validity(parse_tree(rolls)).where("valid").agg(F.count_distinct("page_id").alias("v"))
-    valid = valid.select(F.lit("roll").alias("kind"), F.col("v").alias("n_valid"))
-    return counts.join(valid, "kind", "left").select("kind", "n_pages", "n_urls", "n_valid")
+    flags = R.with_validity(parse_tree(P.distinct_fetches(rolls, P.parse_partitions(rolls)))).select("page_id", "valid")
+    flagged = kinds.join(flags, "page_id", "left")
+    return flagged.groupBy("kind").agg(
+        F.count_distinct("page_id").alias("n_pages"), F.count_distinct("url").alias("n_urls"),
+        F.when(F.first("kind") == "roll", F.count_distinct(F.when(F.col("valid"), F.col("page_id"))))
+        .alias("n_valid"),
+    )
 
 
 # --------------------------------------------------------------------------
