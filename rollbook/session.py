@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,11 +15,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs keep stream checkpoints, lineage cuts and run folders below it, so an
-    executor or driver restart finds them on the shared file system.
+    executor or driver restart finds them on the shared file system. A local session
+    without the setting gets a temporary folder; on a cluster it is an error.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
-        raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at a shared folder")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="rollbook-")
+        spark.conf.set(CHECKPOINT_KEY, root)
     return root.rstrip("/")
 
 
