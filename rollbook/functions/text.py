@@ -60,7 +60,7 @@ LATIN_EXTRA = {
     "Ł": "L", "ı": "i", "ħ": "h", "Ħ": "H", "ŧ": "t", "Ŧ": "T", "ŋ": "ng",
     "Ŋ": "NG", "ĸ": "q", "ſ": "s",
     " ": " ", "‘": "'", "’": "'", "“": '"', "”": '"',
-    "–": "-", "—": "--", "…": "...", "×": "x",
+    "–": "-", "—": "--", "…": "...", "×": "x", "°": "deg", "€": "EUR", "₹": "Rs",
 }
 
 # Romanisation of the Devanagari block U+0900-U+097F, in code point order;
@@ -115,8 +115,9 @@ def ascii_fold(c: Column | str) -> Column:
 
     Plain ASCII text (most rows) takes one ``translate``; only rows that still
     hold non-ASCII characters take the per-character lookup, which is a
-    literal-array index for Devanagari.  Characters outside these tables are
-    kept unchanged.
+    literal-array index for Devanagari.  Of characters outside these tables,
+    combining marks and joiners are dropped, blanks of any kind become a space,
+    and any other run of them becomes one '?', so that a loss stays visible.
     """
     dev = F.array(*[F.lit(s) for s in DEVANAGARI])
     multi = F.create_map(*[F.lit(x) for kv in _MULTI.items() for x in kv])
@@ -128,6 +129,8 @@ def ascii_fold(c: Column | str) -> Column:
 
     def fold(t: Column) -> Column:
         slow = F.array_join(F.transform(F.split(t, ""), one), "")
+        slow = F.regexp_replace(F.regexp_replace(slow, r"[^\P{M}\x00-\x7F]|\p{Cf}", ""), r"[^\P{Z}\x00-\x7F]", " ")
+        slow = F.regexp_replace(slow, r"[^\x00-\x7F]+", "?")
         return F.when(t.rlike(r"[^\x00-\x7F]"), slow).otherwise(t)
 
     return let(F.translate(_col(c), _FROM, _TO), fold)

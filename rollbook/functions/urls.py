@@ -38,16 +38,13 @@ def url_param_split(c: Column | str, name: str) -> Column:
 
 
 def _query(u: Column) -> Column:
-    """Query part: after the first '?', before any '#'."""
-    return let(u, lambda v: F.when(
-        F.instr(v, "?") > 0,
-        F.split_part(F.split_part(v, F.lit("?"), F.lit(2)), F.lit("#"), F.lit(1)),
-    ))
+    """Query part: after the first '?' (later ones belong to values), before any '#'."""
+    return F.regexp_extract(u, r"(?s)^[^?#]*\?([^#]*)", 1)
 
 
 def _decode(v: Column) -> Column:
-    """'+' as space and %xx as UTF-8; a malformed escape keeps the raw text."""
-    return let(v, lambda x: F.coalesce(F.try_url_decode(x), F.replace(x, F.lit("+"), F.lit(" "))))
+    """'+' as space and %xx as UTF-8; a '%' that starts no valid escape stays as it is."""
+    return F.url_decode(F.regexp_replace(v, "%(?![0-9A-Fa-f]{2})", "%25"))
 
 
 def url_param(c: Column | str, name: str) -> Column:

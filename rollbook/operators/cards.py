@@ -132,8 +132,8 @@ def household_fields(parsed: DataFrame, clean=py_strip) -> DataFrame:
 def person_rows(clean=py_strip) -> Column:
     """Array of person structs of the household table's first nested table.
 
-    At most one nested table means the household has no persons: the array
-    is empty.  Otherwise the direct ``tr`` children of the first nested table
+    At most one nested table means the household lists no persons: the result
+    is null.  Otherwise the direct ``tr`` children of the first nested table
     without the first two and the last one, each giving cells 1 to 5.
     """
     t2 = F.get(_tables(), 1)
@@ -150,15 +150,19 @@ def person_rows(clean=py_strip) -> Column:
 
     def from_nested(nested: Column) -> Column:
         trs = F.filter(D.children(_N(), F.get(nested, 0)), lambda n: n["tag"] == "tr")
-        return F.when(F.size(nested) > 1, D.let(trs, from_trs)).otherwise(F.array())
+        return F.when(F.size(nested) > 1, D.let(trs, from_trs))
 
     return D.let(D.find_all(D.descendants(_N(), t2), "table"), from_nested)
 
 
 def card_persons(parsed: DataFrame) -> DataFrame:
-    """One row per person of each card page; a household without persons gives one null row."""
+    """One row per person of each card page; a household without a person table gives one null row.
+
+    A person table without a row between its head and its last line gives no row.
+    """
     keep = [c for c in parsed.columns if c != "nodes"]
-    return parsed.select(*keep, F.inline_outer(person_rows()))
+    nobody = F.struct(F.lit(None).cast("int").alias("pos"), *[F.lit(None).cast("string").alias(f) for f in S.PERSON_FIELDS])
+    return parsed.select(*keep, F.inline(F.coalesce(person_rows(), F.array(nobody))))
 
 
 def card_page_issue() -> Column:

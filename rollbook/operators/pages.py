@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +31,10 @@ def page_kind(url: Column | str = "url") -> Column:
     return expr.otherwise(F.lit("other"))
 
 
-def pages_of_kind(pages: DataFrame, kind: str) -> DataFrame:
-    """Pages of one kind (the URL test is pushed into the Parquet scan)."""
-    return pages.where(F.col("url").contains(KIND_MARK[kind]))
+def pages_of_kind(pages: DataFrame, *kinds: str) -> DataFrame:
+    """Pages of the given kinds (the URL test is pushed into the Parquet scan)."""
+    tests = [F.col("url").contains(KIND_MARK[kind]) for kind in kinds]
+    return pages.where(reduce(or_, tests))
 
 
 # Stored input per parse task.  The parse runs Python over every page at a

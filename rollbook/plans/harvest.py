@@ -23,11 +23,13 @@ from rollbook import schemas as S
 from rollbook.functions.urls import normalize_url, resolve_url, url_param
 from rollbook.operators import cards as C
 from rollbook.operators import rolls as R
-from rollbook.operators.frontier import ROLL_KEYS, anti_join, first_wins
+from rollbook.operators.frontier import ROLL_KEYS, anti_join, first_wins, pending_cards, pending_rolls
 from rollbook.operators.pages import distinct_fetches, latest_fetch, pages_of_kind, parse_partitions
 from rollbook.operators.sinks import append_run, new_run_id, sink_name, stage
 from rollbook.operators.tree import parse_page_tree
-from rollbook.sources.ledgers import read_household_ledger, read_pages, read_roll_ledger, read_roll_links
+from rollbook.plans.worklists import latest_of
+from rollbook.sources.ledgers import (
+    read_card_frontier, read_household_ledger, read_pages, read_roll_ledger, read_roll_links)
 
 PAGE_COLUMNS = ["page_id", "url", "fetched_at", "html"]
 
@@ -106,7 +108,7 @@ def card_outcome(parsed_cards: DataFrame) -> DataFrame:
     fields = {f: F.col(f) for f in S.HOUSEHOLD_FIELDS if f not in ("panchayat_code", "village_name")}
     fields["panchayat_code"] = code
     fields["village_name"] = F.lit("")
-    rows = F.when(F.size(persons) == 0, F.array(F.struct(
+    rows = F.when(persons.isNull(), F.array(F.struct(
         *[fields[f].alias(f) for f in S.HOUSEHOLD_FIELDS],
         *[F.lit(None).cast("string").alias(f) for f in S.PERSON_FIELDS],
     ))).otherwise(F.transform(persons, lambda p: F.struct(
@@ -255,6 +257,53 @@ def append_new_rolls(
     return append_run(spark, anti_join(rows, held, ROLL_KEYS, null_safe=True), ledger_dir)
 
 
+def run_roll_phase(
+    spark: SparkSession, pages: DataFrame, links: DataFrame, held: DataFrame,
+    ledger_dir: str, bad_links_dir: str, issues_dir: str, run_dir: str,
+) -> DataFrame:
+    """One run of phase two: only pages of pending rolls are parsed, and their new rows appended.
+
+    ``held`` is the roll ledger so far.  Invalid pages go to the bad-link ledger, header drift to the issues.
+    """
+    rid = new_run_id()
+    wanted = pending_rolls(links, held).select(F.col("muster_url").alias("url"))
+    outcome = stage(spark, roll_outcome(parse(latest_of(pages, wanted))), f"{run_dir}/roll_outcome")
+    append_run(spark, bad_links_of(outcome).select("url"), bad_links_dir, rid)
+    append_run(spark, issues_of(outcome), issues_dir, rid)
+    rows = roll_rows_of(outcome).select(*S.ROLL_COLUMNS)
+    return append_run(spark, anti_join(rows, held, ROLL_KEYS, null_safe=True), ledger_dir, rid)
+
+
+def start_card_run(
+    spark: SparkSession, pages: DataFrame, frontier_paths: list[str], frontier_dir: str, households: DataFrame, run_dir: str,
+) -> DataFrame:
+    """Work list (job_card, url) of phase one: all cards of a frontier built now, or those still pending.
+
+    A frontier with rows in ``frontier_paths`` or ``frontier_dir`` is left as it is; without one the directory
+    pages are read and the frontier is written to ``frontier_dir``.
+    """
+    frontier = read_card_frontier(spark, [*frontier_paths, frontier_dir])
+    if frontier.isEmpty():
+        return build_card_frontier(spark, pages, frontier_dir, f"{run_dir}/quarantine", run_dir).select("job_card", "url")
+    return pending_cards(frontier, households).select("job_card", "url")
+
+
+def recheck_bad_links(
+    spark: SparkSession, bad_links: DataFrame, rechecks: DataFrame, ledger_dir: str, run_dir: str,
+) -> DataFrame:
+    """Quarantined URLs whose latest fetch is valid: url, page_id, fetched_at.
+
+    The bad-link ledger without them is written to ``ledger_dir``.
+    """
+    flagged = R.with_validity(parse(latest_of(rechecks, bad_links)))
+    released = stage(spark, flagged.where("valid").select(normalize_url("url").alias("url"), "page_id", "fetched_at"),
+                     f"{run_dir}/released")
+    kept = anti_join(bad_links.select("url", normalize_url("url").alias("norm")),
+                     released.select(F.col("url").alias("norm")), ["norm"])
+    append_run(spark, kept.select("url"), ledger_dir)
+    return released
+
+
 # --------------------------------------------------------------------------
 # every page kind at once
 

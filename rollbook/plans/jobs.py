@@ -181,9 +181,12 @@ def roll_ledger_distinct(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_wins_roll_links(spark: SparkSession, folder: str) -> DataFrame:
-    """One whole roll-link row per (msr_no, work_code) with the number of rows seen."""
-    fw = FR.first_wins(_links(spark, folder), FR.ROLL_KEYS, count_as="n_seen")
-    return fw.select("msr_no", "work_code", "muster_url", "job_card", "n_seen")
+    """The roll link written first per (msr_no, work_code), with the number of lines that named the pair."""
+    log = L.read_roll_link_log(spark, table(folder, "roll_link_log"))
+    return log.groupBy(*FR.ROLL_KEYS).agg(
+        F.min_by(F.struct("muster_url", "job_card"), F.struct("written_at", "link_id")).alias("first"),
+        F.count_distinct("link_id").alias("n_seen"),
+    ).select(*FR.ROLL_KEYS, "first.muster_url", "first.job_card", "n_seen")
 
 
 def distinct_roll_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,6 +212,20 @@ def rolls_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
     return W.rolls_to_refetch(_links(spark, folder), _rolls(spark, folder), bad, failed)
 
 
+def backlog_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each pending card or roll URL is still pending."""
+    return W.backlog_reasons(
+        _frontier(spark, folder), _households(spark, folder), _links(spark, folder), _rolls(spark, folder),
+        L.read_bad_roll_links(spark, table(folder, "bad_roll_links")),
+        L.read_failed_fetches(spark, table(folder, "failed_fetches")),
+        L.read_attempts(spark, table(folder, "fetch_attempts")), _pages(spark, folder))
+
+
+def household_work_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons, rolls, days worked and cash payments of every scraped household."""
+    return W.household_work_record(_households(spark, folder), _rolls(spark, folder))
+
+
 def retry_triage(spark: SparkSession, folder: str) -> DataFrame:
     """Per fetched URL: attempts, failures, last failure reason and ok / retry / gave_up."""
     return triage_op(L.read_attempts(spark, table(folder, "fetch_attempts")))
@@ -251,13 +268,12 @@ def strip_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ascii_fold_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Folded names of both ledgers: which ledger, the raw text and its ASCII form."""
-    hh = _households(spark, folder)
-    rl = _rolls(spark, folder)
-    texts = hh.select(F.lit("household_ledger").alias("source"), F.col("applicant_name").alias("text")).unionByName(
-        hh.select(F.lit("household_ledger").alias("source"), F.col("head_of_hh_name").alias("text"))).unionByName(
-        rl.select(F.lit("roll_ledger").alias("source"), F.col("job_card_number").alias("text"))).unionByName(
-        rl.select(F.lit("roll_ledger").alias("source"), F.col("work_name").alias("text")))
+    """Every text cell of both ledgers: which ledger, the raw text and its ASCII form."""
+    def texts_of(ledger: str, rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(ledger).alias("source"), F.explode(F.array(*rows.columns)).alias("text"))
+
+    texts = texts_of("household_ledger", _households(spark, folder)).unionByName(
+        texts_of("roll_ledger", _rolls(spark, folder)))
     return texts.select("source", "text", clean_text("text").alias("folded"),
                         F.col("text").rlike(r"[^\x00-\x7F]").alias("had_non_ascii"))
 
@@ -417,6 +433,31 @@ def build_card_frontier(spark: SparkSession, folder: str) -> DataFrame:
     return H.build_card_frontier(spark, _pages(spark, folder), f"{run}/card_frontier", f"{run}/quarantine", run)
 
 
+def start_card_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Work lists of two starts of phase one: the first without a frontier, and a restart on the stored one."""
+    run = new_run_dir(spark, "start_card_run")
+    pages, households = _pages(spark, folder), _households(spark, folder)
+    first = H.start_card_run(spark, pages, [], f"{run}/card_frontier", households, run)
+    restart = H.start_card_run(
+        spark, pages, [table(folder, "card_frontier")], f"{run}/unused_frontier", households, run)
+    return first.select(F.lit("first").alias("start"), "job_card", "url").unionByName(
+        restart.select(F.lit("restart").alias("start"), "job_card", "url"))
+
+
+def run_roll_phase(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the fetched pages of pending rolls and append their worker rows; return them."""
+    run = new_run_dir(spark, "run_roll_phase")
+    return H.run_roll_phase(spark, _pages(spark, folder), _links(spark, folder), _rolls(spark, folder),
+                            f"{run}/roll_ledger", f"{run}/bad_roll_links", f"{run}/quality_issues", run)
+
+
+def bad_link_recheck(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined roll URLs whose latest later fetch is valid, released from a new copy of the ledger."""
+    run = new_run_dir(spark, "bad_link_recheck")
+    return H.recheck_bad_links(spark, L.read_bad_roll_links(spark, table(folder, "bad_roll_links")),
+                               L.read_pages(spark, table(folder, "roll_rechecks")), f"{run}/bad_roll_links", run)
+
+
 def extract_households(spark: SparkSession, folder: str) -> DataFrame:
     """Append household-by-person rows of card pages to a new ledger run; return the rows."""
     run = new_run_dir(spark, "extract_households")

@@ -45,6 +45,8 @@ JOB_SQL = {
     "council_roll_progress": "roll_progress_per_council",
     "roll_ledger_distinct": "roll_distinct_rows",
     "url_param_first": "first_url_parameter_values",
+    "first_wins_roll_links": "first_written_roll_links",
+    "household_work_record": "work_per_household",
     "read_or_empty": "quarantine_and_failure_rows",
 }
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import py_strip
 from rollbook.functions.urls import normalize_url
-from rollbook.operators.frontier import anti_join, pending_cards, pending_rolls
+from rollbook.operators.frontier import anti_join, flag_join, pending_cards, pending_rolls
 from rollbook.operators.retry import retry_triage
 
 
@@ -30,3 +31,63 @@ def rolls_to_refetch(links: DataFrame, rolls: DataFrame, bad_links: DataFrame, f
     blocked = bad_links.select(normalize_url("url").alias("norm")).unionByName(
         failed.select(normalize_url("url").alias("norm")))
     return anti_join(pend, blocked, ["norm"]).select("muster_url").distinct()
+
+
+def latest_of(pages: DataFrame, urls: DataFrame) -> DataFrame:
+    """The latest fetch of every listed URL, whole, once each.
+
+    URLs compare in normalised form.  The choice reads only ids, URLs and
+    times; pages that nobody asked for never reach a parser.
+    """
+    wanted = urls.select(normalize_url("url").alias("norm")).distinct()
+    chosen = (
+        pages.select("page_id", "fetched_at", normalize_url("url").alias("norm")).join(wanted, "norm", "left_semi")
+        .groupBy("norm").agg(F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id"))
+        .select("page_id")
+    )
+    return pages.join(chosen, "page_id", "left_semi").dropDuplicates(["page_id"])
+
+
+def backlog_reasons(
+    frontier: DataFrame, households: DataFrame, links: DataFrame, rolls: DataFrame,
+    bad_links: DataFrame, failed: DataFrame, attempts: DataFrame, pages: DataFrame,
+) -> DataFrame:
+    """Per phase and pending URL: how many work-list rows have it and the first reason that holds it back."""
+    cards = pending_cards(frontier, households).select(F.lit("cards").alias("phase"), normalize_url("url").alias("url"))
+    pending = cards.unionByName(pending_rolls(links, rolls).select(
+        F.lit("rolls").alias("phase"), normalize_url("muster_url").alias("url")))
+    out = pending.groupBy("phase", "url").agg(F.count(F.lit(1)).alias("n_links"))
+    gave_up = retry_triage(attempts).where(F.col("decision") == "gave_up").select("url")
+    causes = [
+        ("bad_page", bad_links), ("fetched", pages), ("gave_up", failed.select("url").unionByName(gave_up)),
+        ("lost", attempts.where("status = 200")), ("failing", attempts),
+    ]
+    reason = F.lit("untried")
+    for name, ledger in causes:
+        out = flag_join(out, ledger.select(normalize_url("url").alias("url")), ["url"], flag=name)
+    for name, _ in reversed(causes):
+        reason = F.when(F.col(name), F.lit(name)).otherwise(reason)
+    return out.select("phase", "url", reason.alias("reason"), "n_links")
+
+
+def _amount(text: str) -> F.Column:
+    """A plain number with up to two decimals; any other text counts as nothing."""
+    stripped = py_strip(text)
+    return F.when(stripped.rlike(r"^[0-9]+(\.[0-9]{1,2})?\z"), stripped.try_cast("decimal(38,2)"))
+
+
+def household_work_record(households: DataFrame, rolls: DataFrame) -> DataFrame:
+    """Per job card of the household ledger: persons, rolls, days worked and cash paid.
+
+    The roll ledger keeps the card number in ``worker_name``.  Rows that a
+    repeated scrape wrote again count once.
+    """
+    cards = households.groupBy("job_card_number").agg(F.count_distinct("person_id").alias("n_persons"))
+    work = rolls.distinct().groupBy(F.col("worker_name").alias("job_card_number")).agg(
+        F.count_distinct(F.struct("msr_no", "work_code")).alias("n_rolls"),
+        F.sum(_amount("days_worked")).alias("days_worked"), F.sum(_amount("total_cash_payments")).alias("total_cash"),
+    )
+    zero = F.lit(0).cast("decimal(38,2)")
+    return cards.join(work, "job_card_number", "left").select(
+        "job_card_number", "n_persons", F.coalesce("n_rolls", F.lit(0).cast("long")).alias("n_rolls"),
+        *[F.coalesce(F.col(c).cast("decimal(38,2)"), zero).alias(c) for c in ("days_worked", "total_cash")])

@@ -51,6 +51,12 @@ PAGES_SCHEMA = T.StructType([
     T.StructField("fetched_at", T.TimestampType(), True),
 ])
 
+ROLL_LINK_LOG_SCHEMA = T.StructType([
+    T.StructField("link_id", T.LongType(), True),
+    T.StructField("written_at", T.TimestampType(), True),
+    *[T.StructField(name, T.StringType(), True) for name in ("job_card", "url", "msr_no", "muster_url", "work_code")],
+])
+
 ATTEMPTS_SCHEMA = T.StructType([
     T.StructField("url", T.StringType(), True),
     T.StructField("attempt", T.LongType(), True),

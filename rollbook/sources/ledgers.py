@@ -179,3 +179,9 @@ def read_attempts(spark: SparkSession, path: str) -> DataFrame:
     """The fetch log, one row per attempt."""
     cols = [f.name for f in S.ATTEMPTS_SCHEMA.fields]
     return spark.read.parquet(path).select(*cols)
+
+
+def read_roll_link_log(spark: SparkSession, path: str) -> DataFrame:
+    """Roll links as they were met, each line with its id and time."""
+    cols = [f.name for f in S.ROLL_LINK_LOG_SCHEMA.fields]
+    return spark.read.parquet(path).select(*cols)
