@@ -132,7 +132,7 @@ class WordBpe:
         self.around_special = re.compile(f"({'|'.join(map(re.escape, self.special)) or '(?!)'})")
         self.normalise, self.split = source.normalizer.normalize_str, source.pre_tokenizer.pre_tokenize_str
         self.byte_character = dict(enumerate(byte_characters()))
-        self.chunks = WordTable(self._encode_chunks, 250_000)
+        self.chunks = WordTable(self._encode_chunks, 200_000)
 
     def _words(self, chunk: str) -> list[str]:
         """Words in the vocabulary's spelling; of a special token, the token itself."""

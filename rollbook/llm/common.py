@@ -45,7 +45,7 @@ class WordTable(dict):
     def __missing__(self, word):
         return self.fresh[word]
 
-    def of_texts(self, split_texts: Iterable[list], group_words: int = 500_000) -> Iterator[list]:
+    def of_texts(self, split_texts: Iterable[list], group_words: int = 250_000) -> Iterator[list]:
         """The results for each text's words, in order; ``split_texts`` yields the words of each text."""
         group: list[list] = []
         size = 0

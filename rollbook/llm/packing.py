@@ -46,7 +46,7 @@ def _encoder(tokenizer_file: str) -> WordTable:
         ids = encoding.encode(part, allowed_special="all") if "<|" in part else encoding.encode_ordinary(part)
         return array("I", ids).tobytes()
 
-    return WordTable(lambda parts: map(encode, parts), 600_000)
+    return WordTable(lambda parts: map(encode, parts), 400_000)
 
 
 def token_bytes(texts: Iterable[str], tokenizer_file: str) -> Iterator[bytes]:

@@ -156,7 +156,7 @@ class NgramModel:
             sums = np.add.reduceat(self.log_probabilities(codes | lang << LANG_SHIFT), np.cumsum(sizes) - sizes)
             return sums.tolist()
 
-        return self.tables.setdefault(lang, WordTable(score, 300_000))
+        return self.tables.setdefault(lang, WordTable(score, 80_000))
 
     def log_perplexities(self, texts: list[str], lang: str) -> Iterator[float]:
         """Mean negative log-probability of a symbol of each text; a text without words has none (NaN)."""

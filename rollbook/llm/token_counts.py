@@ -69,7 +69,7 @@ def _counter(pieces: tuple[tuple[str, float], ...]) -> WordTable:
         skip_unknown(len(word))
         return counts[-1]
 
-    return WordTable(lambda words: map(count, words), 600_000)
+    return WordTable(lambda words: map(count, words), 400_000)
 
 
 def text_token_counts(texts: Iterable[str | None], pieces: tuple[tuple[str, float], ...]) -> Iterator[int]:
