@@ -107,30 +107,26 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     The edited text has its last half (rounded down) replaced by as many first characters of the next document by
     id, or all it has; the last document is followed by the first. One row per row of ``docs``: id, ``n_chars``,
     ``edited`` (the edited text), ``fp``, ``edited_fp``, ``next_fp``. Null texts count as empty. Where rows
-    share an id, the next document is the one with the greatest text. A row without id has no next one: its
+    share an id, the next document is the one with the greatest beginning. A row without id has no next one: its
     edited text just ends early and ``next_fp`` is null. Other columns are not read.
+
+    Texts are exchanged once, by id and with their fingerprint; both joins read that exchange.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    prints = stored(
-        with_simhash(docs, "text", "fp").select("id", "fp", F.length("text").alias("n_chars"), F.xxhash64("text").alias("hash")),
-        "fingerprints")
-    wanted = next_ids(prints.select("id")).join(
-        prints.groupBy("id").agg(F.expr("max(n_chars div 2)").alias("half")), "id").select(
+    halves = stored(docs.where("id is not null").groupBy("id").agg(F.expr("max(length(text) div 2)").alias("half")), "halves")
+    wanted = next_ids(halves.select("id")).join(halves, "id").select(
         F.col("next_id").alias("id"), F.col("id").alias("for_id"), "half")
+    prints = with_simhash(docs, "text", "fp")
+    known = prints.where("id is not null")
     # only the beginnings that are needed move to the documents before
     starts = (
-        docs.join(wanted, "id")
-        .select(F.col("for_id").alias("id"), F.expr("left(text, half)").alias("start"), F.xxhash64("text").alias("next_hash"))
-        .groupBy("id").agg(F.max(F.struct("start", "next_hash")).alias("next"))
+        known.join(wanted, "id")
+        .select(F.col("for_id").alias("id"), F.expr("left(text, half)").alias("start"), F.col("fp").alias("next_fp"))
+        .groupBy("id").agg(F.max(F.struct("start", "next_fp")).alias("next"))
     )
-    edited = docs.join(starts, "id", "left").select(
-        "id", F.length("text").alias("n_chars"), F.xxhash64("text").alias("hash"), F.col("next.next_hash"),
+    edited = known.join(starts, "id").unionByName(prints.where("id is null"), allowMissingColumns=True).select(
+        "id", F.length("text").alias("n_chars"), "fp", F.col("next.next_fp"),
         F.expr("concat(left(text, length(text) - length(text) div 2), "
                "coalesce(left(next.start, length(text) div 2), ''))").alias("edited"))
-    by_text = prints.groupBy("hash").agg(F.first("fp").alias("fp"))
-    return (
-        with_simhash(edited, "edited", "edited_fp")
-        .join(by_text, "hash")
-        .join(by_text.select(F.col("hash").alias("next_hash"), F.col("fp").alias("next_fp")), "next_hash", "left")
-        .select(F.col("id").alias(id_col), "n_chars", "edited", "fp", "edited_fp", "next_fp")
-    )
+    return with_simhash(edited, "edited", "edited_fp").select(
+        F.col("id").alias(id_col), "n_chars", "edited", "fp", "edited_fp", "next_fp")

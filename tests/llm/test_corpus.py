@@ -107,8 +107,9 @@ def test_block_tables_find_all_near_fingerprints(spark):
 
 def test_edited_texts_take_the_next_beginning(spark, docs, empty):
     rows = spark.createDataFrame([(5, "abcdef"), (9, None), (7, "XY"), (None, "1234")], "doc_id long, text string")
-    edited = {r["doc_id"]: r["edited"] for r in fingerprints.compare_with_next(rows).collect()}
-    assert edited == {5: "abcXY", 7: "X", 9: "", None: "12"}
+    found = {r["doc_id"]: r for r in fingerprints.compare_with_next(rows).collect()}
+    assert {i: r["edited"] for i, r in found.items()} == {5: "abcXY", 7: "X", 9: "", None: "12"}
+    assert {i: r["next_fp"] for i, r in found.items()} == {5: found[7]["fp"], 7: found[9]["fp"], 9: found[5]["fp"], None: None}
     assert fingerprints.compare_with_next(docs).count() == docs.count()
     assert fingerprints.compare_with_next(empty).count() == 0
 
