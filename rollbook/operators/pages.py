@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.urls import url_param
+from rollbook.operators.tree import first_copies
 
 # URL path markers of the four page kinds of the harvest, in the order they are tested.
 PAGE_KINDS = [
@@ -37,14 +38,6 @@ def pages_of_kind(pages: DataFrame, *kinds: str) -> DataFrame:
     return pages.where(reduce(or_, tests))
 
 
-# Stored input per parse task.  The parse runs Python over every page at a
-# few MB of HTML per second per core; 32 MiB of compressed Parquet is roughly
-# 100-150 MB of HTML, about a minute of work, so a lost task is cheap to redo.
-PARSE_TASK_BYTES = 32 * 1024 * 1024
-# Upper bound on parse tasks, to keep the shuffle in front of the parse sane.
-MAX_PARSE_TASKS = 200_000
-
-
 def session_parallelism(spark: SparkSession) -> int:
     """The session's shuffle partitions (the cluster's own sizing), else its default parallelism."""
     conf = spark.conf.get("spark.sql.shuffle.partitions", None)
@@ -54,102 +47,44 @@ def session_parallelism(spark: SparkSession) -> int:
         return spark.sparkContext.defaultParallelism
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Spark's size estimate for ``df`` (stored file sizes for a scan; an upper bound after filters).
-
-    None when Spark has no basis for one (rows built in memory report the
-    configured default size, which means "unknown").
-    """
-    try:
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    except Exception:
-        return None
-    size = int(size if isinstance(size, int) else str(size))
-    try:
-        unknown = int(df.sparkSession.conf.get("spark.sql.defaultSizeInBytes", str(2 ** 63 - 1)).rstrip("bB"))
-    except ValueError:
-        unknown = 2 ** 63 - 1
-    return None if size >= unknown else size
-
-
-def parse_partitions(pages: DataFrame) -> int:
-    """Number of tasks to parse ``pages`` in, from the size of their input.
+def distinct_fetches(pages: DataFrame) -> DataFrame:
+    """One row per ``page_id``: rows equal in page_id are copies of one fetch.
 
-    Parsing costs CPU per page, not shuffle bytes.  Left to AQE, a shuffle in
-    front of it is sized by compressed bytes: a small run lands in one or two
-    tasks, and on a cluster whose shuffle partitions are set low a large run
-    gets a few huge tasks.  So the count follows the input: one task per
-    ``PARSE_TASK_BYTES`` of stored pages, at least the session's parallelism,
-    at most ``MAX_PARSE_TASKS``.
+    The dedupe is a partial aggregate that sorts its rows, so it is for
+    compact columns; pages on their way to the parser use :func:`gather_copies`.
     """
-    floor = session_parallelism(pages.sparkSession)
-    size = estimated_bytes(pages)
-    wanted = -(-size // PARSE_TASK_BYTES) if size else floor
-    return int(min(max(wanted, floor), MAX_PARSE_TASKS))
+    return pages.dropDuplicates(["page_id"])
 
 
-def distinct_fetches(pages: DataFrame, partitions: int | None = None) -> DataFrame:
-    """One row per ``page_id``: rows equal in page_id are copies of one fetch.
+def drop_copies_within_partitions(pages: DataFrame, keys: Sequence[str] = ("page_id",)) -> DataFrame:
+    """Keep the first row per key within each partition, with no shuffle.
 
-    The dedupe is a partial aggregate: each map task keeps one copy per
-    page_id before the shuffle, so even a fetch logged a huge number of times
-    reaches the shuffle once per task.  With ``partitions`` the deduplicated
-    pages are then hash-spread over that many tasks for a CPU-heavy next step.
+    A map-side combine for plans where Spark has none: behind this step at most
+    one copy per input split reaches a shuffle, so a fetch logged a huge number
+    of times cannot pile into one task.  Rows only pass through Arrow; nothing
+    is parsed.
     """
-    out = pages.dropDuplicates(["page_id"])
-    return spread(out, "page_id", partitions) if partitions else out
+    return pages.mapInArrow(lambda batches: first_copies(batches, keys), pages.schema)
 
 
-def drop_copies_within_partitions(pages: DataFrame, key: str = "page_id") -> DataFrame:
-    """Keep the first row per ``key`` within each partition, with no shuffle.
+def gather_copies(pages: DataFrame, keys: Sequence[str] = ("page_id",)) -> DataFrame:
+    """Pages spread over the session's shuffle partitions, rows equal in ``keys`` in one partition.
 
-    A map-side combine for plans where Spark has none, such as the streaming
-    dedupe of fetch copies: behind this step at most one copy per input split
-    reaches the state shuffle, so a fetch logged a huge number of times
-    cannot pile into one task.  Rows only pass through Arrow; nothing is
-    parsed.  The set of keys seen is per task, so memory follows the split.
-    """
-    def run(batches):
-        seen: set = set()
-        for batch in batches:
-            keep = []
-            for i, k in enumerate(batch.column(key).to_pylist()):
-                if k not in seen:
-                    seen.add(k)
-                    keep.append(i)
-            if len(keep) == batch.num_rows:
-                yield batch
-            elif keep:
-                yield batch.take(pa.array(keep, pa.int64()))
-
-    return pages.mapInArrow(run, pages.schema)
-
-
-def latest_fetch(pages: DataFrame, partitions: int | None = None) -> DataFrame:
-    """One row per URL, the latest fetch (greatest fetched_at, then page_id).
-
-    A max over a struct keyed by (fetched_at, page_id) is a partial
-    aggregate, so each map task ships at most one fetch per URL to the
-    shuffle: a URL fetched many times cannot skew a reducer.  With
-    ``partitions`` the one-per-URL result is then hash-spread over that many
-    tasks, a second shuffle of deduplicated pages only, so a CPU-heavy next
-    step (the parse) gets even, bounded tasks however AQE sized the first one.
+    The one exchange that carries HTML, and nothing sorts it.  The partition
+    count is explicit because parsing costs CPU per page: left to AQE, a small
+    run would be coalesced by bytes into one or two tasks.
     """
-    others = [c for c in pages.columns if c not in ("url", "fetched_at", "page_id")]
-    best = F.max(F.struct("fetched_at", "page_id", *others)).alias("b")
-    out = pages.groupBy("url").agg(best).select("url", "b.*").select(*pages.columns)
-    return spread(out, "url", partitions) if partitions else out
+    return drop_copies_within_partitions(pages, keys).repartition(session_parallelism(pages.sparkSession), *keys)
 
 
-def spread(df: DataFrame, key: str, partitions: int) -> DataFrame:
-    """Hash-spread rows that are unique in ``key`` over exactly ``partitions`` tasks.
+def latest_fetch(rows: DataFrame) -> DataFrame:
+    """One row per URL, that of the latest fetch (greatest fetched_at, then page_id).
 
-    Partitioning on a hash of the key rather than the key itself keeps this
-    exchange distinct from the dedupe's own, so Spark neither folds the two
-    together nor lets AQE coalesce this one by bytes.  Rows are unique in the
-    key here, so the spread is even.
+    For compact rows taken from pages.  A partial aggregate: each task ships at
+    most one row per URL, so a URL fetched many times cannot skew a reducer.
     """
-    return df.repartition(partitions, F.xxhash64(key).alias("_spread"))
+    best = F.max_by(F.struct(*rows.columns), F.struct("fetched_at", "page_id")).alias("b")
+    return rows.groupBy("url").agg(best).select("b.*")
 
 
 def latest_page_per_url(pages: DataFrame) -> DataFrame:
@@ -168,12 +103,12 @@ def page_tag_counts(pages: DataFrame) -> DataFrame:
     """Start tags per page by lower-cased name, counted in the raw text.
 
     Counting is lexical (comments and script text included), an independent
-    check on the parsed tree.  Copies of a fetch count once.  The aggregate
-    runs on the page_id partitioning left by the dedupe, so there is one
-    shuffle.
+    check on the parsed tree.  Copies of a fetch count once; they are dropped
+    after the tags are taken out, so no HTML is shuffled.  The last aggregate
+    runs on the partitioning that this leaves, so there is one shuffle.
     """
-    one = distinct_fetches(pages.select("page_id", "html"))
-    tags = one.select("page_id", F.explode(F.regexp_extract_all("html", F.lit(START_TAG), 1)).alias("tag"))
+    found = pages.select("page_id", F.regexp_extract_all("html", F.lit(START_TAG), 1).alias("tags"))
+    tags = distinct_fetches(found).select("page_id", F.explode("tags").alias("tag"))
     return tags.groupBy("page_id", F.lower("tag").alias("tag")).agg(F.count(F.lit(1)).alias("n"))
 
 

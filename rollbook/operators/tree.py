@@ -1,6 +1,6 @@
 """Parse fetched HTML into a node array, one row per page.
 
-This is the only step that runs Python on executors.  Each page's HTML is
+This is the only parsing step and it runs Python on executors.  Each page's HTML is
 parsed once, tolerantly, with the standard library's ``html.parser`` into a
 flat array of nodes in document order::
 
@@ -26,6 +26,7 @@ Text nodes carry tag ``#text``, comments ``#comment``.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -244,18 +245,36 @@ def _nodes_array(htmls: list) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), struct)
 
 
-def parse_page_tree(pages: DataFrame, html_col: str = "html", keep_html: bool = False) -> DataFrame:
+def first_copies(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The first row of each key among the rows of one task; the keys seen are all it remembers."""
+    seen: set = set()
+    for batch in batches:
+        keep = []
+        for i, key in enumerate(zip(*[batch.column(k).to_pylist() for k in keys])):
+            if key not in seen:
+                seen.add(key)
+                keep.append(i)
+        if len(keep) == batch.num_rows:
+            yield batch
+        elif keep:
+            yield batch.take(pa.array(keep, pa.int64()))
+
+
+def parse_page_tree(
+    pages: DataFrame, html_col: str = "html", keep_html: bool = False, once_per: Sequence[str] = (),
+) -> DataFrame:
     """Add a ``nodes`` column parsed from ``html_col``; other columns pass through.
 
     Select only the columns needed downstream and filter pages before this
-    step: it is the one Python boundary of the page jobs.
+    step: it is where the page jobs run Python.  With ``once_per``, only the
+    first row of each such key is parsed in every partition.
     """
     out_fields = [f for f in pages.schema.fields if keep_html or f.name != html_col]
     out_schema = T.StructType(out_fields + [T.StructField("nodes", NODES_TYPE, True)])
     keep = [f.name for f in out_fields]
 
     def run(batches):
-        for batch in batches:
+        for batch in first_copies(batches, once_per) if once_per else batches:
             for start in range(0, batch.num_rows, PAGES_PER_CHUNK):
                 part = batch.slice(start, PAGES_PER_CHUNK)
                 htmls = part.column(html_col).to_pylist()

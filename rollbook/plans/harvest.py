@@ -1,8 +1,7 @@
 """Extraction jobs: fetched pages in, ledger rows, quarantine and issues out.
 
 Each job reads the fetched pages of one kind, keeps the latest fetch per URL
-(a partial aggregate, so refetches and twice-logged copies are processed
-once), parses the pages once, and computes one compact row per page holding
+(so refetches and twice-logged copies are processed once), parses the pages once, and computes one compact row per page holding
 everything its sinks need.  That compact result is staged to the run folder
 (a lineage cut on the shared file system) and every sink reads from it, so
 the Python parse runs once per page even when a job feeds three sinks.
@@ -16,6 +15,8 @@ four times slower.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from rollbook.functions.urls import normalize_url, resolve_url, url_param
 from rollbook.operators import cards as C
 from rollbook.operators import rolls as R
 from rollbook.operators.frontier import ROLL_KEYS, anti_join, first_wins, pending_cards, pending_rolls
-from rollbook.operators.pages import distinct_fetches, latest_fetch, pages_of_kind, parse_partitions
+from rollbook.operators.pages import gather_copies, latest_fetch, pages_of_kind
 from rollbook.operators.sinks import append_run, new_run_id, sink_name, stage
 from rollbook.operators.tree import parse_page_tree
 from rollbook.plans.worklists import latest_of
@@ -38,12 +39,21 @@ def as_pages(spark: SparkSession, pages: DataFrame | str) -> DataFrame:
     return read_pages(spark, pages) if isinstance(pages, str) else pages
 
 
-def parsed_pages(pages: DataFrame, kind: str, latest: bool = True) -> DataFrame:
-    """Pages of one kind, one fetch per URL (or per page_id), parsed into nodes."""
-    p = pages_of_kind(pages.select(*PAGE_COLUMNS), kind)
-    n = parse_partitions(p)
-    p = latest_fetch(p, n) if latest else distinct_fetches(p, n)
-    return parse_page_tree(p)
+def parsed_pages(pages: DataFrame, kind: str, copies: Sequence[str] = ("page_id",)) -> DataFrame:
+    """Pages of one kind parsed into nodes, once for rows equal in ``copies``."""
+    found = pages_of_kind(pages.select(*PAGE_COLUMNS), kind)
+    return parse_page_tree(gather_copies(found, copies), once_per=copies)
+
+
+def extracted(pages: DataFrame, kind: str, extract: Callable[[DataFrame], DataFrame], latest: bool = True) -> DataFrame:
+    """``extract`` of the parsed pages of one kind: of each URL's latest fetch, or of every fetch.
+
+    ``extract`` gives one compact row per page, with page_id, url and fetched_at.  The latest
+    fetch is picked among those rows, so a refetched page is parsed again but its HTML is not sorted.
+    """
+    if not latest:
+        return extract(parsed_pages(pages, kind))
+    return latest_fetch(extract(parsed_pages(pages, kind, copies=("url", "fetched_at", "page_id"))))
 
 
 def parse(pages: DataFrame) -> DataFrame:
@@ -56,12 +66,11 @@ def parse(pages: DataFrame) -> DataFrame:
 
 def directory_outcome(pages: DataFrame, latest: bool = True) -> DataFrame:
     """Per directory page: council code, table count and listed card rows."""
-    return directory_outcome_of(parsed_pages(pages, "directory", latest), parsed=True)
+    return extracted(pages, "directory", directory_outcome_of, latest)
 
 
-def directory_outcome_of(pages: DataFrame, parsed: bool = False) -> DataFrame:
-    parsed_df = pages if parsed else parse(pages)
-    return parsed_df.select(
+def directory_outcome_of(parsed_directories: DataFrame) -> DataFrame:
+    return parsed_directories.select(
         "page_id", "url", "fetched_at",
         url_param(normalize_url("url"), "panchayat_code").alias("panchayat_code"),
         C.table_count().alias("n_tables"), C.directory_card_array().alias("cards"),
@@ -130,7 +139,7 @@ def extract_households(
 ) -> DataFrame:
     """Household-by-person rows of card pages, appended to the household ledger."""
     rid = new_run_id()
-    outcome = stage(spark, card_outcome(parsed_pages(as_pages(spark, pages), "card", latest)), f"{run_dir}/card_outcome")
+    outcome = stage(spark, extracted(as_pages(spark, pages), "card", card_outcome, latest), f"{run_dir}/card_outcome")
     rows = household_rows_of(outcome)
     append_run(spark, card_quarantine(outcome), quarantine_dir, rid)
     return append_run(spark, rows.select(*S.HOUSEHOLD_COLUMNS), ledger_dir, rid)
@@ -143,7 +152,7 @@ def append_new_households(
 
     A rerun on the same pages finds every card in the ledger and appends nothing.
     """
-    outcome = stage(spark, card_outcome(parsed_pages(as_pages(spark, pages), "card")), f"{run_dir}/card_outcome")
+    outcome = stage(spark, extracted(as_pages(spark, pages), "card", card_outcome), f"{run_dir}/card_outcome")
     rows = household_rows_of(outcome).select(*S.HOUSEHOLD_COLUMNS)
     held = read_household_ledger(spark, ledger_paths + [ledger_dir])
     new = anti_join(rows, held, ["job_card_number"])
@@ -153,19 +162,22 @@ def append_new_households(
 # --------------------------------------------------------------------------
 # phase 1c: work spells -> roll links
 
-def spell_rows(parsed_cards: DataFrame) -> DataFrame:
+def page_spells(parsed_cards: DataFrame) -> DataFrame:
+    """Per card page: its work spells (pos, msr_no, link)."""
+    none = F.array().cast("array<struct<pos:int,msr_no:string,link:string>>")
+    return parsed_cards.select("page_id", "url", "fetched_at", F.coalesce(C.spell_links(), none).alias("spells"))
+
+
+def spell_rows(spells: DataFrame) -> DataFrame:
     """(card page_id, fetched_at, card url, reg_no, pos, msr_no, link) of every work spell."""
     u = normalize_url("url")
-    return parsed_cards.select(
-        "page_id", "fetched_at", u.alias("card_url"), url_param(u, "reg_no").alias("job_card"),
-        F.inline(F.coalesce(C.spell_links(), F.array().cast("array<struct<pos:int,msr_no:string,link:string>>"))),
-    )
+    return spells.select(
+        "page_id", "fetched_at", u.alias("card_url"), url_param(u, "reg_no").alias("job_card"), F.inline("spells"))
 
 
 def target_anchors(pages: DataFrame) -> DataFrame:
     """Latest fetch of each spell target page as (url, anchors) - compact, nodes dropped."""
-    parsed = parsed_pages(pages, "spell_target")
-    return C.page_anchors(parsed).select(F.col("url").alias("target_url"), "anchors")
+    return extracted(pages, "spell_target", C.page_anchors).select(F.col("url").alias("target_url"), "anchors")
 
 
 def spell_lookup(spells: DataFrame, targets: DataFrame) -> DataFrame:
@@ -182,7 +194,7 @@ def spell_lookup(spells: DataFrame, targets: DataFrame) -> DataFrame:
 
 def roll_links_found(pages: DataFrame) -> DataFrame:
     """Every roll link reached from card pages, before first-wins dedupe."""
-    spells = spell_rows(parsed_pages(pages, "card"))
+    spells = spell_rows(extracted(pages, "card", page_spells))
     hits = spell_lookup(spells, target_anchors(pages))
     muster = resolve_url(F.col("target_url"), F.col("href"))
     return hits.select(
@@ -239,8 +251,7 @@ def extract_roll_rows(
 ) -> DataFrame:
     """Roll-ledger rows of valid roll pages; bad page URLs and header drift to their sinks."""
     rid = new_run_id()
-    parsed = parsed_pages(as_pages(spark, pages), "roll", latest)
-    outcome = stage(spark, roll_outcome(parsed), f"{run_dir}/roll_outcome")
+    outcome = stage(spark, extracted(as_pages(spark, pages), "roll", roll_outcome, latest), f"{run_dir}/roll_outcome")
     append_run(spark, bad_links_of(outcome).select("url"), bad_links_dir, rid)
     append_run(spark, issues_of(outcome), issues_dir, rid)
     return append_run(spark, roll_rows_of(outcome).select(*S.ROLL_COLUMNS), ledger_dir, rid)
@@ -250,8 +261,7 @@ def append_new_rolls(
     spark: SparkSession, pages: DataFrame | str, ledger_paths: list[str], ledger_dir: str, run_dir: str,
 ) -> DataFrame:
     """Append roll rows only for (msr_no, work_code) pairs the ledger does not hold (null equals null)."""
-    parsed = parsed_pages(as_pages(spark, pages), "roll")
-    outcome = stage(spark, roll_outcome(parsed), f"{run_dir}/roll_outcome")
+    outcome = stage(spark, extracted(as_pages(spark, pages), "roll", roll_outcome), f"{run_dir}/roll_outcome")
     rows = roll_rows_of(outcome).select(*S.ROLL_COLUMNS)
     held = read_roll_ledger(spark, ledger_paths + [ledger_dir])
     return append_run(spark, anti_join(rows, held, ROLL_KEYS, null_safe=True), ledger_dir)
@@ -328,10 +338,10 @@ def all_items(
 
     items: dict[str, DataFrame] = {}
     if keep("JobcardItem"):
-        cards = outcome(card_outcome(parsed_pages(pages, "card", latest)), "card_outcome")
+        cards = outcome(extracted(pages, "card", card_outcome, latest), "card_outcome")
         items["JobcardItem"] = household_rows_of(cards).select(*S.HOUSEHOLD_COLUMNS)
     if keep("MusterItem") or keep("BadMusterLinkItem"):
-        rolls = outcome(roll_outcome(parsed_pages(pages, "roll", latest)), "roll_outcome")
+        rolls = outcome(extracted(pages, "roll", roll_outcome, latest), "roll_outcome")
         if keep("MusterItem"):
             items["MusterItem"] = roll_rows_of(rolls).select(*S.ROLL_COLUMNS)
         if keep("BadMusterLinkItem"):

@@ -299,14 +299,13 @@ def url_param_first(spark: SparkSession, folder: str) -> DataFrame:
 def parse_page_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct fetch parsed: page_id, url, node count and the node array."""
     pages = _pages(spark, folder).select("page_id", "url", "html")
-    one = P.distinct_fetches(pages, P.parse_partitions(pages))
-    parsed = parse_tree(one)
+    parsed = parse_tree(P.gather_copies(pages), once_per=["page_id"])
     return parsed.select("page_id", "url", F.size("nodes").alias("n_nodes"), "nodes")
 
 
 
-def _parsed(spark, folder, kind, latest=False):
-    return H.parsed_pages(_pages(spark, folder), kind, latest=latest)
+def _parsed(spark, folder, kind):
+    return H.parsed_pages(_pages(spark, folder), kind)
 
 
 def directory_cards(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,7 +338,7 @@ def work_spell_links(spark: SparkSession, folder: str) -> DataFrame:
 def spell_link_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Per work spell: the first anchor of its fetched target page that holds the roll number."""
     pages = _pages(spark, folder)
-    spells = H.spell_rows(H.parsed_pages(pages, "card", latest=False))
+    spells = H.spell_rows(H.extracted(pages, "card", H.page_spells, latest=False))
     hits = H.spell_lookup(spells, H.target_anchors(pages))
     return hits.select("page_id", "pos", "msr_no", "href", url_param("href", "workcode").alias("work_code"))
 
@@ -349,7 +348,7 @@ def quarantine_unparsable_pages(spark: SparkSession, folder: str) -> DataFrame:
     out_dir = new_run_dir(spark, "quarantine")
     pages = _pages(spark, folder)
     dirs = H.directory_quarantine(H.directory_outcome(pages, latest=False))
-    cards = H.parsed_pages(pages, "card", latest=False).select("page_id", "url", C.card_page_issue().alias("reason"))
+    cards = H.parsed_pages(pages, "card").select("page_id", "url", C.card_page_issue().alias("reason"))
     bad = dirs.unionByName(cards.where(F.col("reason").isNotNull()))
     return append_run(spark, bad, out_dir)
 
@@ -357,7 +356,7 @@ def quarantine_unparsable_pages(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_roll_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every roll fetch row with its validity; invalid URLs are appended to a bad-link ledger."""
     pages = P.pages_of_kind(_pages(spark, folder).select("page_id", "url", "html"), "roll")
-    flags = R.with_validity(parse_tree(P.distinct_fetches(pages, P.parse_partitions(pages)))).select("page_id", "valid")
+    flags = R.with_validity(parse_tree(P.gather_copies(pages), once_per=["page_id"])).select("page_id", "valid")
     out = pages.select("page_id", "url").join(flags, "page_id", "inner")
     bad_dir = new_run_dir(spark, "bad_roll_links")
     append_run(spark, out.where(~F.col("valid")).select(normalize_url("url").alias("url")).distinct(), bad_dir)
@@ -415,7 +414,7 @@ def page_kind_counts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _pages(spark, folder).select("page_id", "url", "html")
     kinds = pages.select("page_id", "url", P.page_kind("url").alias("kind"))
     rolls = P.pages_of_kind(pages, "roll")
-    flags = R.with_validity(parse_tree(P.distinct_fetches(rolls, P.parse_partitions(rolls)))).select("page_id", "valid")
+    flags = R.with_validity(parse_tree(P.gather_copies(rolls), once_per=["page_id"])).select("page_id", "valid")
     flagged = kinds.join(flags, "page_id", "left")
     return flagged.groupBy("kind").agg(
         F.count_distinct("page_id").alias("n_pages"), F.count_distinct("url").alias("n_urls"),

@@ -1,4 +1,4 @@
-"""Physical plans: one Python step per page kind, equi-joins only, scans pruned and filtered."""
+"""Physical plans: one parse per page kind, HTML exchanged once, equi-joins only, scans pruned and filtered."""
 
 import os
 
@@ -22,21 +22,28 @@ def python_steps(text):
         + text.count("ArrowEvalPython")
 
 
+def parse_steps(text):
+    """Python steps that make nodes; the one that drops copies before the exchange makes none."""
+    return sum("MapInArrow" in line and "nodes#" in line for line in text.split("\n"))
+
+
 @pytest.mark.parametrize("outcome,kind", [(H.card_outcome, "card"), (H.roll_outcome, "roll")])
-def test_extraction_has_exactly_one_python_step(spark, small, outcome, kind):
+def test_extraction_parses_each_page_once(spark, small, outcome, kind):
     pages = jobs._pages(spark, small)
-    assert python_steps(plan(outcome(H.parsed_pages(pages, kind)))) == 1
+    p = plan(H.extracted(pages, kind, outcome))
+    assert parse_steps(p) == 1 and python_steps(p) == 2
 
 
-def test_directory_outcome_has_exactly_one_python_step(spark, small):
-    assert python_steps(plan(H.directory_outcome(jobs._pages(spark, small)))) == 1
+def test_directory_outcome_parses_each_page_once(spark, small):
+    p = plan(H.directory_outcome(jobs._pages(spark, small)))
+    assert parse_steps(p) == 1 and python_steps(p) == 2
 
 
 def test_spell_lookup_joins_on_the_url(spark, small):
     pages = jobs._pages(spark, small)
-    p = plan(H.spell_lookup(H.spell_rows(H.parsed_pages(pages, "card")), H.target_anchors(pages)))
+    p = plan(H.spell_lookup(H.spell_rows(H.extracted(pages, "card", H.page_spells)), H.target_anchors(pages)))
     assert "NestedLoop" not in p and "Cartesian" not in p
-    assert python_steps(p) == 2  # card pages and spell target pages, each parsed once
+    assert parse_steps(p) == 2  # card pages and spell target pages, each parsed once
 
 
 @pytest.mark.parametrize("name", ["pending_cards", "scraped_cards", "pending_rolls", "card_progress", "roll_progress",
@@ -53,24 +60,34 @@ def test_ledger_scans_read_only_used_columns(spark, small):
     assert "Not(EqualNullSafe(work_code,work_code))" in p  # header rows filtered in the scan
 
 
+def exchanges_and_sorts_of_html(df):
+    """Names of the plan's exchanges and sorts whose rows hold the column ``html``."""
+    found = []
+
+    def walk(node):
+        name = node.nodeName()
+        if name in ("Exchange", "Sort", "SortAggregate") and '"html"' in node.schema().json():
+            found.append(name)
+        children = node.children()
+        for i in range(children.size()):
+            walk(children.apply(i))
+
+    walk(df._jdf.queryExecution().executedPlan().executedPlan())
+    return found
+
+
 @pytest.mark.parametrize("latest", [True, False])
-def test_parse_follows_a_combined_dedupe_and_an_explicit_spread(spark, small, latest):
-    p = plan(H.parsed_pages(jobs._pages(spark, small), "roll", latest=latest))
-    lines = p.split("\n")
-    spread_at = next(i for i, line in enumerate(lines) if "REPARTITION_BY_NUM" in line)
-    dedupe_at = next(i for i, line in enumerate(lines) if "ENSURE_REQUIREMENTS" in line)
-    # top-down: the parse reads the spread, which reads the dedupe's final aggregate
-    assert "MapInArrow" in "".join(lines[:spread_at]) and spread_at < dedupe_at
-    assert "partial_" in "".join(lines[dedupe_at:])  # one copy per key per map task before the shuffle
-
-
-def test_parse_task_count_follows_input_size(spark, monkeypatch):
-    from rollbook.operators import pages as P
-
-    df = spark.createDataFrame([(1, "u", "<p>x</p>")], "page_id long, url string, html string")
-    floor = P.session_parallelism(spark)
-    assert P.parse_partitions(df) == floor  # a tiny input still uses every core
-    monkeypatch.setattr(P, "estimated_bytes", lambda _: 10 * 1024 ** 3)
-    assert P.parse_partitions(df) == max(floor, 320)  # 10 GiB at 32 MiB per task
-    monkeypatch.setattr(P, "estimated_bytes", lambda _: 100 * 1024 ** 4)
-    assert P.parse_partitions(df) == P.MAX_PARSE_TASKS
+@pytest.mark.parametrize("outcome,kind", [
+    (H.directory_outcome_of, "directory"), (H.card_outcome, "card"), (H.roll_outcome, "roll")])
+def test_html_is_exchanged_once_and_never_sorted(spark, small, outcome, kind, latest):
+    df = H.extracted(jobs._pages(spark, small), kind, outcome, latest)
+    assert exchanges_and_sorts_of_html(df) == ["Exchange"]
+
+
+def test_tag_counts_exchange_no_html(spark, small):
+    assert exchanges_and_sorts_of_html(jobs.page_tag_counts(spark, small)) == []
+
+
+def test_parse_runs_in_the_sessions_partitions(spark, small):
+    parsed = H.parsed_pages(jobs._pages(spark, small), "roll")
+    assert parsed.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -25,7 +25,7 @@ def worker(card, name, marks, trail=None, caste="SC", village="Gaon"):
 
 
 def tabled(spark, rows):
-    return R.with_roll_table(R.with_validity(H.parsed_pages(page_df(spark, rows), "roll", latest=False)))
+    return R.with_roll_table(R.with_validity(H.parsed_pages(page_df(spark, rows), "roll")))
 
 
 def test_validity_notice_and_missing_span(spark):
@@ -33,7 +33,7 @@ def test_validity_notice_and_missing_span(spark):
             (2, roll_url(2), P.roll(["1"], [], bad=True), T0),
             (3, roll_url(3), P.roll(["1"], [], span=False), T0),
             (4, roll_url(4), P.HEAD + P.BOX + P.TAIL, T0)]
-    out = H.roll_outcome(H.parsed_pages(page_df(spark, rows), "roll", latest=False))
+    out = H.roll_outcome(H.parsed_pages(page_df(spark, rows), "roll"))
     assert sorted((r.page_id, r.valid) for r in out.select("page_id", "valid").collect()) == [
         (1, True), (2, False), (3, False), (4, False)]
     bad = sorted(r.url for r in H.bad_links_of(out).collect())
@@ -107,10 +107,10 @@ def test_copies_of_a_fetch_parse_once_and_latest_fetch_wins(spark):
     old = P.roll(["1"], [worker("ZX-1", "Old", ["P"])])
     new = P.roll(["1"], [worker("ZX-1", "New", ["A"])])
     rows = [(1, roll_url(1), old, T0), (1, roll_url(1), old, T0), (2, roll_url(1), new, T0 + dt.timedelta(days=1))]
-    out = H.roll_outcome(H.parsed_pages(page_df(spark, rows), "roll", latest=True))
+    out = H.extracted(page_df(spark, rows), "roll", H.roll_outcome)
     got = [(r.page_id, r.job_card_number, r.present) for r in H.roll_rows_of(out).collect()]
     assert got == [(2, "New", "")]
-    every = H.roll_outcome(H.parsed_pages(page_df(spark, rows), "roll", latest=False))
+    every = H.roll_outcome(H.parsed_pages(page_df(spark, rows), "roll"))
     assert sorted(r.page_id for r in H.roll_rows_of(every).collect()) == [1, 2]
 
 
