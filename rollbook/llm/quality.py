@@ -1,8 +1,9 @@
 """Text quality: simple counts, and the perplexity of a modified Kneser-Ney model of byte n-grams within words.
 
-Spark counts the n-grams of the whole corpus for each language. The model is kept in sorted arrays of n-gram codes
-and looked up by binary search. A document whose perplexity leaves its language's band is rejected: above it the
-text is unlike the language, below it the text repeats a few common strings.
+Spark counts the n-grams of the whole corpus for each language and estimates their probabilities. The frequent ones
+go to the executors as sorted arrays of n-gram codes, looked up by binary search; rare ones are joined. A document
+whose perplexity leaves its language's band is rejected: above it the text is unlike the language, below it the text
+repeats a few common strings.
 """
 
 from __future__ import annotations
@@ -13,14 +14,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.common import WordTable, stored
 
 ORDER = 4
-# the model is sent to every executor: above this many n-grams a shorter order is used, which always fits
-MAX_GRAMS = 4_000_000
+# at most this many n-grams, the most frequent, are sent to every executor; the others are joined, with equal results
+MAX_SENT = 4_000_000
 # band: this many interquartile ranges of log-perplexity beyond the quartiles of the language
 BAND_WIDTH = 3.0
 MIN_WORDS = 50
@@ -28,7 +29,8 @@ SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 EDGE = 0x20  # a blank marks both ends of a word, which holds none
 SYMBOL_BITS = 8
-LANG_SHIFT = 32
+LANG_SHIFT = 32  # an n-gram's code holds its language above its symbols
+LANG_BITS = -1 << LANG_SHIFT
 
 
 def text_counts(text: str) -> tuple[int, int, int, int, int]:
@@ -86,100 +88,115 @@ def gram_counts(docs: DataFrame, text_col: str, lang: Column) -> DataFrame:
     )
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-    return at, keys[at] == wanted
+def _last_symbols(gram: Column, size: int) -> Column:
+    return gram.bitwiseAND(LANG_BITS | (1 << SYMBOL_BITS * size) - 1)
+
+
+def _context(gram: Column) -> Column:
+    symbols = gram.bitwiseAND(~LANG_BITS)
+    return F.shiftright(symbols, SYMBOL_BITS).bitwiseOR(gram.bitwiseAND(LANG_BITS))
+
+
+def _discounted(n: Column, once: int, twice: int, thrice: int, more: int) -> Column:
+    """What a count gives to unseen n-grams, from how many n-grams occur once, twice, three and four times."""
+    share = once / max(once + 2 * twice, 1)
+    one, two, many = (
+        min(max(i - (i + 1) * share * b / a, 0.0), i) if a and b else i / 2
+        for i, a, b in ((1, once, twice), (2, twice, thrice), (3, thrice, more)))
+    return F.when(n == 1, one).when(n == 2, two).otherwise(many)
+
+
+def kneser_ney(grams: DataFrame, order: int = ORDER) -> DataFrame:
+    """Add ``log_p`` to (gram, n): the modified Kneser-Ney estimate of the last symbol given those before.
+
+    No group here has more than 256 rows, the symbols that may stand in one place, except for sums over partial sums.
+    """
+    gram, n = F.col("gram"), F.col("n")
+    used = {order: grams.select("gram", "n", n.alias("raw"))}
+    for size in range(order - 1, 0, -1):
+        # a shorter n-gram counts by how many symbols precede it; at the start of a word only the edge can
+        at_edge = F.shiftright(gram, SYMBOL_BITS * (size - 1)).bitwiseAND(0xFF) == EDGE
+        shorter = used[size + 1].groupBy(_last_symbols(gram, size).alias("gram")).agg(
+            F.count("*").alias("before"), F.sum("raw").alias("raw"))
+        used[size] = stored(shorter.select(
+            "gram", (F.when(at_edge, F.col("raw")).otherwise(F.col("before")) if size > 1 else F.col("before")).alias("n"),
+            "raw"), "ngrams")
+    found = None
+    for size in range(1, order + 1):
+        taken = _discounted(n, *used[size].agg(*[F.count_if(n == times) for times in (1, 2, 3, 4)]).first())
+        alike = Window.partitionBy(_context(gram))
+        level = used[size].select(
+            "gram", "n", ((n - taken) / F.sum(n).over(alike)).alias("own"),
+            (F.sum(taken).over(alike) / F.sum(n).over(alike)).alias("left"), _last_symbols(gram, size - 1).alias("end"))
+        if found is None:
+            level = level.withColumn("shorter", F.lit(1 / 256))
+        else:
+            level = level.join(found.select(F.col("gram").alias("end"), F.col("p").alias("shorter")), "end")
+        found = level.select("gram", "n", F.expr("own + left * shorter").alias("p"))
+    return found.select("gram", "n", F.ln("p").alias("log_p"))
 
 
 @dataclass
-class NgramModel:
-    """Per order: sorted codes with probabilities, and sorted contexts with the weight left to the shorter order."""
+class GramTable:
+    """Sorted n-gram codes with their log-probabilities."""
 
-    order: int
+    codes: np.ndarray
+    log_p: np.ndarray
     languages: dict[str, int]
-    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
     tables: dict[int, WordTable] = field(default_factory=dict)
 
-    @classmethod
-    def fit(cls, codes: np.ndarray, counts: np.ndarray, order: int, languages: dict[str, int]) -> NgramModel:
-        """Modified Kneser-Ney estimates; ``codes`` hold the language above ``LANG_SHIFT`` bits."""
-
-        def suffix(code: np.ndarray, size: int) -> np.ndarray:
-            return code >> LANG_SHIFT << LANG_SHIFT | code & ((1 << SYMBOL_BITS * size) - 1)
-
-        sort = np.argsort(codes)
-        keys, raw = codes[sort], counts[sort]
-        used = {order: (keys, raw)}
-        for size in range(order - 1, 0, -1):
-            shorter, place = np.unique(suffix(keys, size), return_inverse=True)
-            before = np.bincount(place)  # how many different symbols precede it
-            raw = np.bincount(place, weights=raw).astype(np.int64)
-            at_edge = shorter >> SYMBOL_BITS * (size - 1) & 0xFF == EDGE
-            keys = shorter
-            used[size] = keys, np.where(at_edge & (size > 1), raw, before)
-        levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-        for size in range(1, order + 1):
-            keys, n = used[size]
-            once, twice, thrice, more = ((n == i).sum() for i in (1, 2, 3, 4))
-            share = once / max(once + 2 * twice, 1)
-            discounts = np.array([0.0, *(
-                min(max(i - (i + 1) * share * b / a, 0.0), i) if a and b else i / 2
-                for i, a, b in ((1, once, twice), (2, twice, thrice), (3, thrice, more)))])
-            taken = discounts[np.minimum(n, 3)]
-            context = (keys & ((1 << LANG_SHIFT) - 1)) >> SYMBOL_BITS | keys >> LANG_SHIFT << LANG_SHIFT
-            contexts, place = np.unique(context, return_inverse=True)
-            total = np.bincount(place, weights=n)
-            left = np.bincount(place, weights=taken) / total
-            if levels:
-                at, _ = _find(levels[-1][0], suffix(keys, size - 1))
-                shorter_p = levels[-1][1][at]
-            else:
-                shorter_p = 1 / 256
-            levels.append((keys, (n - taken) / total[place] + left[place] * shorter_p, contexts, left))
-        return cls(order, languages, levels)
-
-    def log_probabilities(self, codes: np.ndarray) -> np.ndarray:
-        """Natural logarithm of each n-gram's last symbol given those before."""
-        lang, p = codes >> LANG_SHIFT << LANG_SHIFT, np.full(len(codes), 1 / 256)
-        for size, (keys, probability, contexts, left) in enumerate(self.levels, 1):
-            code = codes & ((1 << SYMBOL_BITS * size) - 1)
-            at, seen = _find(keys, lang | code)
-            context, known = _find(contexts, lang | code >> SYMBOL_BITS)
-            p = np.where(seen, probability[at], np.where(known, left[context], 1.0) * p)
-        return np.log(p)
-
-    def _table(self, lang: int) -> WordTable:
+    def look_up(self, codes: np.ndarray) -> np.ndarray:
+        """Log-probabilities; NaN for n-grams that are not in the table."""
+        if not len(self.codes):
+            return np.full(len(codes), np.nan)
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return np.where(self.codes[at] == codes, self.log_p[at], np.nan)
+
+    def _words(self, lang: int) -> WordTable:
         def score(words: list[bytes]) -> list[float]:
             if not words:
                 return []
-            codes, sizes = word_grams(words, self.order)
-            sums = np.add.reduceat(self.log_probabilities(codes | lang << LANG_SHIFT), np.cumsum(sizes) - sizes)
-            return sums.tolist()
+            codes, sizes = word_grams(words, ORDER)
+            return np.add.reduceat(self.look_up(codes | lang << LANG_SHIFT), np.cumsum(sizes) - sizes).tolist()
 
         return self.tables.setdefault(lang, WordTable(score, 80_000))
 
-    def log_perplexities(self, texts: list[str], lang: str) -> Iterator[float]:
-        """Mean negative log-probability of a symbol of each text; a text without words has none (NaN)."""
-        split = [text.encode("utf-8", "replace").split() for text in texts]
-        for words, scores in zip(split, self._table(self.languages[lang]).of_texts(split), strict=True):
-            yield -sum(scores) / (sum(map(len, words)) + len(words)) if words else float("nan")
+    def measure(self, texts: list[str], lang: str) -> Iterator[tuple[int, float, list[int]]]:
+        """Of each text: its symbols, their log-probability as far as the table knows it, and the other n-grams."""
+        split, code = [text.encode("utf-8", "replace").split() for text in texts], self.languages[lang]
+        for words, scores in zip(split, self._words(code).of_texts(split), strict=True):
+            total, rare = sum(scores), []
+            if total != total:  # some word holds an n-gram that is not in the table
+                codes, _ = word_grams([word for word, score in zip(words, scores) if score != score], ORDER)
+                codes |= code << LANG_SHIFT
+                log_p = self.look_up(codes)
+                total = sum(score for score in scores if score == score) + float(np.nansum(log_p))
+                rare = codes[np.isnan(log_p)].tolist()
+            yield sum(map(len, words)) + len(words), total, rare
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"tables": {}}
 
 
-def fit_ngrams(docs: DataFrame, text_col: str, lang: Column) -> NgramModel:
-    """The model of all texts. Its size is checked before it leaves the executors."""
-    grams, order = stored(gram_counts(docs, text_col, lang), "ngrams"), ORDER
-    while order > 1 and grams.count() > MAX_GRAMS:
-        order -= 1
-        grams = stored(
-            grams.groupBy("lang", F.col("gram").bitwiseAND((1 << SYMBOL_BITS * order) - 1).alias("gram"))
-            .agg(F.sum("n").alias("n")), "ngrams")
-    table = grams.toPandas()
-    languages = {lang: i for i, lang in enumerate(sorted(set(table["lang"])))}
-    codes = table["gram"].to_numpy() | table["lang"].map(languages).to_numpy("int64") << LANG_SHIFT
-    return NgramModel.fit(codes, table["n"].to_numpy(), order, languages)
+def fit_ngrams(docs: DataFrame, text_col: str, lang: Column) -> tuple[DataFrame, dict[str, int]]:
+    """(gram, n, log_p) for every n-gram of all texts, and the number of each language in the codes."""
+    counted = stored(gram_counts(docs, text_col, lang), "ngrams")
+    names = sorted(r["lang"] for r in counted.select("lang").distinct().collect())
+    number = F.array_position(F.lit(["", *names]), F.col("lang"))
+    grams = stored(counted.select(F.shiftleft(number, LANG_SHIFT).bitwiseOR(F.col("gram")).alias("gram"), "n"), "ngrams")
+    return stored(kneser_ney(grams), "ngrams"), {name: ["", *names].index(name) + 1 for name in names}
+
+
+def most_frequent(grams: DataFrame, most: int) -> tuple[DataFrame, bool]:
+    """At most ``most`` n-grams, none less frequent than those left out; and whether that is all of them."""
+    sizes = grams.groupBy(F.length(F.bin("n")).alias("bits")).agg(F.count("*").alias("grams")).collect()
+    least, total = 64, 0
+    for bits, here in sorted(map(tuple, sizes), reverse=True):
+        total += here
+        if total > most:
+            return grams.where(F.length(F.bin("n")) >= least), False
+        least = bits
+    return grams, True
 
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -195,21 +212,40 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     """
     carry = [c for c in (carry or docs.columns) if c != "quality"]
     lang = F.coalesce(F.col(lang_col), F.lit(""))
-    model = docs.sparkSession.sparkContext.broadcast(fit_ngrams(docs, text_col, lang))
+    grams, languages = fit_ngrams(docs, text_col, lang)
+    sent, complete = most_frequent(grams, MAX_SENT)
+    table = sent.select("gram", "log_p").toArrow().sort_by("gram")
+    model = docs.sparkSession.sparkContext.broadcast(
+        GramTable(table["gram"].to_numpy(), table["log_p"].to_numpy(), languages))
 
     @F.pandas_udf("struct<lang: string, n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, "
-                  "n_repeat_words: long, log_perplexity: double>")
+                  "n_repeat_words: long, size: long, log_p: double, rare: array<long>>")
     def measure(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
         texts = texts.fillna("")
         out = pd.DataFrame([text_counts(t) for t in texts], columns=COUNTS, index=texts.index)
         out.insert(0, "lang", langs)
-        out["log_perplexity"] = np.nan
+        scores = pd.Series([(0, 0.0, [])] * len(texts), index=texts.index, dtype=object)
         for lang, own in texts.groupby(langs):
             if lang in model.value.languages:
-                out.loc[own.index, "log_perplexity"] = list(model.value.log_perplexities(list(own), lang))
+                for at, score in zip(own.index, model.value.measure(list(own), lang), strict=True):
+                    scores.at[at] = score
+        out["size"], out["log_p"], out["rare"] = zip(*scores) if len(scores) else ([], [], [])
         return out
 
-    measured = stored(docs.select(*carry, measure(F.col(text_col), lang).alias("quality")), "quality")
+    measured = docs.select(*carry, measure(F.col(text_col), lang).alias("quality"))
+    measured = stored(measured.withColumn("quality", F.struct("quality.*", F.monotonically_increasing_id().alias("row"))), "quality")
+    log_p = F.col("quality.log_p")
+    if not complete:
+        rest = (
+            measured.select("quality.row", F.explode("quality.rare").alias("gram")).join(grams, "gram")
+            .groupBy("row").agg(F.sum("log_p").alias("log_p"))
+        )
+        measured = measured.join(rest.select(F.struct("row", "log_p").alias("quality_rest")),
+                                 F.col("quality.row") == F.col("quality_rest.row"), "left")
+        log_p = log_p + F.coalesce("quality_rest.log_p", F.lit(0.0))
+    # null for a text without words
+    measured = measured.select(*carry, F.col("quality").withField(
+        "log_perplexity", F.when(F.col("quality.size") > 0, -log_p / F.col("quality.size"))).alias("quality"))
     q = F.col("quality")
     failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > 50 * q["n_words"])
     value = F.col("quality.log_perplexity")

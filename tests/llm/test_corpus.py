@@ -228,14 +228,60 @@ def test_quality_counts():
     assert quality.text_counts("") == (0, 0, 0, 0, 0)
 
 
-def test_kneser_ney_probabilities_sum_to_one():
-    codes, sizes = quality.word_grams([b"river", b"a", b"rivers", b"driver", b"ar"], 3)
-    assert sizes.tolist() == [6, 2, 7, 7, 3]
-    grams, n = np.unique(codes, return_counts=True)
-    model = quality.NgramModel.fit(grams, n, 3, {"en": 0})
-    for context in (b"  ", b"ri", b"zz", b" a"):
-        every = np.arange(256) | context[0] << 16 | context[1] << 8
-        assert np.exp(model.log_probabilities(every)).sum() == pytest.approx(1)
+def kneser_ney_by_definition(words, order):
+    """Probability of a symbol after a context, straight from the formula, for words of single-byte letters."""
+    seen = {order: Counter()}
+    for word in words:
+        padded = " " * (order - 1) + word + " "
+        seen[order].update(padded[i: i + order] for i in range(len(word) + 1))
+    raw = dict(seen)
+    for size in range(order - 1, 0, -1):
+        raw[size], seen[size] = Counter(), Counter(gram[1:] for gram in seen[size + 1])
+        for gram, n in raw[size + 1].items():
+            raw[size][gram[1:]] += n
+        seen[size] = Counter({g: raw[size][g] if size > 1 and g[0] == " " else n for g, n in seen[size].items()})
+
+    def probability(context, symbol):
+        size = len(context) + 1
+        shorter = probability(context[1:], symbol) if context else 1 / 256
+        after = {gram[-1]: n for gram, n in seen[size].items() if gram[:-1] == context}
+        if not after:
+            return shorter
+        times = Counter(seen[size].values())
+        share = times[1] / max(times[1] + 2 * times[2], 1)
+        discount = {i: min(max(i - (i + 1) * share * times[i + 1] / times[i], 0), i) if times[i] and times[i + 1] else i / 2
+                    for i in (1, 2, 3)}
+        left = sum(discount[min(n, 3)] for n in after.values())
+        own = after[symbol] - discount[min(after[symbol], 3)] if symbol in after else 0
+        return (own + left * shorter) / sum(after.values())
+
+    return seen[order], probability
+
+
+def test_kneser_ney_equals_its_definition(spark):
+    words = ["river", "a", "rivers", "driver", "ar", "a", "drive", "rear", "a"]
+    codes, sizes = quality.word_grams([w.encode() for w in words], 3)
+    assert sizes.tolist() == [len(w) + 1 for w in words]
+    seen, probability = kneser_ney_by_definition(words, 3)
+    for context in ("  ", "ri", "zz", " a"):
+        assert sum(probability(context, chr(c)) for c in range(256)) == pytest.approx(1)
+    grams = spark.createDataFrame([(int(c) | 5 << 32,) for c in codes], "gram long").groupBy("gram").agg(F.count("*").alias("n"))
+    found = {(r["gram"] & 0xFFFFFF).to_bytes(3, "big").decode(): r for r in quality.kneser_ney(grams, 3).collect()}
+    assert {gram: r["n"] for gram, r in found.items()} == seen
+    for gram, r in found.items():
+        assert math.exp(r["log_p"]) == pytest.approx(probability(gram[:-1], gram[-1]))
+
+
+def test_rare_ngrams_count_like_sent_ones(spark, docs, monkeypatch):
+    def perplexities():
+        judged = quality.judge_quality(docs.where("doc_id is not null"), carry=["doc_id"])
+        return {r["doc_id"]: r["p"] for r in judged.select("doc_id", "quality.log_perplexity").toDF("doc_id", "p").collect()}
+
+    whole = perplexities()
+    assert whole[0] is None and whole[8] > 0
+    for most in (60, 0):
+        monkeypatch.setattr(quality, "MAX_SENT", most)
+        assert perplexities() == pytest.approx(whole)
 
 
 def test_quality_verdicts(spark, docs, empty):
