@@ -86,7 +86,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     share = F.lit(None).cast("double")
     for lang, n in sizes.items():
         share = F.when(F.col("lang") == lang, F.lit(SAMPLE_PER_LANGUAGE / n)).otherwise(share)
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000
+    drawn = F.xxhash64("text") / float(1 << 63) < 2 * share - 1  # hashes spread evenly from -1 to 1
     # equal texts are drawn together, so each counts once
     sample = rows.where(drawn).dropDuplicates(["lang", "text"]).select("lang", counts("text").alias("counts")).toPandas()
     vectors = np.array([np.frombuffer(v, "<f4") for v in sample["counts"]]).reshape(-1, DIMENSIONS)
