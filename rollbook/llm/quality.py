@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,8 @@ ORDER = 4
 MAX_SENT = 4_000_000
 # band: this many interquartile ranges of log-perplexity beyond the quartiles of the language
 BAND_WIDTH = 3.0
+# the range between the quartiles counts as at least this much, so that many near copies of a text cannot close the band
+LEAST_RANGE = 0.03
 MIN_WORDS = 50
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -66,8 +70,29 @@ def word_grams(words: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     return codes[inside], sizes
 
 
+def passages(text: str) -> list[bytes]:
+    """The text's words in runs of about 16, cut after words with certain hashes: an edit changes only the run it is in."""
+    words = text.encode("utf-8", "replace").split()
+    cuts = [0, *(at for at, word in enumerate(words, 1) if not crc32(word) & 15), len(words)]
+    return [b" ".join(words[a:b]) for a, b in pairwise(cuts) if a < b]
+
+
+def distinct_passages(docs: DataFrame, text_col: str, lang: Column) -> DataFrame:
+    """(lang, text) of every different passage, so that copies and near copies of a text weigh no more than one."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = defaultdict(set)
+            for lang, text in zip(batch["lang"], batch["text"]):
+                found[lang].update(passages(text or ""))
+            for lang, own in filter(lambda of: of[1], found.items()):
+                yield pd.DataFrame({"lang": lang, "text": [passage.decode("utf-8") for passage in own]})
+
+    return docs.select(lang.alias("lang"), F.col(text_col).alias("text")).mapInPandas(cut, "lang string, text string").distinct()
+
+
 def gram_counts(docs: DataFrame, text_col: str, lang: Column) -> DataFrame:
-    """(lang, gram, n) over all words of all texts."""
+    """(lang, gram, n) over all words of all different passages."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -82,7 +107,7 @@ def gram_counts(docs: DataFrame, text_col: str, lang: Column) -> DataFrame:
                                     "n": np.bincount(place, weights=times, minlength=len(grams)).astype(np.int64)})
 
     return (
-        docs.select(lang.alias("lang"), F.col(text_col).alias("text"))
+        distinct_passages(docs, text_col, lang)
         .mapInPandas(count, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     )
@@ -209,6 +234,9 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     ``base_failed``: fewer than 50 words, or over half the words inside repeated three-word windows. ``kept``: not
     failed, and the perplexity lies in the band of the row's language. Rows without a language form one of their
     own. Null texts have no words and fail. A column of ``docs`` named ``quality`` is replaced.
+
+    The band reaches BAND_WIDTH times the range between the quartiles beyond them. Each distinct text counts once for
+    the quartiles, and the range is at least LEAST_RANGE.
     """
     carry = [c for c in (carry or docs.columns) if c != "quality"]
     lang = F.coalesce(F.col(lang_col), F.lit(""))
@@ -232,8 +260,10 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         out["size"], out["log_p"], out["rare"] = zip(*scores) if len(scores) else ([], [], [])
         return out
 
-    measured = docs.select(*carry, measure(F.col(text_col), lang).alias("quality"))
-    measured = stored(measured.withColumn("quality", F.struct("quality.*", F.monotonically_increasing_id().alias("row"))), "quality")
+    measured = docs.select(*carry, F.struct(
+        measure(F.col(text_col), lang).alias("found"), F.xxhash64(text_col).alias("text_hash")).alias("quality"))
+    measured = stored(measured.withColumn("quality", F.struct(
+        "quality.found.*", "quality.text_hash", F.monotonically_increasing_id().alias("row"))), "quality")
     log_p = F.col("quality.log_p")
     if not complete:
         rest = (
@@ -249,11 +279,13 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     q = F.col("quality")
     failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > 50 * q["n_words"])
     value = F.col("quality.log_perplexity")
-    quartiles = {r["lang"]: r["q"] for r in measured.where(~failed).groupBy(q["lang"].alias("lang")).agg(
-        F.percentile_approx(value, [0.25, 0.75], 10_000).alias("q")).collect()}
+    distinct = measured.where(~failed).groupBy(q["lang"].alias("lang"), q["text_hash"].alias("text_hash")).agg(
+        F.min(value).alias("value"))
+    quartiles = {r["lang"]: r["q"] for r in distinct.groupBy("lang").agg(
+        F.percentile_approx("value", [0.25, 0.75], 10_000).alias("q")).collect()}
     inside = F.lit(False)
     for lang_value, (low, high) in quartiles.items():
-        margin = BAND_WIDTH * (high - low) + 1e-9
+        margin = BAND_WIDTH * max(high - low, LEAST_RANGE)
         inside = F.when(q["lang"] == lang_value, value.between(low - margin, high + margin)).otherwise(inside)
     return measured.withColumn("quality", F.struct(
         *[q[c].alias(c) for c in [*COUNTS, "log_perplexity"]], failed.alias("base_failed"), (~failed & inside).alias("kept")))

@@ -296,6 +296,19 @@ def test_quality_verdicts(spark, docs, empty):
     assert quality.judge_quality(empty).count() == 0
 
 
+@pytest.mark.parametrize("edited", [False, True])
+def test_copies_do_not_narrow_the_perplexity_band(spark, edited):
+    """Most rows of the language are copies, exact or with one word changed; they and the other texts are kept."""
+    others = [(i, sentence(i, 80), "en", None, None, None) for i in range(60)]
+    copied = sentence(1000, 80).split()
+    copies = [
+        (1000 + i, " ".join([*copied[:i % 80], f"{WORDS[i % 13]}{i}", *copied[i % 80 + 1:]] if edited else copied), "en", None, None, None)
+        for i in range(300)]
+    judged = quality.judge_quality(spark.createDataFrame([*others, *copies], DOCS)).where("quality.kept")
+    assert judged.where("doc_id < 1000").count() >= 57
+    assert judged.where("doc_id >= 1000").count() >= 285
+
+
 def test_languages_are_told_apart(spark, empty):
     alphabets = {"aa": "abcde ", "bb": "stuvw ", "cc": "éßñüø "}
     rng = random.Random(2)
