@@ -70,12 +70,13 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn from rows with a language and a text.
 
-    About SAMPLE_PER_LANGUAGE texts of each language are used, chosen by a hash of the text; that bounds what
-    reaches the driver. Without such rows every prediction is undetermined.
+    About SAMPLE_PER_LANGUAGE different texts of each language are used, or all if it has no more, chosen by a hash
+    of the text; that bounds what reaches the driver. Without such rows every prediction is undetermined.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    different = rows.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    sizes = {r["lang"]: r["n"] for r in different.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return LanguageModel(np.ones(DIMENSIONS), np.zeros((0, DIMENSIONS)), (), np.zeros(0))
 
@@ -86,7 +87,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     share = F.lit(None).cast("double")
     for lang, n in sizes.items():
         share = F.when(F.col("lang") == lang, F.lit(SAMPLE_PER_LANGUAGE / n)).otherwise(share)
-    drawn = F.xxhash64("text") / float(1 << 63) < 2 * share - 1  # hashes spread evenly from -1 to 1
+    drawn = F.xxhash64("text") / float(1 << 63) <= 2 * share - 1  # hashes spread evenly from -1 to 1
     # equal texts are drawn together, so each counts once
     sample = rows.where(drawn).dropDuplicates(["lang", "text"]).select("lang", counts("text").alias("counts")).toPandas()
     vectors = np.array([np.frombuffer(v, "<f4") for v in sample["counts"]]).reshape(-1, DIMENSIONS)

@@ -322,6 +322,15 @@ def test_languages_are_told_apart(spark, empty):
     assert language.fit_languages(empty).predict("text") == ("und", 0.0, False)
 
 
+def test_a_language_of_copies_is_learnt(spark):
+    """Twenty different texts, each a thousand times."""
+    texts = [sentence(i, 30) for i in range(20)]
+    table = spark.range(20_000).select(F.lit(texts)[(F.col("id") % 20).cast("int")].alias("text"), F.lit("en").alias("lang"))
+    model = language.fit_languages(table)
+    assert all(model.predict(text)[0] == "en" for text in texts)
+    assert len(model.languages) == language.CENTROIDS_PER_LANGUAGE
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style><script>if (a<b) "</p>"</script></head><body class=page>
 <nav><ul><li><a href="/a">Home</a><li><a href='/b'>More</a></ul></nav><!-- <p>no</p> --><div class="ad">Buy now, buy cheap things.</div>
 <article><h1>A   title &amp; more</h1><p>First <b>bold</b> text<br>of the page, long enough to count.<p>Second &lt;part&gt;, unclosed
