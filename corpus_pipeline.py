@@ -27,10 +27,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_dedup.near_duplicate_groups(docs, shingle_words=3, max_bits=3)
-    firsts = groups.select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(firsts, "doc_id", "left_semi")
+    """Keep one row of each near-duplicate group: the one with the smallest id, or any if none has an id."""
+    # ids may be missing or repeated, so rows get numbers, which have to be stored to stay the same
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    keyed = numbered.select("text", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("key"))
+    groups = near_dedup.near_duplicate_groups(keyed, id_col="key", shingle_words=3, max_bits=3)
+    firsts = groups.select("component_id._row").distinct()
+    return numbered.join(firsts, "_row", "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rollbook.llm import (
     bpe, fingerprints, html_extract, language, near_dedup, packing, quality, sharding, token_counts, url_filter)
 
@@ -148,6 +149,16 @@ def test_components_of_a_long_path(spark):
     assert roots == {i: 0 for i in range(61)} | {100: 100, 101: 100}
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    """Also where ids are missing or repeated."""
+    rows = [(None, sentence(1, 60)), (None, sentence(2, 60)), (None, sentence(2, 60)), (7, sentence(3, 60)), (7, sentence(3, 60)),
+            (7, sentence(4, 60)), (9, sentence(5, 60)), (8, sentence(5, 60)), (None, sentence(5, 60))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[1], rows[3], rows[5], rows[7]])
+
+
 @pytest.mark.parametrize("sizes", [[10] * 7 + [5] * 3, [9, 7, 6, 6, 4, 3, 3, 2, 1], [1] * 25, [10], [], [6, 6, 6]])
 def test_packing_plan_places_every_item_once(sizes):
     counts, space = Counter(sizes), Counter()
