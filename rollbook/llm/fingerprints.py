@@ -16,44 +16,47 @@ BITS = 64
 FIELD = 16
 # one field counts up to this many votes without reaching its neighbour or the sign
 VOTES_PER_SUM = (1 << (FIELD - 1)) - 1
+# votes of a word of more than three characters; a shorter one, which says less, has one vote
+LONG_WORD_VOTES = 4
 EVERY_FIELD = sum(1 << at for at in range(0, BITS, FIELD))
 
 
 def with_simhash(rows: DataFrame, text_col: str, name: str) -> DataFrame:
     """Add ``name``: the 64-bit SimHash of a text, as a signed number.
 
-    Terms are words between ASCII white space. A term weighs as often as it occurs; one of up to three
-    characters weighs nothing, because such words say little, unless the text has no others. A bit is set if the
-    weight of the terms whose hash has it is over half the total. Null and wordless texts give 0.
+    Terms are words between ASCII white space. Each occurrence of a term has one vote, or LONG_WORD_VOTES if it is
+    longer than three characters. A bit is set if the terms whose hash has it hold over half of all votes. Null and
+    wordless texts give 0.
 
     The 64 counters are kept in fields of 16 numbers, so that one addition serves four counters.
     """
     terms = F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), SPACE_CLASS + "+"), lambda w: w != "")
     sums = [
-        F.expr(f"""transform(_parts, part -> aggregate(part, 0L,
+        F.expr(f"""transform(_parts, part -> aggregate(part.hashes, 0L,
             (total, h) -> total + (shiftrightunsigned(h, {bit}) & {EVERY_FIELD}L)))""").alias(f"_sum{bit}")
         for bit in range(FIELD)
     ]
 
     def majority(bit: int) -> Column:
-        votes = F.expr(f"""aggregate(_sum{bit % FIELD}, 0L,
-            (total, s) -> total + (shiftrightunsigned(s, {bit - bit % FIELD}) & {(1 << FIELD) - 1}L))""")
+        votes = F.expr(f"""aggregate(zip_with(_sum{bit % FIELD}, _parts, (s, part) ->
+            (shiftrightunsigned(s, {bit - bit % FIELD}) & {(1 << FIELD) - 1}L) * part.votes), 0L, (total, v) -> total + v)""")
         return F.when(votes * 2 > F.col("_n"), F.lit(1 << bit if bit < BITS - 1 else -(1 << bit))).otherwise(0)
 
+    def parts(words: str, votes: int) -> Column:
+        return F.expr(f"""transform(sequence(0, size({words}) div {VOTES_PER_SUM}), i -> struct({votes}L as votes,
+            slice({words}, i * {VOTES_PER_SUM} + 1, {VOTES_PER_SUM}) as hashes))""")
+
     fingerprint = majority(0)
     for bit in range(1, BITS):
         fingerprint = fingerprint.bitwiseOR(majority(bit))
     return (
         rows.withColumn("_terms", terms)
-        .withColumn("_long", F.filter("_terms", lambda w: F.length(w) > 3))
-        .withColumn("_hashes", F.transform(
-            F.when(F.size("_long") > 0, F.col("_long")).otherwise(F.col("_terms")), lambda w: F.xxhash64(w)))
-        .withColumn("_n", F.size("_hashes"))
-        .withColumn("_parts", F.when(F.col("_n") <= VOTES_PER_SUM, F.array("_hashes")).otherwise(F.expr(
-            f"transform(sequence(0, _n div {VOTES_PER_SUM}), "
-            f"i -> slice(_hashes, i * {VOTES_PER_SUM} + 1, {VOTES_PER_SUM}))")))
+        .withColumn("_long", F.transform(F.filter("_terms", lambda w: F.length(w) > 3), lambda w: F.xxhash64(w)))
+        .withColumn("_short", F.transform(F.filter("_terms", lambda w: F.length(w) <= 3), lambda w: F.xxhash64(w)))
+        .withColumn("_n", F.size("_long") * F.lit(LONG_WORD_VOTES).cast("long") + F.size("_short"))
+        .withColumn("_parts", F.concat(parts("_long", LONG_WORD_VOTES), parts("_short", 1)))
         .select("*", *sums).withColumn(name, fingerprint)
-        .drop("_terms", "_long", "_hashes", "_n", "_parts", *[f"_sum{bit}" for bit in range(FIELD)])
+        .drop("_terms", "_long", "_short", "_n", "_parts", *[f"_sum{bit}" for bit in range(FIELD)])
     )
 
 

@@ -82,13 +82,21 @@ def test_shards_are_exact_and_gapless(docs, empty):
 def test_simhash_equals_a_direct_vote(docs):
     def direct(text):
         words = [w for w in (text or "").split() if w]
-        hashes = [xxhash.xxh64_intdigest(w.encode(), 42) for w in [w for w in words if len(w) > 3] or words]
+        hashes = [xxhash.xxh64_intdigest(w.encode(), 42) for w in words for _ in range(4 if len(w) > 3 else 1)]
         return sum(1 << b for b in range(64) if sum(h >> b & 1 for h in hashes) * 2 > len(hashes))
 
     for row in fingerprints.with_simhash(docs.select("text"), "text", "print").distinct().collect():
         assert row["print"] % (1 << 64) == direct(row["text"])
 
 
+def test_one_long_word_does_not_decide_the_fingerprint(spark):
+    """Texts of short words that share only a long name."""
+    rng = random.Random(3)
+    rows = [(" ".join(["".join(rng.choices("abcdefgh", k=2)) for _ in range(60)] + ["example-site"]),) for _ in range(20)]
+    prints = fingerprints.with_simhash(spark.createDataFrame(rows, "text string"), "text", "print")
+    assert prints.select("print").distinct().count() == 20
+
+
 def test_votes_of_very_many_terms_do_not_overflow(spark):
     text = " ".join(["river"] * 40_000 + ["stone"] * 30_000)
     rows = spark.createDataFrame([(text,), ("river",)], "text string")
