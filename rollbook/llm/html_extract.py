@@ -35,6 +35,10 @@ BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|masthead|menu|"
     r"nav\w*|newsletter|notice|pagination|popup|promo\w*|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe|"
     r"tags|toolbar|widget)(?=$|[\s_-])", re.I)
+# names that tell which parts a page has or lacks, not what the element is
+LAYOUT_NAMES = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S+", re.I)
+# tags that make even an article inside them a side matter
+SIDE_TAGS = {"nav", "footer", "aside", "menu", "dialog"}
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?=$|[\s_-])", re.I)
 
 # log-odds of a block being content, by what is known about it
@@ -44,6 +48,16 @@ HEADING, LINKS, LENGTH, BASE = 0.5, -5.0, 0.9, -2.5
 ADJACENT, SIBLINGS = 0.3, 0.7
 
 
+@dataclass
+class Element:
+    """An open or closed block-level tag; ``holds_main`` if the page's first <article> or <main> is or lies in it."""
+
+    name: str
+    attributes: str
+    outer: int
+    holds_main: bool = False
+
+
 @dataclass
 class Block:
     """A run of text without a block-level tag inside."""
@@ -58,17 +72,18 @@ class Block:
 def text_blocks(page: str) -> list[Block]:
     """The page's text blocks in order, tolerant of tags that are never closed."""
     blocks: list[Block] = []
-    # open tags: name, number, log-odds of the place
-    path: list[tuple[str, int, float]] = [("", 0, 0.0)]
+    elements = [Element("", "", 0)]
+    path = [0]  # numbers of the open elements
     parts: list[str] = []
-    linked = count = at = links = 0
+    mains: set[str] = set()
+    linked = at = links = 0
 
     def finish() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            name, number, place = path[-1]
-            blocks.append(Block(text, min(linked, len(text)), number, place, bool(re.fullmatch("h[1-6]", name))))
+            heading = bool(re.fullmatch("h[1-6]", elements[path[-1]].name))
+            blocks.append(Block(text, min(linked, len(text)), path[-1], 0.0, heading))
         parts.clear()
         linked = 0
 
@@ -102,28 +117,44 @@ def text_blocks(page: str) -> list[Block]:
             continue
         if closing:
             for depth in range(len(path) - 1, 0, -1):
-                if path[depth][0] == name:
+                if elements[path[depth]].name == name:
                     del path[depth:]
                     break
             continue
-        if name in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "td", "tr", "dd", "dt") and path[-1][0] == name:
+        if name in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "td", "tr", "dd", "dt") and elements[path[-1]].name == name:
             path.pop()  # never nested in itself: the last one was not closed
-        count += 1
-        path.append((name, count, _place(name, attributes, path[-1][2])))
+        elements.append(Element(name, attributes, path[-1]))
+        path.append(len(elements) - 1)
+        if name in CONTENT_TAGS - mains and not any(elements[number].name in SIDE_TAGS for number in path):
+            mains.add(name)
+            for number in path:
+                elements[number].holds_main = True
     finish()
+    places = [0.0]
+    for element in elements[1:]:
+        places.append(_place(element, places[element.outer]))
+    for block in blocks:
+        block.place = places[block.parent]
     return blocks
 
 
-def _place(name: str, attributes: str, outer: float) -> float:
-    """Log-odds that text at this tag is content; a boilerplate place makes all inside it boilerplate."""
+def _place(element: Element, outer: float) -> float:
+    """Log-odds that text at this tag is content; a boilerplate place makes all inside it boilerplate.
+
+    What holds the main text is no boilerplate, whatever it is named; nor is the whole page.
+    """
+    name, attributes = element.name, element.attributes
     if outer <= BOILERPLATE_PLACE:
         return outer
     names = " ".join("".join(groups) for groups in NAMES.findall(attributes)) if attributes else ""
     inside_content = outer >= CONTENT_PLACE
-    if HIDDEN.search(attributes) or BOILERPLATE_NAMES.search(names):
-        return BOILERPLATE_PLACE
-    if name in BOILERPLATE_TAGS and not (inside_content and name in ("header", "figure")):
+    if HIDDEN.search(attributes):
         return BOILERPLATE_PLACE
+    if not element.holds_main and name not in ("html", "body"):
+        if BOILERPLATE_NAMES.search(LAYOUT_NAMES.sub("", names)):
+            return BOILERPLATE_PLACE
+        if name in BOILERPLATE_TAGS and not (inside_content and name in ("header", "figure")):
+            return BOILERPLATE_PLACE
     if name in CONTENT_TAGS:
         return CONTENT_PLACE
     return max(outer, NAMED_CONTENT) if CONTENT_NAMES.search(names) else outer

@@ -364,6 +364,15 @@ def test_main_text_of_a_page(spark):
         expected, "", "", "", ""]
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<body class="post has-sidebar"><div>', '<body><div class="content no-sidebar">', '<body class="header-fixed"><div id="sidebar-layout">'])
+def test_names_of_wrappers_do_not_hide_the_article(wrapper):
+    said = "The river rose in the night, and by morning the lower road was under water."
+    page = (f'<html>{wrapper}<div class="sidebar"><p>{said} Read more about it here.</p></div><article><p>{said}</p></article>'
+            f'<div id="comments"><article class="comment"><p>{said} I saw it.</p></article></div></div></body></html>')
+    assert html_extract.main_text(page) == said
+
+
 def test_minimum_cut_equals_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(60):
