@@ -46,6 +46,11 @@ BOILERPLATE_PLACE, CONTENT_PLACE, NAMED_CONTENT = -6.0, 3.0, 1.5
 HEADING, LINKS, LENGTH, BASE = 0.5, -5.0, 0.9, -2.5
 # cost of different labels: for blocks next to each other, and for blocks next to each other under one parent
 ADJACENT, SIBLINGS = 0.3, 0.7
+# and for the next block in the same container and kind of place, if others lie between: as much as for siblings, and what
+# the border to the block between costs
+ACROSS = ADJACENT + SIBLINGS + ADJACENT
+# log-odds of a block that is known to be content
+CERTAIN = 1e6
 
 
 @dataclass
@@ -67,6 +72,7 @@ class Block:
     parent: int
     place: float
     heading: bool
+    container: int = 0
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -133,8 +139,11 @@ def text_blocks(page: str) -> list[Block]:
     places = [0.0]
     for element in elements[1:]:
         places.append(_place(element, places[element.outer]))
+    containers = {element.outer for element in elements[1:]}
     for block in blocks:
         block.place = places[block.parent]
+        # a paragraph holds no other element: its container is the one around it
+        block.container = block.parent if block.parent in containers else elements[block.parent].outer
     return blocks
 
 
@@ -228,7 +237,16 @@ def main_text(page: str | None) -> str:
         (i, i + 1, ADJACENT + SIBLINGS * (a.parent == b.parent or a.place == b.place))
         for i, (a, b) in enumerate(zip(blocks, blocks[1:]))
     ]
-    content = minimum_cut([content_odds(b) for b in blocks], edges)
+    gains = [content_odds(b) for b in blocks]
+    content = minimum_cut(gains, edges)
+    last: dict[tuple[int, float], int] = {}
+    for i, block in enumerate(blocks):
+        before = last.get((block.container, block.place), i)
+        if before < i - 1:
+            edges.append((before, i, ACROSS))
+        last[block.container, block.place] = i
+    # edges across other blocks bring in what belongs to the content found, and take nothing from it
+    content = minimum_cut([CERTAIN if keep else gain for gain, keep in zip(gains, content)], edges)
     return "\n".join(b.text for b, keep in zip(blocks, content, strict=True) if keep)
 
 

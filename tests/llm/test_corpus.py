@@ -373,6 +373,13 @@ def test_names_of_wrappers_do_not_hide_the_article(wrapper):
     assert html_extract.main_text(page) == said
 
 
+def test_a_short_paragraph_between_adverts_stays():
+    said = "The river rose in the night, and by morning the lower road was under water. " * 8
+    advert = '<div class="ad"><p>Buy now, buy cheap things.</p></div>'
+    page = f"<body><div><p>{said}</p>{advert}<p>Nobody was hurt.</p>{advert}<p>{said}</p></div></body>"
+    assert html_extract.main_text(page).split("\n") == [said.strip(), "Nobody was hurt.", said.strip()]
+
+
 def test_minimum_cut_equals_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(60):
