@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,3 +87,17 @@ def number_within(rows: DataFrame, group: str, key: Sequence[str], buckets: int,
 def utf8_crc32(text: Column) -> Column:
     """Unsigned CRC-32 of the text's UTF-8 bytes; null text counts as empty."""
     return F.crc32(F.encode(F.coalesce(text, F.lit("")), "UTF-8"))
+
+
+def whole_components(vector: Column, scale: int) -> Column:
+    """Each component as floor(scale * component); null for a vector that is null or has a null or non-finite component."""
+    infinite = F.lit(float("inf"))
+    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < infinite))
+    return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """An Arrow list column of equally long vectors as a matrix with one row each."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1 if len(vectors) else 0)

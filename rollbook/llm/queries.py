@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm import (
-    bpe, fingerprints, html_extract, language, near_dedup, packing, quality, sharding, token_counts, url_filter)
-from rollbook.llm.common import stored, utf8_crc32
+    bpe, centroids, fingerprints, hard_negatives, html_extract, language, line_dedup, near_dedup, packing, quality, sharding,
+    token_counts, url_filter)
+from rollbook.llm.common import stored, utf8_crc32, whole_components
 
 N_SHARDS = 24
 NEAR_BITS = 3
@@ -114,3 +116,29 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     digests = bpe.encoding_digests(F.col("text"), _tokenizer("word_bpe_49k.json"))
     return _documents(spark, folder).select("doc_id", digests.alias("d")).select("doc_id", "d.*")
+
+
+def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every 100th embedding, for each of its five best positives."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet").select(
+        F.col("vec_id").alias("id"), F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        whole_components(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows, F.col("id") % 100 == 0)
+
+
+def drop_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that at least ten documents share, as a digest."""
+    kept = line_dedup.drop_shared_lines(_documents(spark, folder).select("doc_id", "text"), min_documents=10, min_chars=1)
+    return kept.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.kept", 256).alias("kept_sha256"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of all embeddings with 64 usable components, after ten rounds from centroids drawn by hash."""
+    vectors = stored(
+        spark.read.parquet(f"{folder}/embeddings.parquet").where(F.size("embedding") == 64)
+        .select("vec_id", whole_components(F.col("embedding"), 1024).alias("vector")).where("vector is not null"), "vectors")
+    drawn = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    first = [row["vector"] for row in vectors.orderBy(drawn.asc_nulls_last(), "vector").limit(8).collect()]
+    found = centroids.find_centroids(vectors, first, rounds=10)
+    digests = F.lit([hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.tolist()] or [""])
+    return centroids.assign_clusters(vectors, found).withColumn("centroid_sha256", F.element_at(digests, F.col("cluster") + 1))
