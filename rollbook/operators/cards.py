@@ -16,6 +16,7 @@ from rollbook import schemas as S
 from rollbook.functions import dom as D
 from rollbook.functions.text import clean_text, py_strip
 from rollbook.functions.urls import card_digest, card_url, normalize_url, site_link, url_param
+from rollbook.operators.tree import unparsable
 
 
 def _N() -> Column:
@@ -165,11 +166,17 @@ def card_persons(parsed: DataFrame) -> DataFrame:
     return parsed.select(*keep, F.inline(F.coalesce(person_rows(), F.array(nobody))))
 
 
+def directory_page_issue() -> Column:
+    """Why a directory page cannot be read: rejected by the parser, or without the table of cards (null when fine)."""
+    return F.when(unparsable(), F.lit("parse_error")).when(table_count() < 4, F.lit("missing_table"))
+
+
 def card_page_issue() -> Column:
-    """Why a card page cannot be read: a missing table or URL parameter (null when fine)."""
+    """Why a card page cannot be read: rejected by the parser, a missing table or URL parameter (null when fine)."""
     u = normalize_url("url")
     return (
-        F.when(F.size(_tables()) < 2, F.lit("missing_table"))
+        F.when(unparsable(), F.lit("parse_error"))
+        .when(table_count() < 2, F.lit("missing_table"))
         .when(url_param(u, "reg_no").isNull() | url_param(u, "panchayat_code").isNull(), F.lit("missing_param"))
     )
 

@@ -98,15 +98,39 @@ def _table() -> Column:
 
 
 def _trailing_index(headers: Column, n_days: Column) -> Column:
-    """Cell index of each trailing field: where its header stands, else its expected position."""
-    def body(canon: Column) -> Column:
-        idx = []
-        for k, h in enumerate(TRAILING_HEADERS):
-            found = F.array_position(canon, _canon(F.lit(h)))
-            idx.append(F.when(found > 0, found - 1).otherwise(n_days + LEADING_CELLS + k).cast("int"))
-        return F.array(*idx)
-
-    return D.let(F.transform(headers, _canon), body)
+    """Cell index of each trailing field by the headers as they stand; null where a header is missing.
+
+    A header under its expected name binds its field.  The other fields are aligned between
+    the bound ones around them: if as many headers of unknown name stand there as fields are
+    left, these were renamed and bind in order.  Otherwise headers are missing or new ones
+    came in, it is open which is which, and the fields get null instead of a neighbour's cell.
+    """
+    expected = F.array(*[_canon(F.lit(h)) for h in TRAILING_HEADERS])
+
+    def bind(row: Column) -> Column:
+        headers, first = row["headers"], row["first"]
+        at = F.transform(expected, lambda h, k: F.struct(k.alias("k"), (F.array_position(headers, h) - 1).cast("int").alias("at")))
+        end = F.struct(F.lit(len(TRAILING_HEADERS)).alias("k"), F.size(headers).alias("at"))
+        bound = F.concat(
+            F.array(F.struct(F.lit(-1).alias("k"), (first - 1).alias("at"))), F.filter(at, lambda f: f["at"] >= 0), F.array(end))
+        unknown = F.filter(
+            F.transform(headers, lambda h, i: F.when((i >= first) & ~F.array_contains(expected, h), i)), lambda i: i.isNotNull())
+        return D.let(F.struct(bound.alias("bound"), unknown.alias("unknown")), fill)
+
+    def fill(found: Column) -> Column:
+        def cell(k: Column) -> Column:
+            before = F.element_at(F.filter(found["bound"], lambda f: f["k"] <= k), -1)
+            after = F.get(F.filter(found["bound"], lambda f: f["k"] > k), 0)
+            return D.let(F.struct(before.alias("before"), after.alias("after")), lambda gap: between(k, gap["before"], gap["after"]))
+
+        def between(k: Column, before: Column, after: Column) -> Column:
+            here = F.filter(found["unknown"], lambda i: (i > before["at"]) & (i < after["at"]))
+            renamed = D.let(here, lambda u: F.when(F.size(u) == after["k"] - before["k"] - 1, F.get(u, k - before["k"] - 1)))
+            return F.when(before["k"] == k, before["at"]).otherwise(renamed)
+
+        return F.transform(F.sequence(F.lit(0), F.lit(len(TRAILING_HEADERS) - 1)), cell)
+
+    return D.let(F.struct(F.transform(headers, _canon).alias("headers"), (n_days + LEADING_CELLS).alias("first")), bind)
 
 
 def with_roll_table(parsed: DataFrame) -> DataFrame:

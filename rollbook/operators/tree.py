@@ -21,6 +21,9 @@ tag closes every element opened after its match, unless a stronger boundary
 is ignored; stray end tags are ignored.  ``script`` and ``style`` content is
 raw text (a ``</p>`` inside a script is not markup) and is not page text.
 Text nodes carry tag ``#text``, comments ``#comment``.
+
+A page that the parser rejects has null ``nodes``; the other pages of its task
+are not affected.  The jobs quarantine such pages (see :func:`unparsable`).
 """
 
 from __future__ import annotations
@@ -31,7 +34,8 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The parser is shipped to executors with the task (pickled by value), so
@@ -200,6 +204,23 @@ def parse_html(html: str | None) -> _TreeBuilder:
     return b
 
 
+def parse_or_none(html: str | None) -> _TreeBuilder | None:
+    """The parsed page, or None for one that makes the parser fail.
+
+    The parser asserts what it expects of a declaration (``<![foo[x]]>`` is enough),
+    and one page in a hundred million must not stop the job.
+    """
+    try:
+        return parse_html(html)
+    except Exception:
+        return None
+
+
+def unparsable() -> Column:
+    """True for a parsed page that the parser rejected."""
+    return F.col("nodes").isNull()
+
+
 def parse_nodes(html: str | None) -> list[dict]:
     """Nodes of one page as dicts (for inspection and tests)."""
     b = parse_html(html)
@@ -214,9 +235,13 @@ def _nodes_array(htmls: list) -> pa.Array:
     """Build the Arrow ``list<struct>`` column for a batch of pages, column by column."""
     ix, end, parent, sib, tag, text = [], [], [], [], [], []
     attr_offsets, keys, vals, attr_valid = [0], [], [], []
-    offsets = [0]
+    offsets, rejected = [0], []
     for h in htmls:
-        b = parse_html(h)
+        b = parse_or_none(h)
+        rejected.append(b is None)
+        if b is None:
+            offsets.append(len(tag))
+            continue
         ix.extend(range(len(b.tag)))
         end += b.end
         parent += b.parent
@@ -242,7 +267,7 @@ def _nodes_array(htmls: list) -> pa.Array:
          pa.array(sib, pa.int32()), pa.array(tag, pa.string()), attrs, pa.array(text, pa.string())],
         fields=list(_ARROW_NODE),
     )
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), struct)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), struct, mask=pa.array(rejected, pa.bool_()))
 
 
 def first_copies(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:

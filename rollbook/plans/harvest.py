@@ -16,17 +16,19 @@ four times slower.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import schemas as S
 from rollbook.functions.urls import normalize_url, resolve_url, url_param
 from rollbook.operators import cards as C
 from rollbook.operators import rolls as R
-from rollbook.operators.frontier import ROLL_KEYS, anti_join, first_wins, pending_cards, pending_rolls
+from rollbook.operators.frontier import ROLL_KEYS, anti_join, first_wins, pending_cards, pending_rolls, semi_join
 from rollbook.operators.pages import gather_copies, latest_fetch, pages_of_kind
-from rollbook.operators.sinks import append_run, new_run_id, sink_name, stage
+from rollbook.operators.sinks import append_run, sink_name, stage, whole_run
 from rollbook.operators.tree import parse_page_tree
 from rollbook.plans.worklists import latest_of
 from rollbook.sources.ledgers import (
@@ -61,11 +63,22 @@ def parse(pages: DataFrame) -> DataFrame:
     return parse_page_tree(pages.select(*PAGE_COLUMNS))
 
 
+def parse_latest(pages: DataFrame, urls: DataFrame, compared: Callable[[str], Column] = normalize_url) -> DataFrame:
+    """The latest fetch of every listed URL, parsed once each; no other page reaches the parser.
+
+    The pages are dealt out by their id, as for any parse, and meet the chosen ids there
+    in a hash join, so their HTML is exchanged once and not sorted.
+    """
+    chosen = latest_of(pages, urls, compared).hint("shuffle_hash")
+    dealt = gather_copies(pages.select(*PAGE_COLUMNS))
+    return parse_page_tree(dealt.join(chosen, "page_id", "left_semi"), once_per=["page_id"])
+
+
 # --------------------------------------------------------------------------
 # phase 1a: directory pages -> card frontier
 
 def directory_outcome(pages: DataFrame, latest: bool = True) -> DataFrame:
-    """Per directory page: council code, table count and listed card rows."""
+    """Per directory page: council code, quarantine reason (null when readable) and listed card rows."""
     return extracted(pages, "directory", directory_outcome_of, latest)
 
 
@@ -73,12 +86,12 @@ def directory_outcome_of(parsed_directories: DataFrame) -> DataFrame:
     return parsed_directories.select(
         "page_id", "url", "fetched_at",
         url_param(normalize_url("url"), "panchayat_code").alias("panchayat_code"),
-        C.table_count().alias("n_tables"), C.directory_card_array().alias("cards"),
+        C.directory_page_issue().alias("reason"), C.directory_card_array().alias("cards"),
     )
 
 
 def frontier_from_outcome(outcome: DataFrame) -> DataFrame:
-    cards = outcome.where(F.col("n_tables") >= 4).select("page_id", "panchayat_code", F.inline("cards"))
+    cards = outcome.where(F.col("reason").isNull()).select("page_id", "panchayat_code", F.inline("cards"))
     st = C.card_state(F.col("color"))
     jc, pc = F.col("job_card"), F.col("panchayat_code")
     return cards.where(st.isNotNull()).select(
@@ -87,8 +100,9 @@ def frontier_from_outcome(outcome: DataFrame) -> DataFrame:
     )
 
 
-def directory_quarantine(outcome: DataFrame) -> DataFrame:
-    return outcome.where(F.col("n_tables") < 4).select("page_id", "url", F.lit("missing_table").alias("reason"))
+def quarantined(outcome: DataFrame) -> DataFrame:
+    """Directory or card pages that cannot be read, with the reason."""
+    return outcome.where(F.col("reason").isNotNull()).select("page_id", "url", "reason")
 
 
 def build_card_frontier(
@@ -98,19 +112,19 @@ def build_card_frontier(
 
     Returns the appended rows with council code and card state.
     """
-    rid = new_run_id()
     outcome = stage(spark, directory_outcome(as_pages(spark, pages)), f"{run_dir}/directory_outcome")
     rows = stage(spark, frontier_from_outcome(outcome), f"{run_dir}/frontier_rows")
-    append_run(spark, rows.select(*S.FRONTIER_COLUMNS), frontier_dir, rid)
-    append_run(spark, directory_quarantine(outcome), quarantine_dir, rid)
+    with whole_run(spark, frontier_dir, quarantine_dir) as rid:
+        append_run(spark, rows.select(*S.FRONTIER_COLUMNS), frontier_dir, rid)
+        append_run(spark, quarantined(outcome), quarantine_dir, rid)
     return rows.select("panchayat_code", "job_card", "card_state", "url")
 
 
 # --------------------------------------------------------------------------
 # phase 1b: card pages -> household ledger
 
-def card_outcome(parsed_cards: DataFrame) -> DataFrame:
-    """Per card page: quarantine reason (null when readable) and household rows."""
+def card_outcome(parsed_cards: DataFrame, *more: Column) -> DataFrame:
+    """Per card page: quarantine reason (null when readable), household rows, and ``more`` taken from its nodes."""
     hh = C.household_fields(parsed_cards, clean=C.clean_text)
     code = url_param(normalize_url("url"), "panchayat_code")
     persons = C.person_rows(clean=C.clean_text)
@@ -122,27 +136,23 @@ def card_outcome(parsed_cards: DataFrame) -> DataFrame:
         *[F.lit(None).cast("string").alias(f) for f in S.PERSON_FIELDS],
     ))).otherwise(F.transform(persons, lambda p: F.struct(
         *[fields[f].alias(f) for f in S.HOUSEHOLD_FIELDS], *[p[f].alias(f) for f in S.PERSON_FIELDS])))
-    return hh.select("page_id", "url", "fetched_at", C.card_page_issue().alias("reason"), rows.alias("rows"))
+    return hh.select("page_id", "url", "fetched_at", C.card_page_issue().alias("reason"), rows.alias("rows"), *more)
 
 
 def household_rows_of(outcome: DataFrame) -> DataFrame:
     return outcome.where(F.col("reason").isNull()).select("page_id", "fetched_at", F.inline("rows"))
 
 
-def card_quarantine(outcome: DataFrame) -> DataFrame:
-    return outcome.where(F.col("reason").isNotNull()).select("page_id", "url", "reason")
-
-
 def extract_households(
     spark: SparkSession, pages: DataFrame | str, ledger_dir: str, quarantine_dir: str, run_dir: str,
     latest: bool = True,
 ) -> DataFrame:
     """Household-by-person rows of card pages, appended to the household ledger."""
-    rid = new_run_id()
     outcome = stage(spark, extracted(as_pages(spark, pages), "card", card_outcome, latest), f"{run_dir}/card_outcome")
     rows = household_rows_of(outcome)
-    append_run(spark, card_quarantine(outcome), quarantine_dir, rid)
-    return append_run(spark, rows.select(*S.HOUSEHOLD_COLUMNS), ledger_dir, rid)
+    with whole_run(spark, quarantine_dir, ledger_dir) as rid:
+        append_run(spark, quarantined(outcome), quarantine_dir, rid)
+        return append_run(spark, rows.select(*S.HOUSEHOLD_COLUMNS), ledger_dir, rid)
 
 
 def append_new_households(
@@ -162,10 +172,15 @@ def append_new_households(
 # --------------------------------------------------------------------------
 # phase 1c: work spells -> roll links
 
-def page_spells(parsed_cards: DataFrame) -> DataFrame:
-    """Per card page: its work spells (pos, msr_no, link)."""
+def spells_of_page() -> Column:
+    """Work spells (pos, msr_no, link) of a parsed card page."""
     none = F.array().cast("array<struct<pos:int,msr_no:string,link:string>>")
-    return parsed_cards.select("page_id", "url", "fetched_at", F.coalesce(C.spell_links(), none).alias("spells"))
+    return F.coalesce(C.spell_links(), none).alias("spells")
+
+
+def page_spells(parsed_cards: DataFrame) -> DataFrame:
+    """Per card page: its work spells."""
+    return parsed_cards.select("page_id", "url", "fetched_at", spells_of_page())
 
 
 def spell_rows(spells: DataFrame) -> DataFrame:
@@ -194,8 +209,11 @@ def spell_lookup(spells: DataFrame, targets: DataFrame) -> DataFrame:
 
 def roll_links_found(pages: DataFrame) -> DataFrame:
     """Every roll link reached from card pages, before first-wins dedupe."""
-    spells = spell_rows(extracted(pages, "card", page_spells))
-    hits = spell_lookup(spells, target_anchors(pages))
+    return links_of(spell_lookup(spell_rows(extracted(pages, "card", page_spells)), target_anchors(pages)))
+
+
+def links_of(hits: DataFrame) -> DataFrame:
+    """Roll links from work spells and the anchors found for them."""
     muster = resolve_url(F.col("target_url"), F.col("href"))
     return hits.select(
         "job_card", F.col("card_url").alias("url"), "msr_no", muster.alias("muster_url"),
@@ -206,8 +224,7 @@ def roll_links_found(pages: DataFrame) -> DataFrame:
 def new_roll_links(found: DataFrame, held: DataFrame) -> DataFrame:
     """First-wins: pairs not already held, each once, the first in card fetch order."""
     fresh = anti_join(found, held, ROLL_KEYS, null_safe=True)
-    first = first_wins(fresh, ROLL_KEYS, order=["fetched_at", "page_id", "pos"])
-    return first.select(*S.ROLL_LINK_COLUMNS)
+    return first_wins(fresh, ROLL_KEYS, order=["fetched_at", "page_id", "pos"])
 
 
 def extract_roll_links(
@@ -217,7 +234,45 @@ def extract_roll_links(
     p = as_pages(spark, pages)
     found = stage(spark, roll_links_found(p), f"{run_dir}/roll_links_found")
     held = read_roll_links(spark, links_paths + [links_dir])
-    return append_run(spark, new_roll_links(found, held), links_dir)
+    return append_run(spark, new_roll_links(found, held).select(*S.ROLL_LINK_COLUMNS), links_dir)
+
+
+# --------------------------------------------------------------------------
+# one run of phase one: pending cards -> households and roll links
+
+def run_card_phase(
+    spark: SparkSession, pages: DataFrame, frontier: DataFrame, households: DataFrame, links: DataFrame,
+    ledger_dir: str, links_dir: str, quarantine_dir: str, run_dir: str, between_ledgers: Callable[[], None] = lambda: None,
+) -> DataFrame:
+    """Read the pages of pending cards; append their household rows and new roll links.
+
+    ``households`` and ``links`` are those ledgers so far.  Each page is parsed once for both.
+    A roll link is credited to the page that added it.  Returns per page read: page_id, url,
+    outcome (``scraped`` or ``quarantined``), household_rows added, links_found and links_added.
+
+    ``between_ledgers`` is called when one ledger is written and the other is not.  An error
+    there, as anywhere before the end, breaks the run off: nothing of it is ever seen, and
+    the next run finds the same cards pending.
+    """
+    wanted = pending_cards(frontier, households).select("url")
+    outcome = stage(spark, card_outcome(parse_latest(pages_of_kind(pages, "card"), wanted), spells_of_page()),
+                    f"{run_dir}/card_outcome")
+    readable = outcome.where(F.col("reason").isNull())
+    rows = stage(spark, anti_join(household_rows_of(outcome), households, ["job_card_number"]), f"{run_dir}/new_households")
+    spells = spell_rows(readable.select("page_id", "url", "fetched_at", "spells"))
+    targets = parse_latest(pages_of_kind(pages, "spell_target"), spells.select(F.col("link").alias("url")), F.col)
+    anchors = C.page_anchors(targets).select(F.col("url").alias("target_url"), "anchors")
+    found = stage(spark, links_of(spell_lookup(spells, anchors)), f"{run_dir}/roll_links_found")
+    added = stage(spark, new_roll_links(found, links), f"{run_dir}/new_roll_links")
+    with whole_run(spark, ledger_dir, links_dir, quarantine_dir) as rid:
+        append_run(spark, quarantined(outcome), quarantine_dir, rid)
+        append_run(spark, rows.select(*S.HOUSEHOLD_COLUMNS), ledger_dir, rid)
+        between_ledgers()
+        append_run(spark, added.select(*S.ROLL_LINK_COLUMNS), links_dir, rid)
+    report = outcome.select("page_id", "url", F.when(F.col("reason").isNull(), "scraped").otherwise("quarantined").alias("outcome"))
+    for name, counted in (("household_rows", rows), ("links_found", found), ("links_added", added)):
+        report = report.join(counted.groupBy("page_id").agg(F.count(F.lit(1)).alias(name)), "page_id", "left")
+    return report.fillna(0, ["household_rows", "links_found", "links_added"])
 
 
 # --------------------------------------------------------------------------
@@ -250,11 +305,11 @@ def extract_roll_rows(
     run_dir: str, latest: bool = True,
 ) -> DataFrame:
     """Roll-ledger rows of valid roll pages; bad page URLs and header drift to their sinks."""
-    rid = new_run_id()
     outcome = stage(spark, extracted(as_pages(spark, pages), "roll", roll_outcome, latest), f"{run_dir}/roll_outcome")
-    append_run(spark, bad_links_of(outcome).select("url"), bad_links_dir, rid)
-    append_run(spark, issues_of(outcome), issues_dir, rid)
-    return append_run(spark, roll_rows_of(outcome).select(*S.ROLL_COLUMNS), ledger_dir, rid)
+    with whole_run(spark, ledger_dir, bad_links_dir, issues_dir) as rid:
+        append_run(spark, bad_links_of(outcome).select("url"), bad_links_dir, rid)
+        append_run(spark, issues_of(outcome), issues_dir, rid)
+        return append_run(spark, roll_rows_of(outcome).select(*S.ROLL_COLUMNS), ledger_dir, rid)
 
 
 def append_new_rolls(
@@ -275,13 +330,32 @@ def run_roll_phase(
 
     ``held`` is the roll ledger so far.  Invalid pages go to the bad-link ledger, header drift to the issues.
     """
-    rid = new_run_id()
     wanted = pending_rolls(links, held).select(F.col("muster_url").alias("url"))
-    outcome = stage(spark, roll_outcome(parse(latest_of(pages, wanted))), f"{run_dir}/roll_outcome")
-    append_run(spark, bad_links_of(outcome).select("url"), bad_links_dir, rid)
-    append_run(spark, issues_of(outcome), issues_dir, rid)
-    rows = roll_rows_of(outcome).select(*S.ROLL_COLUMNS)
-    return append_run(spark, anti_join(rows, held, ROLL_KEYS, null_safe=True), ledger_dir, rid)
+    outcome = stage(spark, roll_outcome(parse_latest(pages, wanted)), f"{run_dir}/roll_outcome")
+    rows = anti_join(roll_rows_of(outcome).select(*S.ROLL_COLUMNS), held, ROLL_KEYS, null_safe=True)
+    with whole_run(spark, ledger_dir, bad_links_dir, issues_dir) as rid:
+        append_run(spark, bad_links_of(outcome).select("url"), bad_links_dir, rid)
+        append_run(spark, issues_of(outcome), issues_dir, rid)
+        return append_run(spark, rows, ledger_dir, rid)
+
+
+def refresh_roll_ledger(spark: SparkSession, pages: DataFrame, held: DataFrame, ledger_dir: str, run_dir: str) -> DataFrame:
+    """The roll ledger with the rolls of stored pages read anew, written whole to ``ledger_dir``.
+
+    For use after a correction of the extraction.  The new rows of a roll (msr_no and
+    work_code, null equal to null) replace its old ones, unless the new ones are only a
+    placeholder and the old ones name workers.  Other rolls keep their rows, rows repeated in
+    full once.  ``source`` says where a row is from: ``page`` or ``ledger``.
+    """
+    outcome = stage(spark, extracted(pages, "roll", roll_outcome), f"{run_dir}/roll_outcome")
+    new, old = roll_rows_of(outcome).select(*S.ROLL_COLUMNS), held.select(*S.ROLL_COLUMNS).distinct()
+    has_worker = ~reduce(and_, [F.coalesce(F.col(field), F.lit("")) == "" for field in S.ROLL_WORKER_FIELDS])
+    emptied = anti_join(new.select(*ROLL_KEYS), new.where(has_worker), ROLL_KEYS, null_safe=True)
+    better_before = semi_join(emptied, old.where(has_worker), ROLL_KEYS, null_safe=True)
+    used = anti_join(new, better_before, ROLL_KEYS, null_safe=True)
+    kept = anti_join(old, used, ROLL_KEYS, null_safe=True)
+    refreshed = used.withColumn("source", F.lit("page")).unionByName(kept.withColumn("source", F.lit("ledger")))
+    return append_run(spark, refreshed, ledger_dir)
 
 
 def start_card_run(
@@ -305,7 +379,7 @@ def recheck_bad_links(
 
     The bad-link ledger without them is written to ``ledger_dir``.
     """
-    flagged = R.with_validity(parse(latest_of(rechecks, bad_links)))
+    flagged = R.with_validity(parse_latest(rechecks, bad_links))
     released = stage(spark, flagged.where("valid").select(normalize_url("url").alias("url"), "page_id", "fetched_at"),
                      f"{run_dir}/released")
     kept = anti_join(bad_links.select("url", normalize_url("url").alias("norm")),
@@ -319,10 +393,12 @@ def recheck_bad_links(
 
 def all_items(
     spark: SparkSession, pages: DataFrame, run_dir: str, latest: bool = False,
-    save: tuple[str, ...] | None = None,
+    save: tuple[str, ...] | None = None, deduped: bool = False,
 ) -> dict[str, DataFrame]:
     """Items of fetched pages by item type, one parse per page kind.
 
+    With ``deduped``, ``pages`` holds each fetch once already and is parsed where it is.
+
     Only item types whose sink is in ``save`` (every type when None) are
     built, so pages whose items are not kept are never parsed.  Each
     page-kind outcome in use is staged in ``run_dir``: the parse runs once
@@ -333,20 +409,21 @@ def all_items(
     def keep(type_name: str) -> bool:
         return save is None or sink_name(type_name) in save
 
-    def outcome(df: DataFrame, name: str) -> DataFrame:
-        return stage(spark, df, f"{run_dir}/{name}")
+    def outcome(kind: str, extract: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        found = extract(parse(pages_of_kind(pages, kind))) if deduped else extracted(pages, kind, extract, latest)
+        return stage(spark, found, f"{run_dir}/{kind}_outcome")
 
     items: dict[str, DataFrame] = {}
     if keep("JobcardItem"):
-        cards = outcome(extracted(pages, "card", card_outcome, latest), "card_outcome")
+        cards = outcome("card", card_outcome)
         items["JobcardItem"] = household_rows_of(cards).select(*S.HOUSEHOLD_COLUMNS)
     if keep("MusterItem") or keep("BadMusterLinkItem"):
-        rolls = outcome(extracted(pages, "roll", roll_outcome, latest), "roll_outcome")
+        rolls = outcome("roll", roll_outcome)
         if keep("MusterItem"):
             items["MusterItem"] = roll_rows_of(rolls).select(*S.ROLL_COLUMNS)
         if keep("BadMusterLinkItem"):
             items["BadMusterLinkItem"] = bad_links_of(rolls).select("url")
     if keep("JobCardUrlItem"):
-        dirs = outcome(directory_outcome(pages, latest), "directory_outcome")
+        dirs = outcome("directory", directory_outcome_of)
         items["JobCardUrlItem"] = frontier_from_outcome(dirs).select(*S.FRONTIER_COLUMNS)
     return items

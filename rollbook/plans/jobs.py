@@ -20,9 +20,10 @@ from rollbook.functions.urls import url_param_split as split_param
 from rollbook.operators import cards as C
 from rollbook.operators import frontier as FR
 from rollbook.operators import pages as P
+from rollbook.operators import payments as PAY
 from rollbook.operators import rolls as R
 from rollbook.operators.retry import new_failures, retry_triage as triage_op
-from rollbook.operators.sinks import SAVED_SINKS, append_run, route_items as route_op
+from rollbook.operators.sinks import SAVED_SINKS, append_run, route_items as route_op, stage
 from rollbook.operators.tree import parse_page_tree as parse_tree
 from rollbook.plans import harvest as H
 from rollbook.plans import worklists as W
@@ -344,12 +345,11 @@ def spell_link_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_unparsable_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Directory pages without their 4th table and card pages without their 2nd table or key parameters."""
+    """Directory and card pages that do not parse, lack the table they are read from, or lack a key parameter."""
     out_dir = new_run_dir(spark, "quarantine")
     pages = _pages(spark, folder)
-    dirs = H.directory_quarantine(H.directory_outcome(pages, latest=False))
     cards = H.parsed_pages(pages, "card").select("page_id", "url", C.card_page_issue().alias("reason"))
-    bad = dirs.unionByName(cards.where(F.col("reason").isNotNull()))
+    bad = H.quarantined(H.directory_outcome(pages, latest=False)).unionByName(H.quarantined(cards))
     return append_run(spark, bad, out_dir)
 
 
@@ -443,6 +443,98 @@ def start_card_run(spark: SparkSession, folder: str) -> DataFrame:
         restart.select(F.lit("restart").alias("start"), "job_card", "url"))
 
 
+def run_card_phase(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the fetched pages of pending cards; append households and roll links; report page by page."""
+    run = new_run_dir(spark, "run_card_phase")
+    return H.run_card_phase(
+        spark, _pages(spark, folder), _frontier(spark, folder), _households(spark, folder), _links(spark, folder),
+        f"{run}/household_ledger", f"{run}/roll_links", f"{run}/card_quarantine", run)
+
+
+class BrokenOff(Exception):
+    """Ends the first attempt of :func:`interrupted_card_run`."""
+
+
+def interrupted_card_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Recovery drill: a first card run is broken off between its two ledgers, started again, and then repeated.
+
+    Returns what a reader of each ledger sees after every step: rows and distinct keys.
+    """
+    run = new_run_dir(spark, "interrupted_card_run")
+    paths = {name: f"{run}/{name}" for name in ("household_ledger", "roll_links", "card_quarantine")}
+    seen = None
+
+    def ledgers() -> dict[str, DataFrame]:
+        return {"household_ledger": L.read_household_ledger(spark, paths["household_ledger"]),
+                "roll_links": L.read_roll_links(spark, paths["roll_links"])}
+
+    def break_off() -> None:
+        raise BrokenOff
+
+    for moment in ("stopped", "rerun", "repeated"):
+        try:
+            H.run_card_phase(spark, _pages(spark, folder), _frontier(spark, folder), *ledgers().values(), *paths.values(),
+                             f"{run}/{moment}", between_ledgers=break_off if moment == "stopped" else lambda: None)
+        except BrokenOff:
+            pass
+        for (ledger, rows), keys in zip(ledgers().items(), (["job_card_number"], FR.ROLL_KEYS)):
+            # a struct of the keys, so that null counts as a value
+            counts = rows.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(F.struct(*keys)).alias("n_keys"))
+            line = counts.select(F.lit(moment).alias("moment"), F.lit(ledger).alias("ledger"), "n_rows", "n_keys")
+            seen = line if seen is None else seen.unionByName(line)
+    return seen
+
+
+def run_harvest_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Scrape pending cards, then pending rolls; return the progress report as it was before and as it is after."""
+    run = new_run_dir(spark, "run_harvest_cycle")
+    councils, frontier, pages = _councils(spark, folder), _frontier(spark, folder), _pages(spark, folder)
+
+    def ledgers() -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Households, roll links and rolls: what the folder holds and what this cycle has added."""
+        return tuple(read(spark, [table(folder, name), f"{run}/{name}"]) for read, name in (
+            (L.read_household_ledger, "household_ledger"), (L.read_roll_links, "roll_links"), (L.read_roll_ledger, "roll_ledger")))
+
+    def report(moment: str) -> DataFrame:
+        now = report_op(councils, frontier, *ledgers())
+        return stage(spark, now.select(F.lit(moment).alias("moment"), "*"), f"{run}/report_{moment}")
+
+    before = report("before")
+    households, links, _ = ledgers()
+    H.run_card_phase(spark, pages, frontier, households, links, f"{run}/household_ledger", f"{run}/roll_links",
+                     f"{run}/card_quarantine", f"{run}/card_phase")
+    _, links, rolls = ledgers()
+    H.run_roll_phase(spark, pages, links, rolls, f"{run}/roll_ledger", f"{run}/bad_roll_links", f"{run}/quality_issues",
+                     f"{run}/roll_phase")
+    return before.unionByName(report("after")).orderBy(F.desc("moment"), "seq")
+
+
+def refresh_roll_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole roll ledger with the rolls of stored pages read anew."""
+    run = new_run_dir(spark, "refresh_roll_ledger")
+    return H.refresh_roll_ledger(spark, _pages(spark, folder), _rolls(spark, folder), f"{run}/roll_ledger", run)
+
+
+def harvest_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts, failures and first successful fetches of both phases, day by day."""
+    return W.harvest_history(L.read_attempts(spark, table(folder, "fetch_attempts")))
+
+
+def work_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """The payment table: one row per worker and roll, with dates, days and amounts as such."""
+    return PAY.work_payments(_rolls(spark, folder))
+
+
+def work_payment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per public work: rolls, households, days, cash, and how long workers waited for it."""
+    return PAY.work_payment_report(PAY.work_payments(_rolls(spark, folder)))
+
+
+def overbooked_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which more workers were present for a job card than the card has persons."""
+    return PAY.overbooked_days(_households(spark, folder), _rolls(spark, folder))
+
+
 def run_roll_phase(spark: SparkSession, folder: str) -> DataFrame:
     """Read the fetched pages of pending rolls and append their worker rows; return them."""
     run = new_run_dir(spark, "run_roll_phase")

@@ -48,6 +48,10 @@ JOB_SQL = {
     "first_wins_roll_links": "first_written_roll_links",
     "household_work_record": "work_per_household",
     "read_or_empty": "quarantine_and_failure_rows",
+    "harvest_history": "fetches_per_day",
+    "work_payments": "payments_per_worker",
+    "work_payment_report": "payments_per_work",
+    "overbooked_days": "overbooked_card_days",
 }
 
 

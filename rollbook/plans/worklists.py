@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import py_strip
 from rollbook.functions.urls import normalize_url
 from rollbook.operators.frontier import anti_join, flag_join, pending_cards, pending_rolls
-from rollbook.operators.retry import retry_triage
+from rollbook.operators.pages import KIND_MARK
+from rollbook.operators.retry import attempt_failed, retry_triage
 
 
 def cards_to_refetch(frontier: DataFrame, households: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -33,19 +36,17 @@ def rolls_to_refetch(links: DataFrame, rolls: DataFrame, bad_links: DataFrame, f
     return anti_join(pend, blocked, ["norm"]).select("muster_url").distinct()
 
 
-def latest_of(pages: DataFrame, urls: DataFrame) -> DataFrame:
-    """The latest fetch of every listed URL, whole, once each.
+def latest_of(pages: DataFrame, urls: DataFrame, compared: Callable[[str], Column] = normalize_url) -> DataFrame:
+    """``page_id`` of the latest fetch of every listed URL; URLs are the same if ``compared`` gives the same for both.
 
-    URLs compare in normalised form.  The choice reads only ids, URLs and
-    times; pages that nobody asked for never reach a parser.
+    Reads ids, URLs and times only.
     """
-    wanted = urls.select(normalize_url("url").alias("norm")).distinct()
-    chosen = (
-        pages.select("page_id", "fetched_at", normalize_url("url").alias("norm")).join(wanted, "norm", "left_semi")
-        .groupBy("norm").agg(F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id"))
+    wanted = urls.select(compared("url").alias("same")).distinct()
+    return (
+        pages.select("page_id", "fetched_at", compared("url").alias("same")).join(wanted, "same", "left_semi")
+        .groupBy("same").agg(F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id"))
         .select("page_id")
     )
-    return pages.join(chosen, "page_id", "left_semi").dropDuplicates(["page_id"])
 
 
 def backlog_reasons(
@@ -70,7 +71,27 @@ def backlog_reasons(
     return out.select("phase", "url", reason.alias("reason"), "n_links")
 
 
-def _amount(text: str) -> F.Column:
+# the registry's local time is ahead of UTC by this many seconds
+LOCAL_TIME = 19_800
+
+
+def harvest_history(attempts: DataFrame) -> DataFrame:
+    """Per phase and local day: attempts, failed ones, URLs first fetched that day, and URLs fetched so far.
+
+    Log rows repeated in full count once.  URLs that belong to neither phase are left out.
+    """
+    phase = F.when(F.col("url").contains(KIND_MARK["card"]), "cards").when(F.col("url").contains(KIND_MARK["roll"]), "rolls")
+    day = F.date_from_unix_date(F.floor((F.unix_seconds("ts") + LOCAL_TIME) / 86_400).cast("int"))
+    log = attempts.distinct().select(phase.alias("phase"), "url", "status", "reason", day.alias("day")).where("phase is not null")
+    days = log.groupBy("phase", "day").agg(F.count(F.lit(1)).alias("attempts"), F.count_if(attempt_failed()).alias("failed"))
+    first = log.where("status = 200").groupBy("phase", "url").agg(F.min("day").alias("day"))
+    fetched = first.groupBy("phase", "day").agg(F.count(F.lit(1)).alias("fetched"))
+    so_far = Window.partitionBy("phase").orderBy("day")  # a row per day
+    return days.join(fetched, ["phase", "day"], "left").fillna(0, ["fetched"]).withColumn(
+        "fetched_so_far", F.sum("fetched").over(so_far))
+
+
+def _amount(text: str) -> Column:
     """A plain number with up to two decimals; any other text counts as nothing."""
     stripped = py_strip(text)
     return F.when(stripped.rlike(r"^[0-9]+(\.[0-9]{1,2})?\z"), stripped.try_cast("decimal(38,2)"))

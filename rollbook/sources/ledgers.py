@@ -36,6 +36,36 @@ def path_size(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
+def create_file(spark: SparkSession, path: str) -> None:
+    p, fs = _hadoop_path(spark, path)
+    fs.create(p, True).close()
+
+
+def delete_file(spark: SparkSession, path: str) -> None:
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, False)
+
+
+def open_run_mark(ledger: str, run_id: str = "") -> str:
+    """The file that hides run ``run_id`` of all ledgers in the folder of ``ledger`` while it is being written."""
+    folder = ledger.rstrip("/").rpartition("/")[0]
+    return f"{folder}/_open_runs/{run_id}"
+
+
+def whole_parts(spark: SparkSession, path: str) -> list[str]:
+    """What a reader of the table at ``path`` may see: all of it but runs still being written or broken off; none if it is empty."""
+    if path_size(spark, path) == 0:
+        return []
+    marks, fs = _hadoop_path(spark, open_run_mark(path))
+    if not fs.exists(marks):
+        return [path]
+    hidden = {f"run={status.getPath().getName()}" for status in fs.listStatus(marks)}
+    parts = [status.getPath() for status in fs.listStatus(_hadoop_path(spark, path)[0])]
+    if hidden.isdisjoint(part.getName() for part in parts):
+        return [path]
+    return [part.toString() for part in parts if part.getName().startswith("run=") and part.getName() not in hidden]
+
+
 def _is_csv(path: str, fmt: str | None) -> bool:
     if fmt:
         return fmt == "csv"
@@ -44,12 +74,12 @@ def _is_csv(path: str, fmt: str | None) -> bool:
 
 def read_ledger(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: T.StructType,
     header: bool,
     fmt: str | None = None,
 ) -> DataFrame:
-    """Read one ledger as text columns named by ``schema``.
+    """Read one ledger, or several parts of one, as text columns named by ``schema``.
 
     Headered CSV is read by the names in its first line and then projected to
     ``schema``; headerless CSV is bound by position.  Doubled quotes inside
@@ -57,13 +87,14 @@ def read_ledger(
     name, so the scan prunes columns the caller drops later.
     """
     names = [f.name for f in schema.fields]
-    if _is_csv(path, fmt):
+    paths = [path] if isinstance(path, str) else path
+    if _is_csv(paths[0], fmt):
         reader = spark.read.option("escape", '"').option("mode", "PERMISSIVE")
         if header:
-            df = reader.option("header", True).csv(path)
+            df = reader.option("header", True).csv(paths)
             return df.select(*[F.col(f"`{n}`").cast("string").alias(n) for n in names])
-        return reader.schema(schema).option("header", False).csv(path)
-    df = spark.read.parquet(path)
+        return reader.schema(schema).option("header", False).csv(paths)
+    df = spark.read.parquet(*paths)
     return df.select(*[F.col(n).cast("string").alias(n) for n in names])
 
 
@@ -77,11 +108,13 @@ def read_or_empty(
     """A ledger that may be absent or zero bytes, as a typed table.
 
     A first run has no ledgers yet; an interrupted run can leave a zero-byte
-    file.  Both read as zero rows with ``schema`` instead of failing.
+    file.  Both read as zero rows with ``schema`` instead of failing.  Runs that
+    are still being written, or were broken off, are left out.
     """
-    if path_size(spark, path) == 0:
+    parts = whole_parts(spark, path)
+    if not parts:
         return spark.createDataFrame([], schema)
-    return read_ledger(spark, path, schema, header, fmt)
+    return read_ledger(spark, parts, schema, header, fmt)
 
 
 def read_ledgers(

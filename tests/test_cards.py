@@ -34,7 +34,7 @@ def test_directory_without_fourth_table_is_quarantined(spark):
     pages = page_df(spark, [(2, url, P.HEAD + P.BOX + P.TAIL, T0)])
     out = H.directory_outcome(pages)
     assert H.frontier_from_outcome(out).count() == 0
-    assert [r.reason for r in H.directory_quarantine(out).collect()] == ["missing_table"]
+    assert [r.reason for r in H.quarantined(out).collect()] == ["missing_table"]
 
 
 def card_url(card, code="0700000002"):
@@ -67,7 +67,7 @@ def test_card_without_params_is_quarantined(spark):
     pages = page_df(spark, [(9, ROOT + "state_html/jcr.aspx?reg_no=ZX-9", P.card("ZX-9", []), T0),
                             (10, card_url("ZX-10"), P.HEAD + P.BOX + P.TAIL, T0)])
     out = H.card_outcome(H.parsed_pages(pages, "card"))
-    assert sorted((r.page_id, r.reason) for r in H.card_quarantine(out).collect()) == [
+    assert sorted((r.page_id, r.reason) for r in H.quarantined(out).collect()) == [
         (9, "missing_param"), (10, "missing_table")]
     assert H.household_rows_of(out).count() == 0
 

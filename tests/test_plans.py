@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from rollbook.operators import rolls as R
 from rollbook.plans import harvest as H
 from rollbook.plans import jobs
 
@@ -84,6 +85,12 @@ def test_html_is_exchanged_once_and_never_sorted(spark, small, outcome, kind, la
     assert exchanges_and_sorts_of_html(df) == ["Exchange"]
 
 
+def test_wanted_pages_are_exchanged_once_and_never_sorted(spark, small):
+    links = jobs._links(spark, small).selectExpr("muster_url as url")
+    df = R.with_validity(H.parse_latest(jobs._pages(spark, small), links)).select("page_id", "valid")
+    assert exchanges_and_sorts_of_html(df) == ["Exchange"] and parse_steps(plan(df)) == 1
+
+
 def test_tag_counts_exchange_no_html(spark, small):
     assert exchanges_and_sorts_of_html(jobs.page_tag_counts(spark, small)) == []
 

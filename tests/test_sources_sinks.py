@@ -104,7 +104,8 @@ def test_route_items_saves_only_household_and_roll_items(spark, tmp_path):
     }
     out = {r.sink: r.n_rows for r in K.route_items(spark, items, str(tmp_path / "sinks")).collect()}
     assert out == {"jobcard": 2, "muster": 1}
-    assert sorted(os.listdir(tmp_path / "sinks")) == ["jobcard", "muster"]
+    saved = [name for name in os.listdir(tmp_path / "sinks") if not name.startswith("_")]  # beside marks of open runs
+    assert sorted(saved) == ["jobcard", "muster"]
     assert K.sink_name("BadMusterLinkItem") == "badmusterlink"
 
 

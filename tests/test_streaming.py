@@ -5,6 +5,7 @@ from collections import Counter
 
 import pages as P
 from rollbook import schemas as S
+from rollbook.operators.retry import new_failures, retry_triage
 from rollbook.plans import harvest as H
 from rollbook.streaming import jobs as SJ
 
@@ -119,3 +120,33 @@ def test_copies_combine_within_each_partition(spark):
     assert sorted(r.page_id for r in two.collect()) == [1, 2]
     spread = drop_copies_within_partitions(pages_df(spark, rows[:5]).repartition(3))
     assert 1 <= spread.count() <= 3
+
+
+def test_failures_decided_as_the_log_arrives(spark, tmp_path):
+    """Late, repeated and unordered rows, a success after the URL was given up, and a stop in between."""
+    def at(url, attempt, status=None, reason=None, exempt=False, day=0):
+        return url, attempt, status, reason, exempt, T0 + dt.timedelta(days=day)
+
+    log = [at("dead", i, reason=f"timeout {i}") for i in range(1, 22)] + [at("alive", i, 500, "HTTP 500") for i in range(1, 22)]
+    log += [at("exempt", 1, 404, exempt=True), at("held", 1, 500, "x", True), at("tried", 1, 500, "x")]
+    late = [at("alive", 22, 200), at("dead", 21, reason="timeout 21"), at("dead", 21, reason="reset", day=1), at("exempt", 1, 404, exempt=True)]
+    held = spark.createDataFrame([("held", "x")], S.FAILED_FETCH_SCHEMA)
+    inbox, changes, ckpt = str(tmp_path / "inbox"), str(tmp_path / "changes"), str(tmp_path / "ck")
+    seen = []
+    for part in (log[::2], log[1::2], late):
+        spark.createDataFrame(part, S.ATTEMPTS_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+        for _ in range(2):  # the second start finds nothing new
+            SJ.run_failure_ledger(spark, inbox, held, changes, ckpt, max_files=1)
+        seen.append(sorted(tuple(r) for r in SJ.given_up(spark, changes).collect()))
+    exempt = ("exempt", "")
+    assert seen == [[exempt], [("alive", "HTTP 500"), ("dead", "timeout 21"), exempt], [("dead", "reset"), exempt]]
+    batch = new_failures(retry_triage(spark.createDataFrame(log + late, S.ATTEMPTS_SCHEMA)), held)
+    assert sorted(tuple(r) for r in batch.collect()) == seen[-1]
+
+
+def test_the_link_ledger_is_read_once_for_all_micro_batches(spark):
+    """Micro-batches join with the kept keys, not with the ledger's files."""
+    rows = spark.createDataFrame([("1", "W"), ("1", "W"), ("2", None)], "msr_no string, work_code string")
+    with SJ.held_keys(rows, SJ.ROLL_KEYS) as held:
+        assert held.count() == 2
+        assert "InMemoryTableScan" in SJ.anti_join(rows, held, SJ.ROLL_KEYS, null_safe=True)._jdf.queryExecution().executedPlan().toString()
