@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -18,6 +17,8 @@ from pyspark.sql import functions as F
 from rollbook.llm.common import WordTable
 
 NO_MERGE = np.int64(1) << 62
+# words from this many symbols on are merged one by one, with trees of plain numbers
+LONG_WORD = 1024
 # splits lower-case ASCII text as the tokenizer file does; other text goes through the file's own splitter
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zA-Z]+|[0-9]|[^\sa-zA-Z0-9]+", re.ASCII)
 
@@ -43,6 +44,7 @@ class PairMerger:
         self.by_rank = merged
         self.rank = np.argsort(left * self.width + right, kind="stable")
         self.pairs = (left * self.width + right)[self.rank]
+        self.rank_of = dict(zip(self.pairs.tolist(), self.rank.tolist()))
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pair = left * self.width + right
@@ -54,13 +56,53 @@ class PairMerger:
         out: list[list[int]] = [*words]
         sizes = defaultdict(list)
         for i, word in enumerate(words):
-            if len(word) > 1:
+            if len(word) >= LONG_WORD:
+                out[i] = self._merge_long(word)
+            elif len(word) > 1:
                 sizes[1 << len(word).bit_length()].append(i)
         for size, members in sizes.items():
             for i, merged in zip(members, self._merge([words[i] for i in members], size), strict=True):
                 out[i] = merged
         return out
 
+    def _merge_long(self, word: list[int]) -> list[int]:
+        """One word: each merge updates three leaves and the nodes above them."""
+        symbols, size, none = [*word], 1 << (len(word) - 1).bit_length(), int(NO_MERGE)
+        after, before = [*range(1, len(word)), -1], [*range(-1, len(word) - 1)]
+
+        def leaf(at: int) -> int:
+            if after[at] < 0:
+                return none
+            rank = self.rank_of.get(symbols[at] * self.width + symbols[after[at]])
+            return none if rank is None else rank * size + at
+
+        tree = [none] * size + [leaf(at) for at in range(len(word))] + [none] * (size - len(word))
+        for node in range(size - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+        def update(at: int, value: int) -> None:
+            node = at + size
+            tree[node] = value
+            while node > 1:
+                other = tree[node ^ 1]
+                value, node = value if value < other else other, node >> 1
+                if tree[node] == value:
+                    break
+                tree[node] = value
+
+        while tree[1] < none:
+            rank, at = divmod(tree[1], size)
+            gone = after[at]
+            symbols[at], symbols[gone] = int(self.by_rank[rank]), -1
+            after[at] = after[gone]
+            if after[gone] >= 0:
+                before[after[gone]] = at
+            update(gone, none)
+            update(at, leaf(at))
+            if before[at] >= 0:
+                update(before[at], leaf(before[at]))
+        return [symbol for symbol in symbols if symbol >= 0]
+
     def _merge(self, words: list[list[int]], size: int) -> Iterator[list[int]]:
         """Words of fewer than ``size`` symbols, a power of two; the last place marks both ends of a word."""
         lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
@@ -134,22 +176,22 @@ class WordBpe:
         self.byte_character = dict(enumerate(byte_characters()))
         self.chunks = WordTable(self._encode_chunks, 200_000)
 
-    def _words(self, chunk: str) -> list[str]:
-        """Words in the vocabulary's spelling; of a special token, the token itself."""
-        if chunk in self.special:
+    def _words(self, chunk: str | tuple[str]) -> list[str | tuple[str]]:
+        """Words in the vocabulary's spelling; a special token stays as it is."""
+        if isinstance(chunk, tuple):
             return [chunk]
         if chunk.isascii():
-            return [word.translate(self.byte_character) for word in ASCII_WORDS.findall(chunk)]
+            return [word.translate(self.byte_character) for word in ASCII_WORDS.findall(chunk.lower())]
         return [word for word, _ in self.split(self.normalise(chunk))]
 
-    def _encode_chunks(self, chunks: list[str]) -> Iterator[tuple[str, str]]:
+    def _encode_chunks(self, chunks: list[str | tuple[str]]) -> Iterator[tuple[str, str]]:
         split = [self._words(chunk) for chunk in chunks]
-        distinct = list(set().union(*split) - self.special.keys())
+        distinct = [word for word in set().union(*split) if isinstance(word, str)]
         symbols = [[self.ids[c] for c in word[:-1]] + [self.ids[word[-1] + self.suffix]] for word in distinct]
         encoded = {
             word: (" ".join(map(str, ids)), self.decode(ids))
             for word, ids in zip(distinct, self.merger.merge(symbols), strict=True)
-        } | {token: (str(i), token) for token, i in self.special.items()}
+        } | {(token,): (str(i), token) for token, i in self.special.items()}
         for words in split:
             done = [encoded[word] for word in words]
             yield " ".join([ids for ids, _ in done]), " ".join([text for _, text in done])
@@ -158,17 +200,19 @@ class WordBpe:
         """The tokens of ``ids``, joined by blanks: this vocabulary has no decoder of its own."""
         return " ".join([self.tokens[i] for i in ids])
 
-    def _chunks(self, text: str) -> list[str]:
-        """Lower-cased text between white space, which no token holds; special tokens as they are."""
-        out: list[str] = []
+    def _chunks(self, text: str) -> list[str | tuple[str]]:
+        """The text between white space, which no token holds; special tokens, each alone in a tuple.
+
+        A special token counts only as it is spelt in the text, not after lower-casing.
+        """
+        out: list[str | tuple[str]] = []
         for part in self.around_special.split(text) if "<" in text else [text]:
             if part in self.special:
-                out.append(part)
-                continue
-            # letter by letter, so a final sigma is an ordinary one
-            lower = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            separators = any(c in lower for c in "\x1c\x1d\x1e\x1f")  # white space to Python, symbols to the tokenizer
-            out += re.split(r"[ \t-\r]+", lower) if separators else lower.split()
+                out.append((part,))
+            elif any(c in part for c in "\x1c\x1d\x1e\x1f"):  # white space to Python, symbols to the tokenizer
+                out += re.split(r"[^\S\x1c-\x1f]+", part)
+            else:
+                out += part.split()
         return out
 
     def encode(self, texts: Iterable[str]) -> Iterator[tuple[str, str]]:

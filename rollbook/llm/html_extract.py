@@ -16,25 +16,32 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.I)
+# an attribute with its value; as in browsers, a quote counts only at the start of a value
+ATTRIBUTE = r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*))?)?"""
+ATTRIBUTES = re.compile(ATTRIBUTE)
+TOKENS = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/=]+|{re.sub(r'[(](?![?])', '(?:', ATTRIBUTE)})*+)>|<[!?][^>]*>", re.S)
+NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
 
 # text between these tags is never shown as page text
-UNREAD = {"script", "style", "noscript", "template", "svg", "title", "textarea", "select", "iframe", "object", "math"}
+UNREAD = {"script", "style", "noscript", "template", "svg", "title", "textarea", "select", "iframe", "object", "annotation"}
 # tags that stand inside a line of text and do not end a block
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
     "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+    "math", "mfrac", "mi", "mn", "mo", "mover", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtext",
+    "munder", "munderover", "semantics",
 }
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # parts of a page that their tag already marks as boilerplate or as content
 BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "header", "menu", "button", "dialog", "fieldset", "figure"}
 CONTENT_TAGS = {"article", "main"}
 BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|masthead|menu|"
-    r"nav\w*|newsletter|notice|pagination|popup|promo\w*|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe|"
-    r"tags|toolbar|widget)(?=$|[\s_-])", re.I)
+    r"(?:^|[\s_-])(?:ads?|advert\w*|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|menu|"
+    r"nav\w*|newsletter|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|"
+    r"toolbar|widget)(?=$|[\s_-])", re.I)
+# these name boilerplate around an article, but inside one its headline, a section or a remark
+OUTER_BOILERPLATE_NAMES = re.compile(r"(?:^|[\s_-])(?:banner|header|masthead|notice|search|tags)(?=$|[\s_-])", re.I)
 # names that tell which parts a page has or lacks, not what the element is
 LAYOUT_NAMES = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S+", re.I)
 # tags that make even an article inside them a side matter
@@ -43,7 +50,9 @@ CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|post
 
 # log-odds of a block being content, by what is known about it
 BOILERPLATE_PLACE, CONTENT_PLACE, NAMED_CONTENT = -6.0, 3.0, 1.5
-HEADING, LINKS, LENGTH, BASE = 0.5, -5.0, 0.9, -2.5
+HEADING, LINKS, LENGTH, BASE = 0.5, -5.0, 0.9, -1.0
+# beside an <article> or <main> there is little content, and inside it links say less
+BESIDE_CONTENT, LINKS_IN_CONTENT = -1.5, -2.0
 # cost of different labels: for blocks next to each other, and for blocks next to each other under one parent
 ADJACENT, SIBLINGS = 0.3, 0.7
 # and for the next block in the same container and kind of place, if others lie between: as much as for siblings, and what
@@ -136,7 +145,7 @@ def text_blocks(page: str) -> list[Block]:
             for number in path:
                 elements[number].holds_main = True
     finish()
-    places = [0.0]
+    places = [BESIDE_CONTENT if mains else 0.0]
     for element in elements[1:]:
         places.append(_place(element, places[element.outer]))
     containers = {element.outer for element in elements[1:]}
@@ -155,12 +164,16 @@ def _place(element: Element, outer: float) -> float:
     name, attributes = element.name, element.attributes
     if outer <= BOILERPLATE_PLACE:
         return outer
-    names = " ".join("".join(groups) for groups in NAMES.findall(attributes)) if attributes else ""
+    values: dict[str, str] = {}
+    for attribute, *value in ATTRIBUTES.findall(attributes):
+        values.setdefault(attribute.lower(), "".join(value))
+    names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role"))
     inside_content = outer >= CONTENT_PLACE
-    if HIDDEN.search(attributes):
+    if "hidden" in values or values.get("aria-hidden", "").lower() == "true" or NO_DISPLAY.search(values.get("style", "")):
         return BOILERPLATE_PLACE
     if not element.holds_main and name not in ("html", "body"):
-        if BOILERPLATE_NAMES.search(LAYOUT_NAMES.sub("", names)):
+        own = LAYOUT_NAMES.sub("", names)
+        if BOILERPLATE_NAMES.search(own) or not inside_content and OUTER_BOILERPLATE_NAMES.search(own):
             return BOILERPLATE_PLACE
         if name in BOILERPLATE_TAGS and not (inside_content and name in ("header", "figure")):
             return BOILERPLATE_PLACE
@@ -171,8 +184,9 @@ def _place(element: Element, outer: float) -> float:
 
 def content_odds(block: Block) -> float:
     """The classifier: log-odds that a block is content, from its place, length and share of linked text."""
+    links = LINKS_IN_CONTENT if block.place >= CONTENT_PLACE else LINKS
     return (BASE + block.place + HEADING * block.heading + LENGTH * math.log(1 + len(block.text) / 10)
-            + LINKS * block.linked / len(block.text))
+            + links * block.linked / len(block.text))
 
 
 def minimum_cut(gains: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:

@@ -202,6 +202,7 @@ def test_packed_documents_hold_the_tokenizers_ids(docs, texts, empty, tokenizer_
 
 
 ODD_TEXTS = [
+    "<|ENDOFTEXT|> a <|EndOfText|>", "\u09fe\u0e39", "x\u0085y\x1cq É",
     "a  b\n c", " \n x", "<|endoftext|> x<|endoftext|>y", "ΑΣ ΣΑΣ İx", "it's we'll 123 x²", "\x1c a\x85b 　c", "a▁b ▁ ", "e\u0301 ́",
 ]
 
@@ -226,6 +227,16 @@ def test_word_bpe_encodes_and_decodes_as_the_library(texts, tokenizer_dir):
         assert decoded == library.decode(expected, skip_special_tokens=False)
 
 
+def test_long_words_merge_like_short_ones(tokenizer_dir, monkeypatch):
+    """One by one with plain numbers, or many at once."""
+    file, rng = os.path.join(tokenizer_dir, "word_bpe_49k.json"), random.Random(6)
+    words = ["".join(rng.choices("abcdehinorst", k=k)) for k in (1, 2, 3, 64, 65, 900, 1023)]
+    expected = list(bpe.WordBpe(file).encode(words))
+    monkeypatch.setattr(bpe, "LONG_WORD", 2)
+    assert list(bpe.WordBpe(file).encode(words)) == expected
+    assert list(bpe.WordBpe(file).encode(["ab" * 100_000]))[0][0].count(" ") > 1000
+
+
 def test_unigram_counts_equal_the_library(docs, tokenizer_dir):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -380,6 +391,31 @@ def test_a_short_paragraph_between_adverts_stays():
     assert html_extract.main_text(page).split("\n") == [said.strip(), "Nobody was hurt.", said.strip()]
 
 
+SAID = "The river rose in the night, and the lower road is shut."
+
+
+@pytest.mark.parametrize("page, expected", [
+    ('<article class="overflow-hidden"><p>{}</p></article>', "{}"),
+    ('<div style="overflow:hidden"><article aria-hidden="false"><p>{}</p></article></div>', "{}"),
+    ("<body><h1>News</h1><p>{}</p><p>{}</p></body>", "News\n{}\n{}"),
+    ("<body><div>" + "<p>{}</p>" * 8 + "</div></body>", "\n".join(["{}"] * 8)),
+    ("<article><p data-x=it's>{}</p></article>", "{}"),
+    ('<article><p title="a"">{}</p></article>', "{}"),
+    ('<article><section id="search"><p>{}</p></section></article>', "{}"),
+    ('<article><div class="post-header"><h1>News</h1></div><p>{}</p></article>', "News\n{}"),
+    ("<article><p>{}</p><ul><li><a href=x>A source</a></li><li><a href=y>Another source</a></li></ul></article>", "{}\nA source\nAnother source"),
+    ("<article><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds. {}</p></article>", "So x=2 holds. {}"),
+    ('<article><p>{}</p><p hidden>no</p><div style="display: none">no</div><p aria-hidden=true>no</p></article>', "{}"),
+    ("<nav><a href=x>Home</a></nav><div><a href=1>One</a> <a href=2>Two</a></div>", "")])
+def test_ordinary_pages_give_their_article(page, expected):
+    assert html_extract.main_text(page.replace("{}", SAID)) == expected.replace("{}", SAID)
+
+
+def test_a_very_long_page_is_read_whole():
+    paragraphs = [f"{SAID} Part {i}." for i in range(20_000)]
+    assert html_extract.main_text("<article><p>" + "<p>".join(paragraphs) + "</article>").split("\n") == paragraphs
+
+
 def test_minimum_cut_equals_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(60):
