@@ -15,25 +15,37 @@ from rollbook.llm import language, near_dedup, packing, quality
 from rollbook.llm.common import stored
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` as a struct ``row`` beside what the stages read, so that no column can clash with those they add."""
+    return docs.select(F.struct("*").alias("row"), "doc_id", "text", "lang")
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return quality.judge_quality(docs).where("quality.kept").select(*docs.columns)
+    """Drop documents that fail the quality rules; null texts and short ones are among them."""
+    return quality.judge_quality(whole_rows(docs), carry=["row"]).where("quality.kept").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too far from every language."""
+    """Drop documents that are too far from every language.
+
+    Languages are learnt from the documents that name theirs. If none does, there is nothing to judge by, and all stay.
+    """
     model = language.fit_languages(docs)
-    return docs.withColumn("_found", language.identify(F.col("text"), model)).where("_found.accepted").select(*docs.columns)
+    if not model.languages:
+        return docs
+    found = whole_rows(docs).withColumn("found", language.identify(F.col("text"), model))
+    return found.where("found.accepted").select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate group: the one with the smallest id, or any if none has an id."""
     # ids may be missing or repeated, so rows get numbers, which have to be stored to stay the same
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    keyed = numbered.select("text", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("key"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text").withColumn("number", F.monotonically_increasing_id())
+    numbered = stored(rows, "numbered")
+    keyed = numbered.select("text", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number").alias("key"))
     groups = near_dedup.near_duplicate_groups(keyed, id_col="key", shingle_words=3, max_bits=3)
-    firsts = groups.select("component_id._row").distinct()
-    return numbered.join(firsts, "_row", "left_semi").select(*docs.columns)
+    firsts = groups.select("component_id.number").distinct()
+    return numbered.join(firsts, "number", "left_semi").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
