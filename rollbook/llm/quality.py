@@ -77,6 +77,14 @@ def passages(text: str) -> list[bytes]:
     return [b" ".join(words[a:b]) for a, b in pairwise(cuts) if a < b]
 
 
+def sketch(text: str) -> int:
+    """The least hash of three words in a row: near copies of a text mostly have the same, other texts hardly ever."""
+    words = text.encode("utf-8", "replace").split()
+    hashes = np.fromiter(map(crc32, words), dtype=np.uint64, count=len(words))
+    mixed = (hashes[:-2] * 3 + hashes[1:-1] * 5 + hashes[2:] * 7) * np.uint64(0x9E3779B97F4A7C15)
+    return int(mixed.min(initial=np.uint64(1 << 64 - 1)) >> np.uint64(1))
+
+
 def distinct_passages(docs: DataFrame, text_col: str, lang: Column) -> DataFrame:
     """(lang, text) of every different passage, so that copies and near copies of a text weigh no more than one."""
 
@@ -235,8 +243,8 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     failed, and the perplexity lies in the band of the row's language. Rows without a language form one of their
     own. Null texts have no words and fail. A column of ``docs`` named ``quality`` is replaced.
 
-    The band reaches BAND_WIDTH times the range between the quartiles beyond them. Each distinct text counts once for
-    the quartiles, and the range is at least LEAST_RANGE.
+    The band reaches BAND_WIDTH times the range between the quartiles beyond them. A text counts once for
+    the quartiles, with its copies and most near copies, and the range is at least LEAST_RANGE.
     """
     carry = [c for c in (carry or docs.columns) if c != "quality"]
     lang = F.coalesce(F.col(lang_col), F.lit(""))
@@ -247,11 +255,12 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         GramTable(table["gram"].to_numpy(), table["log_p"].to_numpy(), languages))
 
     @F.pandas_udf("struct<lang: string, n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, "
-                  "n_repeat_words: long, size: long, log_p: double, rare: array<long>>")
+                  "n_repeat_words: long, sketch: long, size: long, log_p: double, rare: array<long>>")
     def measure(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
         texts = texts.fillna("")
         out = pd.DataFrame([text_counts(t) for t in texts], columns=COUNTS, index=texts.index)
         out.insert(0, "lang", langs)
+        out["sketch"] = [sketch(t) for t in texts]
         scores = pd.Series([(0, 0.0, [])] * len(texts), index=texts.index, dtype=object)
         for lang, own in texts.groupby(langs):
             if lang in model.value.languages:
@@ -260,10 +269,8 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         out["size"], out["log_p"], out["rare"] = zip(*scores) if len(scores) else ([], [], [])
         return out
 
-    measured = docs.select(*carry, F.struct(
-        measure(F.col(text_col), lang).alias("found"), F.xxhash64(text_col).alias("text_hash")).alias("quality"))
-    measured = stored(measured.withColumn("quality", F.struct(
-        "quality.found.*", "quality.text_hash", F.monotonically_increasing_id().alias("row"))), "quality")
+    measured = docs.select(*carry, measure(F.col(text_col), lang).alias("quality"))
+    measured = stored(measured.withColumn("quality", F.struct("quality.*", F.monotonically_increasing_id().alias("row"))), "quality")
     log_p = F.col("quality.log_p")
     if not complete:
         rest = (
@@ -279,7 +286,7 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     q = F.col("quality")
     failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > 50 * q["n_words"])
     value = F.col("quality.log_perplexity")
-    distinct = measured.where(~failed).groupBy(q["lang"].alias("lang"), q["text_hash"].alias("text_hash")).agg(
+    distinct = measured.where(~failed).groupBy(q["lang"].alias("lang"), q["sketch"].alias("sketch")).agg(
         F.min(value).alias("value"))
     quartiles = {r["lang"]: r["q"] for r in distinct.groupBy("lang").agg(
         F.percentile_approx("value", [0.25, 0.75], 10_000).alias("q")).collect()}

@@ -326,6 +326,16 @@ def test_quality_verdicts(spark, docs, empty):
     assert quality.judge_quality(empty).count() == 0
 
 
+def test_near_copies_count_as_one_text():
+    """One word of 120 changed in each copy."""
+    words = sentence(1, 120).split()
+    copies = {quality.sketch(" ".join([*words[:i], f"new{i}", *words[i + 1:]])) for i in range(120)}
+    assert len(copies) <= 20
+    rng = random.Random(7)
+    assert len({quality.sketch(" ".join(str(rng.randrange(5000)) for _ in range(120))) for _ in range(50)}) == 50
+    assert quality.sketch("") == quality.sketch("two words")
+
+
 @pytest.mark.parametrize("edited", [False, True])
 def test_copies_do_not_narrow_the_perplexity_band(spark, edited):
     """Most rows of the language are copies, exact or with one word changed; they and the other texts are kept."""
