@@ -40,9 +40,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate group: the one with the smallest id, or any if none has an id."""
     # ids may be missing or repeated, so rows get numbers, which have to be stored to stay the same
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text").withColumn("number", F.monotonically_increasing_id())
-    numbered = stored(rows, "numbered")
-    keyed = numbered.select("text", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number").alias("key"))
+    numbered = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered")
+    keyed = numbered.select(
+        "row.text", F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "number").alias("key"))
     groups = near_dedup.near_duplicate_groups(keyed, id_col="key", shingle_words=3, max_bits=3)
     firsts = groups.select("component_id.number").distinct()
     return numbered.join(firsts, "number", "left_semi").select("row.*")
