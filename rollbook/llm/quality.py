@@ -29,6 +29,8 @@ BAND_WIDTH = 3.0
 # the range between the quartiles counts as at least this much, so that many near copies of a text cannot close the band
 LEAST_RANGE = 0.03
 MIN_WORDS = 50
+# texts whose words are held in memory together
+TEXTS_AT_ONCE = 500
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 EDGE = 0x20  # a blank marks both ends of a word, which holds none
@@ -196,6 +198,10 @@ class GramTable:
 
     def measure(self, texts: list[str], lang: str) -> Iterator[tuple[int, float, list[int]]]:
         """Of each text: its symbols, their log-probability as far as the table knows it, and the other n-grams."""
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            yield from self._measure(texts[at: at + TEXTS_AT_ONCE], lang)
+
+    def _measure(self, texts: list[str], lang: str) -> Iterator[tuple[int, float, list[int]]]:
         split, code = [text.encode("utf-8", "replace").split() for text in texts], self.languages[lang]
         for words, scores in zip(split, self._words(code).of_texts(split), strict=True):
             total, rare = sum(scores), []
