@@ -16,7 +16,7 @@ from rollbook.functions.text import format_pct
 from rollbook.functions.urls import url_param, url_param_split
 
 
-def _key_columns(keys: list[str], null_safe: bool) -> list[Column]:
+def key_columns(keys: list[str], null_safe: bool) -> list[Column]:
     """Join-key columns for ``keys``; null-safe keys become (value or '', is-null) pairs.
 
     As plain columns, a null-safe match is an ordinary equi-join, so the
@@ -31,7 +31,7 @@ def _key_columns(keys: list[str], null_safe: bool) -> list[Column]:
     return out
 
 
-def _key_names(keys: list[str], null_safe: bool) -> list[str]:
+def key_names(keys: list[str], null_safe: bool) -> list[str]:
     return [n for k in keys for n in ([f"_k_{k}", f"_n_{k}"] if null_safe else [f"_k_{k}"])]
 
 
@@ -44,7 +44,7 @@ def key_set(ledger: DataFrame, keys: list[str], null_safe: bool = False) -> Data
     row instead of all of its ledger rows.  Without ``null_safe`` a null key
     never matches and is dropped here.
     """
-    ks = ledger.select(*_key_columns(keys, null_safe))
+    ks = ledger.select(*key_columns(keys, null_safe))
     if not null_safe:
         for k in keys:
             ks = ks.where(F.col(f"_k_{k}").isNotNull())
@@ -52,19 +52,19 @@ def key_set(ledger: DataFrame, keys: list[str], null_safe: bool = False) -> Data
 
 
 def _keyed(left: DataFrame, keys: list[str], null_safe: bool) -> DataFrame:
-    return left.select("*", *_key_columns(keys, null_safe))
+    return left.select("*", *key_columns(keys, null_safe))
 
 
 def anti_join(left: DataFrame, ledger: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
     """Rows of ``left`` whose keys are not among the ledger's (repeats of ``left`` kept)."""
-    names = _key_names(keys, null_safe)
+    names = key_names(keys, null_safe)
     out = _keyed(left, keys, null_safe).join(key_set(ledger, keys, null_safe), names, "left_anti")
     return out.select(*left.columns)
 
 
 def semi_join(left: DataFrame, ledger: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
     """Rows of ``left`` whose keys are among the ledger's (repeats of ``left`` kept)."""
-    names = _key_names(keys, null_safe)
+    names = key_names(keys, null_safe)
     out = _keyed(left, keys, null_safe).join(key_set(ledger, keys, null_safe), names, "left_semi")
     return out.select(*left.columns)
 
@@ -75,7 +75,7 @@ def flag_join(left: DataFrame, ledger: DataFrame, keys: list[str], null_safe: bo
 
     A left outer join against the distinct key set never fans ``left`` out.
     """
-    names = _key_names(keys, null_safe)
+    names = key_names(keys, null_safe)
     ks = key_set(ledger, keys, null_safe).withColumn(flag, F.lit(True))
     return _keyed(left, keys, null_safe).join(ks, names, "left").select(*left.columns, flag)
 

@@ -30,6 +30,7 @@ from rollbook.plans import worklists as W
 from rollbook.plans.report import progress_report as report_op
 from rollbook.session import new_run_dir
 from rollbook.sources import ledgers as L
+from rollbook.sources.key_index import KeyIndex
 
 
 def table(folder: str, name: str) -> str:
@@ -588,3 +589,20 @@ def route_items(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "route_items")
     items = H.all_items(spark, _pages(spark, folder), run, save=SAVED_SINKS)
     return route_op(spark, items, f"{run}/sinks")
+
+
+def pending_work(spark: SparkSession, folder: str, index_dir: str | None = None, buckets: int | None = None) -> DataFrame:
+    """(phase, url) of every card and roll link still to fetch, planned from an index of ledger keys.
+
+    Only ledger runs that the index below ``index_dir`` does not cover yet are read. Without ``index_dir`` a new
+    index is made below the checkpoint folder. ``buckets`` is by default the session's number of shuffle partitions.
+    """
+    root = index_dir or new_run_dir(spark, "ledger_keys")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cards = KeyIndex(spark, f"{root}/cards", ["job_card"], buckets=buckets)
+    cards.catch_up(table(folder, "household_ledger"), lambda session, parts: L.read_household_ledger(session, parts).select(
+        F.col("job_card_number").alias("job_card")))
+    rolls = KeyIndex(spark, f"{root}/rolls", FR.ROLL_KEYS, null_safe=True, buckets=buckets)
+    rolls.catch_up(table(folder, "roll_ledger"), L.read_roll_ledger)
+    return cards.pending(_frontier(spark, folder)).select(F.lit("cards").alias("phase"), "url").unionByName(
+        rolls.pending(_links(spark, folder)).select(F.lit("rolls").alias("phase"), F.col("muster_url").alias("url")))

@@ -52,6 +52,7 @@ JOB_SQL = {
     "work_payments": "payments_per_worker",
     "work_payment_report": "payments_per_work",
     "overbooked_days": "overbooked_card_days",
+    "pending_work": "links_still_to_fetch",
 }
 
 

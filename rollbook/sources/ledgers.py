@@ -66,6 +66,16 @@ def whole_parts(spark: SparkSession, path: str) -> list[str]:
     return [part.toString() for part in parts if part.getName().startswith("run=") and part.getName() not in hidden]
 
 
+def run_parts(spark: SparkSession, path: str) -> list[str]:
+    """The table at ``path`` run by run, as far as readers may see it; a table without run folders is one part."""
+    parts = whole_parts(spark, path)
+    if parts != [path]:
+        return parts
+    folder, fs = _hadoop_path(spark, path)
+    runs = [status.getPath() for status in fs.listStatus(folder) if status.getPath().getName().startswith("run=")]
+    return [run.toString() for run in runs] or parts
+
+
 def _is_csv(path: str, fmt: str | None) -> bool:
     if fmt:
         return fmt == "csv"
