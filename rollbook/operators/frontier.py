@@ -184,6 +184,13 @@ def roll_progress(links: DataFrame, rolls: DataFrame) -> DataFrame:
     return agg.select(*_progress(F.col("t"), F.col("p"), ROLL_DONE, ROLL_TODO))
 
 
+def progress_of_pending(links: DataFrame, pending: DataFrame, done_msg: str, todo_msg: str) -> DataFrame:
+    """One progress row from all links and those still pending, where the ledger itself need not be read."""
+    marked = links.select(F.lit(False).alias("p")).unionByName(pending.select(F.lit(True).alias("p")))
+    agg = marked.agg(F.count_if(~F.col("p")).alias("t"), F.count_if("p").alias("p"))
+    return agg.select(*_progress(F.col("t"), F.col("p"), done_msg, todo_msg))
+
+
 COUNCIL_DONE = "List of job card urls was populated for all panchayats"
 COUNCIL_TODO = (
     "WARNING: list of job card urls doesn't contain all the study panchayats. "

@@ -27,7 +27,7 @@ from rollbook.operators.sinks import SAVED_SINKS, append_run, route_items as rou
 from rollbook.operators.tree import parse_page_tree as parse_tree
 from rollbook.plans import harvest as H
 from rollbook.plans import worklists as W
-from rollbook.plans.report import progress_report as report_op
+from rollbook.plans.report import progress_report as report_op, report_of
 from rollbook.session import new_run_dir
 from rollbook.sources import ledgers as L
 from rollbook.sources.key_index import KeyIndex
@@ -591,12 +591,8 @@ def route_items(spark: SparkSession, folder: str) -> DataFrame:
     return route_op(spark, items, f"{run}/sinks")
 
 
-def pending_work(spark: SparkSession, folder: str, index_dir: str | None = None, buckets: int | None = None) -> DataFrame:
-    """(phase, url) of every card and roll link still to fetch, planned from an index of ledger keys.
-
-    Only ledger runs that the index below ``index_dir`` does not cover yet are read. Without ``index_dir`` a new
-    index is made below the checkpoint folder. ``buckets`` is by default the session's number of shuffle partitions.
-    """
+def _key_indexes(spark: SparkSession, folder: str, index_dir: str | None, buckets: int | None) -> tuple[KeyIndex, KeyIndex]:
+    """The key indexes of the household and the roll ledger, with every whole run of both covered."""
     root = index_dir or new_run_dir(spark, "ledger_keys")
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cards = KeyIndex(spark, f"{root}/cards", ["job_card"], buckets=buckets)
@@ -604,5 +600,27 @@ def pending_work(spark: SparkSession, folder: str, index_dir: str | None = None,
         F.col("job_card_number").alias("job_card")))
     rolls = KeyIndex(spark, f"{root}/rolls", FR.ROLL_KEYS, null_safe=True, buckets=buckets)
     rolls.catch_up(table(folder, "roll_ledger"), L.read_roll_ledger)
+    return cards, rolls
+
+
+def pending_work(spark: SparkSession, folder: str, index_dir: str | None = None, buckets: int | None = None) -> DataFrame:
+    """(phase, url) of every card and roll link still to fetch, planned from an index of ledger keys.
+
+    Only ledger runs that the index below ``index_dir`` does not cover yet are read. Without ``index_dir`` a new
+    index is made below the checkpoint folder. ``buckets`` is by default the session's number of shuffle partitions.
+    """
+    cards, rolls = _key_indexes(spark, folder, index_dir, buckets)
     return cards.pending(_frontier(spark, folder)).select(F.lit("cards").alias("phase"), "url").unionByName(
         rolls.pending(_links(spark, folder)).select(F.lit("rolls").alias("phase"), F.col("muster_url").alias("url")))
+
+
+def indexed_progress_report(
+    spark: SparkSession, folder: str, index_dir: str | None = None, buckets: int | None = None,
+) -> DataFrame:
+    """The progress report, reading only those ledger runs that the key index does not cover yet (see ``pending_work``)."""
+    cards, rolls = _key_indexes(spark, folder, index_dir, buckets)
+    frontier, links = _frontier(spark, folder), _links(spark, folder)
+    return report_of(
+        FR.council_progress(_councils(spark, folder), frontier),
+        FR.progress_of_pending(frontier, cards.pending(frontier), FR.CARD_DONE, FR.CARD_TODO),
+        FR.progress_of_pending(links, rolls.pending(links), FR.ROLL_DONE, FR.ROLL_TODO))

@@ -53,6 +53,7 @@ JOB_SQL = {
     "work_payment_report": "payments_per_work",
     "overbooked_days": "overbooked_card_days",
     "pending_work": "links_still_to_fetch",
+    "indexed_progress_report": "harvest_progress_report",
 }
 
 

@@ -17,11 +17,12 @@ def progress_report(
 
     Each block is a one-row aggregate; the union is three rows, ordered by seq.
     """
-    blocks = [
-        (1, "councils", council_progress(councils, frontier)),
-        (2, "cards", card_progress(frontier, households)),
-        (3, "rolls", roll_progress(links, rolls)),
-    ]
+    return report_of(council_progress(councils, frontier), card_progress(frontier, households), roll_progress(links, rolls))
+
+
+def report_of(councils: DataFrame, cards: DataFrame, rolls: DataFrame) -> DataFrame:
+    """The report's three blocks, each given as its one row of progress, in order."""
+    blocks = [(1, "councils", councils), (2, "cards", cards), (3, "rolls", rolls)]
     out = None
     for seq, stage, df in blocks:
         b = df.select(F.lit(seq).cast("int").alias("seq"), F.lit(stage).alias("stage"), *df.columns)

@@ -5,6 +5,7 @@ import pytest
 from rollbook.operators.frontier import ROLL_KEYS, pending_rolls, scraped_rolls
 from rollbook.operators.sinks import append_run, whole_run
 from rollbook.schemas import ROLL_COLUMNS
+from rollbook.plans import jobs
 from rollbook.sources import key_index
 from rollbook.sources.ledgers import read_roll_ledger
 
@@ -83,3 +84,18 @@ def test_only_the_links_are_shuffled(spark, tmp_path, links):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert plan.count("Exchange hashpartitioning") == 1
     assert "rolls/run=" not in plan
+
+
+def test_the_report_follows_each_run_without_the_ledgers(spark, tmp_path, data_root):
+    """A harvest folder whose roll ledger grows by runs; what is covered once is not read again."""
+    given, folder, index = f"{data_root}/sf0.001", str(tmp_path / "harvest"), str(tmp_path / "index")
+    for name in ("council_list", "card_frontier", "household_ledger", "roll_links"):
+        spark.read.parquet(jobs.table(given, name)).write.parquet(jobs.table(folder, name))
+    found = spark.read.parquet(jobs.table(given, "roll_ledger"))
+    for part in range(2):
+        append_run(spark, found.where(f"pmod(hash(msr_no), 2) = {part}"), jobs.table(folder, "roll_ledger"))
+        report = jobs.indexed_progress_report(spark, folder, index)
+        assert report.collect() == jobs.progress_report(spark, folder).collect()
+        assert not [file for file in report.inputFiles() if "roll_ledger" in file or "household_ledger" in file]
+    work = jobs.pending_work(spark, folder, index)
+    assert work.where("phase = 'rolls'").count() == jobs.pending_rolls(spark, given).count()
