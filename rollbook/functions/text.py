@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollbook.functions.dom import let
+from rollbook.functions.letters import PAGE, UNKNOWN, WIDTH, spelling_table
 
 # Characters Python's str.strip() removes: Java's \s, the Unicode separator
 # classes (NBSP and the other spaces, line and paragraph separators), the
@@ -45,95 +44,28 @@ def format_pct(c: Column | str) -> Column:
     return F.format_number(_col(c), 1)
 
 
-# ---------------------------------------------------------------------------
-# ASCII folding.
-#
-# Scraped text is stored transliterated to ASCII.  Latin letters with
-# diacritics fold 1:1 by their canonical decomposition (built below from
-# unicodedata, not listed); letters without a decomposition and a few
-# punctuation marks are listed; Devanagari is romanised letter by letter.
-
-# Latin letters with no decomposition, and punctuation, mapped to ASCII.
-LATIN_EXTRA = {
-    "ß": "ss", "æ": "ae", "Æ": "AE", "œ": "oe", "Œ": "OE", "ø": "o", "Ø": "O",
-    "đ": "d", "Đ": "D", "ð": "d", "Ð": "D", "þ": "th", "Þ": "Th", "ł": "l",
-    "Ł": "L", "ı": "i", "ħ": "h", "Ħ": "H", "ŧ": "t", "Ŧ": "T", "ŋ": "ng",
-    "Ŋ": "NG", "ĸ": "q", "ſ": "s",
-    " ": " ", "‘": "'", "’": "'", "“": '"', "”": '"',
-    "–": "-", "—": "--", "…": "...", "×": "x", "°": "deg", "€": "EUR", "₹": "Rs",
-}
-
-# Romanisation of the Devanagari block U+0900-U+097F, in code point order;
-# consonants carry no inherent vowel, vowel signs give their vowel, the
-# virama and unassigned points give nothing.
-DEVANAGARI = [
-    "N", "N", "N", "H", "a", "a", "aa", "i", "ii", "u", "uu", "R", "L", "eN", "e", "e",
-    "ai", "oN", "o", "o", "au", "k", "kh", "g", "gh", "ng", "c", "ch", "j", "jh", "ny", "tt",
-    "tth", "dd", "ddh", "nn", "t", "th", "d", "dh", "n", "nnn", "p", "ph", "b", "bh", "m", "y",
-    "r", "rr", "l", "l", "lll", "v", "sh", "ss", "s", "h", "", "", "'", "'", "aa", "i",
-    "ii", "u", "uu", "R", "RR", "eN", "e", "e", "ai", "oN", "o", "o", "au", "", "", "",
-    "AUM", "'", "'", "`", "'", "", "", "", "q", "khh", "ghh", "z", "dddh", "rh", "f", "yy",
-    "RR", "LL", "L", "LL", " / ", " // ", "0", "1", "2", "3", "4", "5", "6", "7", "8", "9",
-    ".", "", "", "", "", "", "", "", "", "", "", "", "", "", "", "",
-]
-DEVANAGARI_START = 0x0900
-
-
-def _latin_one_to_one() -> tuple[str, str]:
-    """Latin-1 and Latin Extended-A/B letters whose decomposition is one ASCII letter."""
-    src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
-        ch = chr(cp)
-        if ch in LATIN_EXTRA:
-            continue
-        base = "".join(c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c))
-        if len(base) == 1 and base.isascii() and base != ch:
-            src.append(ch)
-            dst.append(base)
-    return "".join(src), "".join(dst)
-
-
-def _latin_multi() -> dict[str, str]:
-    """Letters that fold to more than one ASCII character (ligatures, listed extras)."""
-    out = dict(LATIN_EXTRA)
-    for cp in range(0x00C0, 0x0250):
-        ch = chr(cp)
-        if ch in out:
-            continue
-        base = "".join(c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c))
-        if len(base) > 1 and base.isascii():
-            out[ch] = base
-    return out
-
-
-_FROM, _TO = _latin_one_to_one()
-_MULTI = _latin_multi()
-
-
 def ascii_fold(c: Column | str) -> Column:
-    """Transliterate to ASCII: Latin accents, ligatures, punctuation and Devanagari.
+    """Transliterate text of any alphabet to ASCII, as scraped text is stored.
 
-    Plain ASCII text (most rows) takes one ``translate``; only rows that still
-    hold non-ASCII characters take the per-character lookup, which is a
-    literal-array index for Devanagari.  Of characters outside these tables,
-    combining marks and joiners are dropped, blanks of any kind become a space,
-    and any other run of them becomes one '?', so that a loss stays visible.
+    Each character's spelling is read at the place its code point names in a table of bytes, so the time it takes does
+    not depend on the number of letters known. Plain ASCII text (most rows) is not taken apart. Combining marks and
+    joiners are dropped, blanks of any kind become a space, and any run of characters without a spelling becomes one
+    '?', so that a loss stays visible.
     """
-    dev = F.array(*[F.lit(s) for s in DEVANAGARI])
-    multi = F.create_map(*[F.lit(x) for kv in _MULTI.items() for x in kv])
+    numbers, spellings = spelling_table()
+    pages = F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<int>")  # a constant once the plan is optimised
+    cells = F.lit(spellings)
 
     def one(ch: Column) -> Column:
-        cp = F.ascii(ch) - DEVANAGARI_START
-        in_dev = (cp >= 0) & (cp < len(DEVANAGARI))
-        return F.when(in_dev, F.get(dev, cp)).otherwise(F.coalesce(F.try_element_at(multi, ch), ch))
+        cp = F.ascii(ch)
+        place = F.get(pages, F.shiftright(cp, 8)) * PAGE + cp.bitwiseAND(PAGE - 1)
+        return F.coalesce(F.substring(cells, place * WIDTH + 1, F.lit(WIDTH)).cast("string"), F.lit(UNKNOWN))
 
     def fold(t: Column) -> Column:
-        slow = F.array_join(F.transform(F.split(t, ""), one), "")
-        slow = F.regexp_replace(F.regexp_replace(slow, r"[^\P{M}\x00-\x7F]|\p{Cf}", ""), r"[^\P{Z}\x00-\x7F]", " ")
-        slow = F.regexp_replace(slow, r"[^\x00-\x7F]+", "?")
-        return F.when(t.rlike(r"[^\x00-\x7F]"), slow).otherwise(t)
+        spelt = F.translate(F.array_join(F.transform(F.split(t, ""), one), ""), "\0", "")
+        return F.when(t.rlike(r"[^\x00-\x7F]"), F.regexp_replace(spelt, f"{UNKNOWN}+", "?")).otherwise(t)
 
-    return let(F.translate(_col(c), _FROM, _TO), fold)
+    return let(_col(c), fold)
 
 
 def clean_text(c: Column | str) -> Column:

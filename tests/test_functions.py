@@ -2,6 +2,7 @@ import urllib.parse
 
 from pyspark.sql import functions as F
 
+from rollbook.functions.letters import UNKNOWN, spelling
 from rollbook.functions.text import ascii_fold, clean_text, format_pct, is_integer_text, py_strip
 from rollbook.functions.urls import normalize_url, resolve_url, url_param, url_param_split
 
@@ -90,6 +91,19 @@ def test_ascii_fold(spark):
     assert got[5] == "AEro"
 
 
+def test_names_in_any_alphabet_keep_their_sounds(spark):
+    spelt = {
+        "Щукин": "Shchukin", "Αθήνα": "Athena", "తెలుగు": "telugu", "ગુજરાત": "gujraat", "தமிழ்": "tmilll", "پاکستان": "pakstan",
+        "שלום": "shlvm", "თბილისი": "tbilisi", "カタカナ": "katakana", "٣٤": "34", "½ Ａ": "1/2 A", "漢字😀x": "?x"}
+    assert one_col(spark, list(spelt), ascii_fold) == list(spelt.values())
+
+
+def test_every_character_folds_as_the_letter_table_says(spark):
+    chars = [chr(cp) for cp in range(0x80, 0x3200)]
+    expected = [spelling(ch).replace(UNKNOWN, "?") for ch in chars]
+    assert one_col(spark, chars, ascii_fold) == expected
+
+
 def test_clean_text_is_idempotent_and_ascii(spark):
     values = ["  Ćirić \t", "गांव", " a "]
     once = one_col(spark, values, clean_text)

@@ -27,11 +27,11 @@ def test_url_parameters_keep_later_question_marks_and_bad_escapes(spark):
 
 
 def test_folded_text_is_ascii(spark):
-    texts = ["éa", "क्‍ष", "5°C €3", "Иван", "a b", "plain"]
+    texts = ["éa", "क्‍ष", "5°C €3", "漢字 Иван", "a b", "plain"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(ascii_fold("t").alias("t")).collect()
     folded = [r["t"] for r in rows]
     assert all(t.isascii() for t in folded)
-    assert [folded[i] for i in (0, 2, 3, 4, 5)] == ["ea", "5degC EUR3", "?", "a b", "plain"]
+    assert [folded[i] for i in (0, 2, 3, 4, 5)] == ["ea", "5degC EUR3", "? Ivan", "a b", "plain"]
 
 
 def test_a_ledger_written_by_batches_and_streams_reads_whole(spark, tmp_path):
