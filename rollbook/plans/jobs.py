@@ -120,8 +120,13 @@ def household_ledger_distinct(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # frontier algebra and progress
 
-def pending_cards(spark: SparkSession, folder: str) -> DataFrame:
-    """Phase-one work list: frontier rows whose card the household ledger does not hold."""
+def pending_cards(spark: SparkSession, folder: str, index_dir: str | None = None) -> DataFrame:
+    """Phase-one work list: frontier rows whose card the household ledger does not hold.
+
+    With ``index_dir`` they are found by the key index kept there, and only ledger runs new to it are read.
+    """
+    if index_dir:
+        return _card_index(spark, folder, index_dir).pending(_frontier(spark, folder)).select("job_card", "url")
     return FR.pending_cards(_frontier(spark, folder), _households(spark, folder)).select("job_card", "url")
 
 
@@ -130,8 +135,13 @@ def scraped_cards(spark: SparkSession, folder: str) -> DataFrame:
     return FR.scraped_cards(_frontier(spark, folder), _households(spark, folder)).select("job_card", "url")
 
 
-def pending_rolls(spark: SparkSession, folder: str) -> DataFrame:
-    """Phase-two work list: roll links whose (msr_no, work_code) has no ledger row, null equal to null."""
+def pending_rolls(spark: SparkSession, folder: str, index_dir: str | None = None) -> DataFrame:
+    """Phase-two work list: roll links whose (msr_no, work_code) has no ledger row, null equal to null.
+
+    With ``index_dir`` they are found by the key index kept there, and only ledger runs new to it are read.
+    """
+    if index_dir:
+        return _roll_index(spark, folder, index_dir).pending(_links(spark, folder)).select("msr_no", "muster_url", "work_code")
     return FR.pending_rolls(_links(spark, folder), _rolls(spark, folder)).select("msr_no", "muster_url", "work_code")
 
 
@@ -591,16 +601,22 @@ def route_items(spark: SparkSession, folder: str) -> DataFrame:
     return route_op(spark, items, f"{run}/sinks")
 
 
-def _key_indexes(spark: SparkSession, folder: str, index_dir: str | None, buckets: int | None) -> tuple[KeyIndex, KeyIndex]:
-    """The key indexes of the household and the roll ledger, with every whole run of both covered."""
+def _card_index(spark: SparkSession, folder: str, index_dir: str | None, buckets: int | None = None) -> KeyIndex:
+    """The key index of the household ledger, with every whole run covered."""
     root = index_dir or new_run_dir(spark, "ledger_keys")
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cards = KeyIndex(spark, f"{root}/cards", ["job_card"], buckets=buckets)
+    cards = KeyIndex(spark, f"{root}/cards", ["job_card"], buckets=buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
     cards.catch_up(table(folder, "household_ledger"), lambda session, parts: L.read_household_ledger(session, parts).select(
         F.col("job_card_number").alias("job_card")))
-    rolls = KeyIndex(spark, f"{root}/rolls", FR.ROLL_KEYS, null_safe=True, buckets=buckets)
+    return cards
+
+
+def _roll_index(spark: SparkSession, folder: str, index_dir: str | None, buckets: int | None = None) -> KeyIndex:
+    """The key index of the roll ledger, with every whole run covered."""
+    root = index_dir or new_run_dir(spark, "ledger_keys")
+    rolls = KeyIndex(spark, f"{root}/rolls", FR.ROLL_KEYS, null_safe=True,
+                     buckets=buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
     rolls.catch_up(table(folder, "roll_ledger"), L.read_roll_ledger)
-    return cards, rolls
+    return rolls
 
 
 def pending_work(spark: SparkSession, folder: str, index_dir: str | None = None, buckets: int | None = None) -> DataFrame:
@@ -609,7 +625,7 @@ def pending_work(spark: SparkSession, folder: str, index_dir: str | None = None,
     Only ledger runs that the index below ``index_dir`` does not cover yet are read. Without ``index_dir`` a new
     index is made below the checkpoint folder. ``buckets`` is by default the session's number of shuffle partitions.
     """
-    cards, rolls = _key_indexes(spark, folder, index_dir, buckets)
+    cards, rolls = _card_index(spark, folder, index_dir, buckets), _roll_index(spark, folder, index_dir, buckets)
     return cards.pending(_frontier(spark, folder)).select(F.lit("cards").alias("phase"), "url").unionByName(
         rolls.pending(_links(spark, folder)).select(F.lit("rolls").alias("phase"), F.col("muster_url").alias("url")))
 
@@ -618,7 +634,7 @@ def indexed_progress_report(
     spark: SparkSession, folder: str, index_dir: str | None = None, buckets: int | None = None,
 ) -> DataFrame:
     """The progress report, reading only those ledger runs that the key index does not cover yet (see ``pending_work``)."""
-    cards, rolls = _key_indexes(spark, folder, index_dir, buckets)
+    cards, rolls = _card_index(spark, folder, index_dir, buckets), _roll_index(spark, folder, index_dir, buckets)
     frontier, links = _frontier(spark, folder), _links(spark, folder)
     return report_of(
         FR.council_progress(_councils(spark, folder), frontier),

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.operators.frontier import key_columns, key_names, key_set
 from rollbook.sources.ledgers import create_file, path_exists, run_parts
 
+# files in a bucket, on average, beyond which the index is compacted
+MAX_FILES = 32
+
 
 class KeyIndex:
     """Keys of one ledger in hash buckets below ``path``, a folder that later sessions open again.
@@ -26,13 +29,27 @@ class KeyIndex:
         self.spark, self.keys, self.null_safe, self.buckets = spark, keys, null_safe, buckets
         self.names = key_names(keys, null_safe)
         self.path = f"{path.rstrip('/')}/buckets={buckets}"
-        self.table = f"ledger_keys_{sha256(self.path.encode()).hexdigest()[:16]}"
-        types = {f"_n_{key}": "boolean" for key in keys}
+        self.generation, self.table = 0, ""
+        self._open_newest()
+
+    def _open(self, generation: int) -> str:
+        """The table of a generation: its own bucket files, holding all keys of the one before and those added since."""
+        place = f"{self.path}/keys" + (f"-{generation}" if generation else "")
+        table = f"ledger_keys_{sha256(place.encode()).hexdigest()[:16]}"
+        types = {f"_n_{key}": "boolean" for key in self.keys}
         columns = ", ".join(f"`{name}` {types.get(name, 'string')}" for name in self.names)
-        location = f"{self.path}/keys".replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({columns}) USING parquet "
-                  f"CLUSTERED BY ({', '.join(f'`{name}`' for name in self.names)}) INTO {buckets} BUCKETS "
-                  f"LOCATION '{location}'")
+        location = place.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+                       f"CLUSTERED BY ({', '.join(f'`{name}`' for name in self.names)}) INTO {self.buckets} BUCKETS "
+                       f"LOCATION '{location}'")
+        return table
+
+    def _open_newest(self) -> None:
+        """Other sessions may have added runs or a generation."""
+        while path_exists(self.spark, f"{self.path}/whole/{self.generation + 1}"):
+            self.generation, self.table = self.generation + 1, ""
+        self.table = self.table or self._open(self.generation)
+        self.spark.catalog.refreshTable(self.table)
 
     def _mark(self, part: str) -> str:
         return f"{self.path}/covered/{sha256(part.encode()).hexdigest()}"
@@ -43,6 +60,7 @@ class KeyIndex:
         A run counts as covered only after its keys are written. If the job breaks off in between, the next call
         adds them again, and a key held twice changes no result.
         """
+        self._open_newest()
         new = [part for part in run_parts(self.spark, ledger) if not path_exists(self.spark, self._mark(part))]
         if new:
             # one file for each bucket
@@ -50,10 +68,24 @@ class KeyIndex:
             found.write.insertInto(self.table)
             for part in new:
                 create_file(self.spark, self._mark(part))
+            self._open_newest()
+            if len(self.spark.table(self.table).inputFiles()) > MAX_FILES * self.buckets:
+                self.compact()
         return len(new)
 
+    def compact(self) -> None:
+        """Write the keys anew with one file for each bucket; nothing is shuffled.
+
+        The new files count only once all are written. The former ones stay, since other jobs may be reading them.
+        Only one job at a time may extend or compact an index.
+        """
+        following = self._open(self.generation + 1)
+        self.spark.table(self.table).distinct().write.insertInto(following)
+        create_file(self.spark, f"{self.path}/whole/{self.generation + 1}")
+        self._open_newest()
+
     def _join(self, links: DataFrame, how: str) -> DataFrame:
-        self.spark.catalog.refreshTable(self.table)  # other sessions may have added runs
+        self._open_newest()
         keyed = links.select("*", *key_columns(self.keys, self.null_safe))
         return keyed.join(self.spark.table(self.table), self.names, how).select(*links.columns)
 

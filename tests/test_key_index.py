@@ -72,6 +72,30 @@ def test_runs_broken_off_are_not_covered(spark, tmp_path, links, monkeypatch):
     assert index.pending(links).count() == 6
 
 
+def test_a_compacted_index_has_one_file_a_bucket_and_the_same_keys(spark, tmp_path, links, monkeypatch):
+    ledger, index, other = str(tmp_path / "rolls"), open_index(spark, tmp_path), open_index(spark, tmp_path)
+    many = [(str(i), "w") for i in range(100)]
+    for _ in range(3):
+        append_run(spark, rolls(spark, [*many, *LINKS[:3]]), ledger)
+        index.catch_up(ledger, read_roll_ledger)
+    expected = bag(pending_rolls(links, read_roll_ledger(spark, ledger)))
+    assert len(spark.table(index.table).inputFiles()) == 24
+    with monkeypatch.context() as patch:
+        patch.setattr(key_index, "create_file", lambda *_: 1 / 0)  # breaks off before the new files count
+        with pytest.raises(ZeroDivisionError):
+            index.compact()
+    assert bag(other.pending(links)) == expected and other.generation == 0
+    index.compact()
+    index.compact()
+    assert spark.table(index.table).count() == 103 and len(spark.table(index.table).inputFiles()) == 8
+    for opened in (index, other, open_index(spark, tmp_path)):
+        assert opened.catch_up(ledger, read_roll_ledger) == 0
+        assert bag(opened.pending(links)) == expected and opened.generation == 2
+    monkeypatch.setattr(key_index, "MAX_FILES", 1)
+    append_run(spark, rolls(spark, many), ledger)
+    assert index.catch_up(ledger, read_roll_ledger) == 1 and index.generation == 3
+
+
 def test_only_the_links_are_shuffled(spark, tmp_path, links):
     append_run(spark, rolls(spark, LINKS), str(tmp_path / "rolls"))
     index = open_index(spark, tmp_path)
@@ -99,3 +123,7 @@ def test_the_report_follows_each_run_without_the_ledgers(spark, tmp_path, data_r
         assert not [file for file in report.inputFiles() if "roll_ledger" in file or "household_ledger" in file]
     work = jobs.pending_work(spark, folder, index)
     assert work.where("phase = 'rolls'").count() == jobs.pending_rolls(spark, given).count()
+    for plan_of in (jobs.pending_cards, jobs.pending_rolls):
+        planned = plan_of(spark, folder, index)
+        assert bag(planned) == bag(plan_of(spark, folder))
+        assert not [file for file in planned.inputFiles() if "roll_ledger" in file or "household_ledger" in file]
