@@ -1,3 +1,7 @@
+import pyarrow as pa
+import pytest
+
+from rollbook.operators import tree
 from rollbook.operators.tree import parse_nodes
 
 
@@ -81,3 +85,43 @@ def test_parse_works_through_large_batches_in_slices(spark):
     assert len(out) == n
     assert all([x.tag for x in r.nodes] == ["p", "#text", "b", "#text"] and r.nodes[1].text == str(r.page_id)
                for r in out)
+
+
+def columns(page):
+    return page.end, page.parent, page.sib, page.tag, page.attrs, page.text
+
+
+def by_parser(html):
+    markup = tree._Markup()
+    markup.feed(html)
+    markup.close()
+    return columns(tree._Tree(markup.tags, markup.texts))
+
+
+@pytest.mark.parametrize("html", [
+    "", "text &amp; more &lt", "<!DOCTYPE html><html><head><title>T &#9679;</title></head><body>x</body></html>",
+    "<table><tr><td>1<td nowrap>2<tr><th>3</table>tail", "<p>a<script>var s='</p><td>';</script>b</p><style>td{}</style>",
+    """<a href="x?a=1&amp;b=2" HREF='y' id=k.1>A</a ><br/><td/>t<!-- one-two -->u</i>v""", "</div><TD>a</br>b</TD>\xa0<b>c",
+])
+def test_plain_markup_is_read_as_the_parser_reads_it(html):
+    tags, texts = tree._read_plain(html, {})
+    assert columns(tree._Tree(tags, texts)) == by_parser(html)
+
+
+@pytest.mark.parametrize("html", [
+    "a < b", "<a title='>'>x</a>", "<a b=c/>x", "<a href='?a&copy=1'>x</a>", "<!--a>b-->", "<script>x</SCRIPT>y", "<script>x",
+    "<title>a<b>c</b></title>", "<textarea><b></textarea>", "<?php x ?>", "<td", "<!--->x-->",
+])
+def test_other_markup_is_left_to_the_parser(html):
+    assert tree._read_plain(html, {}) is None
+    assert columns(tree.parse_html(html)) == by_parser(html)
+
+
+def test_slices_hold_bounded_html():
+    sizes = [10, tree.BYTES_PER_CHUNK * 3, 10, None] + [tree.BYTES_PER_CHUNK // 4] * 10 + [1] * (tree.PAGES_PER_CHUNK + 5)
+    batch = pa.record_batch({"page_id": list(range(len(sizes))), "html": pa.array([s and "x" * s for s in sizes], pa.string())})
+    parts = list(tree.chunks(batch, "html"))
+    assert [i for part in parts for i in part["page_id"].to_pylist()] == list(range(len(sizes)))
+    for part in parts:
+        held = sum(len(html or "") for html in part["html"].to_pylist())
+        assert part.num_rows <= tree.PAGES_PER_CHUNK and (held <= tree.BYTES_PER_CHUNK or part.num_rows == 1)
