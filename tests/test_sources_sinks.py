@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from uuid import UUID
 
 import pytest
 
@@ -126,3 +127,12 @@ def test_split_valid_sends_null_flags_to_bad(spark):
     good, bad = K.split_valid(df)
     assert [r.url for r in good.collect()] == ["a"]
     assert sorted(r.url for r in bad.collect()) == ["b", "c"]
+
+
+def test_run_id_is_never_a_number(spark, tmp_path, monkeypatch):
+    """A reader of run folders would take this id for a number with 67,890,123 zeros."""
+    monkeypatch.setattr("uuid.uuid4", lambda: UUID("123e6789-0123-4567-8901-234567890123"))
+    K.append_run(spark, spark.range(3), f"{tmp_path}/ledger")
+    assert spark.read.parquet(f"{tmp_path}/ledger").count() == 3
+    with pytest.raises(ValueError):
+        float(K.new_run_id())
