@@ -18,6 +18,13 @@ def test_strip_matches_python(spark):
     assert got == [None if v is None else v.strip() for v in values]
 
 
+def test_strip_removes_every_white_character(spark):
+    """Python's white space, found among all characters of the basic plane, at both ends and alone."""
+    white = [chr(cp) for cp in range(0x10000) if chr(cp).isspace()]
+    values = [v for c in white for v in (f"{c}a{c}b{c}{c}", c)] + [f"\u200ba{c}" for c in white]
+    assert one_col(spark, values, py_strip) == [v.strip() for v in values]
+
+
 def test_strip_is_idempotent(spark):
     values = ["   a  ", " b ", "c"]
     once = one_col(spark, values, py_strip)

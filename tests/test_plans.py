@@ -1,6 +1,7 @@
 """Physical plans: one parse per page kind, HTML exchanged once, equi-joins only, scans pruned and filtered."""
 
 import os
+import re
 
 import pytest
 
@@ -98,3 +99,13 @@ def test_tag_counts_exchange_no_html(spark, small):
 def test_parse_runs_in_the_sessions_partitions(spark, small):
     parsed = H.parsed_pages(jobs._pages(spark, small), "roll")
     assert parsed.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def searches_of_whole_pages(df):
+    """How often the plan looks through all nodes of a page."""
+    return len(re.findall(r"filter\(nodes#\d+", df._jdf.queryExecution().optimizedPlan().toString()))
+
+
+def test_roll_pages_are_searched_once_for_all_spans(spark, small):
+    outcome = H.roll_outcome(H.parsed_pages(jobs._pages(spark, small), "roll"))
+    assert searches_of_whole_pages(outcome) <= 5  # tables and span for the validity, worker table, spans, outermost nodes
