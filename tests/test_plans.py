@@ -109,3 +109,9 @@ def searches_of_whole_pages(df):
 def test_roll_pages_are_searched_once_for_all_spans(spark, small):
     outcome = H.roll_outcome(H.parsed_pages(jobs._pages(spark, small), "roll"))
     assert searches_of_whole_pages(outcome) <= 5  # tables and span for the validity, worker table, spans, outermost nodes
+
+
+def test_persons_of_a_card_are_read_once(spark, small):
+    outcome = H.card_outcome(H.parsed_pages(jobs._pages(spark, small), "card"))
+    text = outcome._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"\.parent = ", text)) == 1  # the rows of the table of persons
