@@ -3,7 +3,10 @@
 import datetime as dt
 
 import pages as P
+from pyspark.sql import functions as F
 from rollbook import schemas as S
+from rollbook.functions.text import clean_text, py_strip
+from rollbook.functions.urls import url_param_split
 from rollbook.operators import rolls as R
 from rollbook.plans import harvest as H
 
@@ -138,3 +141,24 @@ def test_quality_summary_agrees_with_the_detailed_issues(spark, data_root):
     drift = jobs.roll_header_drift(spark, folder).groupBy("kind").count().collect()
     assert {k: v for k, v in summary.items() if k != "trailing"} == {r.kind: r["count"] for r in drift}
     assert summary.get("trailing", 0) == jobs.roll_row_arity_issues(spark, folder).count()
+
+
+def test_rows_of_clean_cells_are_told_apart_and_all_rows_read_alike(spark):
+    """Only a row without blanks at the ends of a text and without other letters is taken as it is."""
+    # texts made up for this test
+    clean = [["P", "", "a b", "x|y"], [], [""]]
+    other = [[" P"], ["P", "A "], ["P\n"], [" P", "A"], ["A", "René"], ["a |b"], ["राम ", " x"]]
+    rows = spark.createDataFrame([(i, texts) for i, texts in enumerate(clean + other)], "i int, texts array<string>")
+    nodes = F.transform("texts", lambda t, k: F.struct(
+        k.alias("ix"), (k + 1).alias("end"), F.lit("#text").alias("tag"), t.alias("text")))
+    read = rows.select("i", "texts", nodes.alias("nodes")).select(
+        "i", R.is_clean_row(F.col("texts")).alias("clean"), R.row_texts(F.col("nodes")).alias("read"),
+        F.transform("texts", py_strip).alias("stripped"), F.transform("texts", clean_text).alias("cleaned")).orderBy("i").collect()
+    assert [r.clean for r in read] == [True] * len(clean) + [False] * len(other)
+    assert all((r.read.stripped, r.read.cleaned) == (r.stripped, r.cleaned) for r in read)
+
+
+def test_a_council_code_ends_where_its_name_stands_again(spark):
+    urls = ["u?code=7&x=1", "u?code=7code=8&x=1", "u?code=code=7", "u?code=", "u?x=1", None]
+    got = spark.createDataFrame([(u,) for u in urls], "u string").select(url_param_split("u", "code").alias("c")).collect()
+    assert [r.c for r in got] == ["7", "7", "", "", None, None]
